@@ -35,11 +35,6 @@ def weeks_later(day: Column | str, weeks: Column | int = 1) -> Column:
     return F.date_add(day, weeks * DAYS_PER_WEEK)
 
 
-def seven_days(first_day: Column | str) -> list[Column]:
-    """The days of the week that begins on ``first_day``."""
-    return [F.date_add(first_day, offset) for offset in range(DAYS_PER_WEEK)]
-
-
 def within(timestamp: str, period: Period) -> Column:
     """True for timestamps in the period. It tests the bare column, so Parquet can skip whole row groups."""
     start = F.lit(period.first_day.isoformat()).cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PURCHASED_AT, SERIES, SERIES_WEEK, WEEK
 from shelfcast.functions.dates import month_label
 from shelfcast.operators import feed
-from shelfcast.operators.measures import demand_measures, measure_inputs
+from shelfcast.operators.measures import OrderLines
 from shelfcast.operators.orders import add_flags, cut_to_period, flagged_lines, order_fact, sold_items
 from shelfcast.operators.reshape import broadcast_if_few
 from shelfcast.session import in_parallel
@@ -113,8 +113,8 @@ def _stale_series(changed: Shop, period: Period) -> DataFrame:
 def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, fact: DataFrame, extra_holidays: DataFrame) -> None:
     """Replace the stale weeks. New-client flags are judged on the whole history of the stale series."""
     is_stale = F.col(WEEK) >= F.col("stale_from")
-    lines = add_flags(fact.join(stale, list(SERIES)), extra_holidays).where(is_stale)
-    rebuilt = materialize(_weekly_rows(lines))
+    lines = add_flags(fact.join(stale, list(SERIES)), extra_holidays)
+    rebuilt = materialize(_weekly_rows(lines).join(stale, list(SERIES)).where(is_stale).drop("stale_from"))
 
     outdated = weekly.read().join(stale, list(SERIES)).where(is_stale).drop("stale_from")
     months = weekly.partitions_of(rebuilt.unionByName(outdated))
@@ -123,7 +123,7 @@ def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, fact: DataFrame,
 
 
 def _weekly_rows(lines: DataFrame) -> DataFrame:
-    return _by_month(demand_measures(measure_inputs(lines), SERIES_WEEK), WEEK)
+    return _by_month(OrderLines(lines).measures(SERIES_WEEK), WEEK)
 
 
 def _by_month(rows: DataFrame, date: str = PURCHASED_AT) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import STATE, WEEK
 from shelfcast.operators.ordering import number_rows
-from shelfcast.operators.orders import sales_totals, select_series, sold_items
+from shelfcast.operators.orders import is_selected, sales_totals, sold_items
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, Period, Selection
 from shelfcast.sources import files
@@ -40,7 +40,7 @@ def export_weekly_series(
     spark: SparkSession, source: str, output: str, category: str, city: str, period: Period = MODELLING_PERIOD
 ) -> DataFrame:
     """Write one category's weekly units and value in one city as CSV in time order, for charts."""
-    sold = select_series(sold_items(read_shop(spark, source), period), Selection((category,), (city,)))
+    sold = sold_items(read_shop(spark, source), period).where(is_selected(Selection([category], [city])))
     weekly = sold.groupBy(WEEK, STATE).agg(*sales_totals())
     numbered = materialize(number_rows(weekly, [WEEK, STATE], "row_no").orderBy("row_no"))
     write_csv(numbered, files.join(output, "weekly_series.csv"))

@@ -22,7 +22,7 @@ from shelfcast.operators.baselines import (
 from shelfcast.operators.labels import is_training, is_validation
 from shelfcast.settings import BEST_SELLERS, MODELLING_PERIOD, SPLIT_DATE, Period, Selection
 from shelfcast.sources.tables import write_table
-from shelfcast.sources.workspace import materialize_columns
+from shelfcast.sources.workspace import materialize
 
 TOP_FEATURES = 10
 
@@ -44,7 +44,7 @@ def compare_methods(
     Writes all forecasts with the actuals, the running percentage errors and the most important features.
     Returns one row per series with each method's RMSE and MAPE, in which an actual of 0 counts as 0.1.
     """
-    rows = materialize_columns(labelled_from_orders(spark, source, period, Selection(categories, cities)))
+    rows = materialize(labelled_from_orders(spark, source, period, Selection(categories, cities)))
     model = fit_model(rows.where(is_training(split_date)), trees)
     write_table(model.feature_importances(TOP_FEATURES), output, "feature_importance")
 

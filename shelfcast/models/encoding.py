@@ -79,15 +79,17 @@ class FeatureEncoding:
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, a vector of finite numbers. Every row is kept."""
         self.check(df)
+        # Packing the numbers first spares the joins below 150 columns that the caller rarely keeps.
+        numbers = sql_text.array(sql_text.finite(quoted(name), f"{MISSING_NUMBER!r}D") for name in self.numbers)
+        df = df.withColumn("features", F.expr(numbers))
         code_columns = [f"level_code_{index}" for index in range(len(self.texts))]
         for name, code_column in zip(self.texts, code_columns):
-            codes = self.level_codes.where(F.col("feature") == name)
+            codes = self.level_codes.where(f"feature = {sql_text.literal(name)}")
             codes = codes.selectExpr("level AS encoded_level", f"code AS {code_column}")
-            matches = F.col(quoted(name)) == F.col("encoded_level")
+            matches = F.expr(f"{quoted(name)} = encoded_level")
             df = df.join(broadcast_if_few(codes, self.level_count), matches, "left").drop("encoded_level")
-        cells = [f"coalesce({code_column}, {self.mean_label!r}D)" for code_column in code_columns]
-        cells += [sql_text.finite(quoted(name), f"{MISSING_NUMBER!r}D") for name in self.numbers]
-        return df.withColumn("features", array_to_vector(F.expr(sql_text.array(cells)))).drop(*code_columns)
+        texts = sql_text.array(f"coalesce({code_column}, {self.mean_label!r}D)" for code_column in code_columns)
+        return df.withColumn("features", array_to_vector(F.expr(f"concat({texts}, features)"))).drop(*code_columns)
 
     def save(self, folder: str) -> None:
         """Store the feature list and the codes."""

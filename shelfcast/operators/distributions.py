@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions import sql_text
 from shelfcast.operators.ordering import running_totals
-from shelfcast.operators.reshape import melt_numbers, name_at, numeric_columns, stack, text_columns
+from shelfcast.operators.reshape import melt, melt_numbers, name_at, numeric_columns, stack, text_columns
 from shelfcast.operators.sides import BASELINE, CURRENT
 
 # Terms of one distinct value. Each is null where a side has no values, and so are the statistics below.
@@ -78,22 +77,19 @@ def without_continuous_columns(sides: DataFrame, levels: int) -> DataFrame:
 
 def _count_values(sides: DataFrame, by: Sequence[str], numbers: list[str], texts: list[str]) -> DataFrame:
     """Rows per column and value on each side. Missing values keep a row of zeros, and so their column."""
-    number_cells = [f"double({sql_text.quoted(name)})" for name in numbers] + ["double(NULL)"] * len(texts)
-    text_cells = [*map(sql_text.quoted, texts), "string(NULL)"]
+    keep = [*by, "side"]
+    columns = len(numbers) + len(texts)
+    counts = [
+        _count_per_side(melt_numbers(sides, keep, numbers), by).withColumnRenamed("value", "number"),
+        _count_per_side(melt(sides, keep, texts, "string"), by)
+        .withColumnRenamed("value", "text")
+        .withColumn("position", F.expr(f"position + {len(numbers)}")),
+    ]
     if not by:
-        sides = stack([sides, sides.sparkSession.sql("SELECT string(NULL) AS side")])  # Even without rows.
-    values = sides.selectExpr(
-        *map(sql_text.quoted, by),
-        "side",
-        f"{sql_text.array(text_cells)} AS texts",
-        f"posexplode({sql_text.array(number_cells)}) AS (position, number)",
-    ).withColumns(
-        {
-            "number": F.expr(sql_text.finite("number")),
-            "text": F.expr(f"get(texts, position - {len(numbers)})"),
-        }
-    )
-    is_usable = "(number IS NOT NULL OR text IS NOT NULL)"
-    return values.groupBy(*by, "position", "number", "text").agg(
-        *(F.expr(f"count_if(side = '{side}' AND {is_usable}) AS {side}") for side in (BASELINE, CURRENT))
-    )
+        counts.append(sides.sparkSession.range(0, columns, 1, 1).selectExpr("int(id) AS position", "0L AS baseline", "0L AS current"))
+    return stack(counts)
+
+
+def _count_per_side(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = (f"count(IF(side = '{side}', value, NULL)) AS {side}" for side in (BASELINE, CURRENT))
+    return values.groupBy(*by, "position", "value").agg(*map(F.expr, counts))

@@ -41,20 +41,22 @@ def add_trend_features(
 
     By default the running mean divides by all rows so far and is null on a null row. With ``skip_nulls`` it
     is the mean of the known values, which suits gap-free series: their empty weeks would otherwise dilute
-    mean freight or weight. NaN and infinities become null first.
+    mean freight or weight.
     """
-    in_order = over(keys, WEEK)
     so_far = over(keys, WEEK, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-    features = []
+    windowed, features = [f"count(*) {so_far} AS rows_so_far"], []
     for column in dict.fromkeys(columns):
-        value = f"double({quoted(column)})"
-        features += [f"lag({value}, {lag}) {in_order} AS {quoted(lag_name(column, lag))}" for lag in lags]
-        over_all_rows = f"IF({value} IS NULL, NULL, sum({value}) {so_far} / count(*) {so_far})"
-        mean = snap_to_zero(f"avg({value}) {so_far}" if skip_nulls else over_all_rows)
+        value, running = quoted(column), quoted(f"{column}_so_far")
+        for lag in lags:
+            name = quoted(lag_name(column, lag))
+            windowed.append(f"lag({value}, {lag}) {over(keys, WEEK)} AS {name}")
+            features.append(f"double({name}) AS {name}")
+        windowed.append(f"{'avg' if skip_nulls else 'sum'}({value}) {so_far} AS {running}")
+        mean = snap_to_zero(running if skip_nulls else f"IF({value} IS NULL, NULL, {running} / rows_so_far)")
         distance = snap_to_zero(f"try_divide({value} - {mean}, {mean})")
         features.append(f"{mean} AS {quoted(column + '_historical_mean')}")
         features.append(f"{distance} AS {quoted(column + '_historical_diff')}")
-    return without_non_finite(weekly).selectExpr("*", *features)
+    return weekly.selectExpr("*", *windowed).selectExpr(*map(quoted, weekly.columns), *features)
 
 
 def add_calendar_lags(
@@ -74,10 +76,10 @@ def add_calendar_lags(
                 value = f"IF(days_covered >= {days}, coalesce({value}, 0), NULL)"
             features.append(f"{value} AS {quoted(lag_name(column, lag))}")
     days_covered = F.datediff(WEEK, weekly.agg(F.min(WEEK)).scalar())
-    covered = without_non_finite(weekly).withColumn("days_covered", days_covered)
-    return covered.selectExpr("*", *features).drop("days_covered")
+    return weekly.withColumn("days_covered", days_covered).selectExpr("*", *features).drop("days_covered")
 
 
 def model_data(weekly: DataFrame, national: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """The week and the 153 features: series keys, local and national measures, and 98 trend features."""
-    return add_trend_features(add_national_context(weekly, national), TREND_INPUTS, skip_nulls=skip_nulls)
+    measures = add_national_context(without_non_finite(weekly), without_non_finite(national))
+    return add_trend_features(measures, TREND_INPUTS, skip_nulls=skip_nulls)

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions import sql_text
 from shelfcast.functions.values import flag
 from shelfcast.operators.drift import column_drift
-from shelfcast.operators.reshape import melt_numbers, name_at, numeric_columns
+from shelfcast.operators.reshape import name_at, numeric_columns
 from shelfcast.operators.sides import BASELINE, CURRENT, pair_dates
 from shelfcast.settings import SNAPSHOT_INTERVAL
 
 DATASET_DRIFT_SHARE = 50  # Percent of the columns.
 
-# The estimated gap is off by at most 1 / points + 2 / accuracy.
-GAP_GRID_POINTS = 200
-GAP_SKETCH_ACCURACY = 1_000
+# The estimated gap is off by at most 1 / points, plus a rank error of about 0.001 for each side's sketch.
+GAP_GRID_POINTS = 100
+GAP_SKETCH_SIZE = 2_000
 
 
 def dataset_drift(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,12 +51,17 @@ def approximate_gaps(snapshots: DataFrame) -> DataFrame:
     """
     columns = numeric_columns(snapshots)
     grid = sql_text.array(f"{(point + 0.5) / GAP_GRID_POINTS}D" for point in range(GAP_GRID_POINTS))
+    values = [f"double({sql_text.finite(sql_text.quoted(column))})" for column in columns]
+    per_column = sql_text.array(f"kll_sketch_agg_double({value}, {GAP_SKETCH_SIZE})" for value in values)
     sketches = (
-        melt_numbers(snapshots, ["split_date"], columns)
-        .groupBy("split_date", "position")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.expr(f"percentile_approx(value, {grid}, {GAP_SKETCH_ACCURACY})").alias("points"),
+        snapshots.groupBy("split_date")
+        .agg(F.expr(f"{per_column} AS sketches"))
+        .selectExpr("split_date", "posexplode(sketches) AS (position, sketch)")
+        .selectExpr(
+            "split_date",
+            "position",
+            "kll_sketch_get_n_double(sketch) AS value_count",
+            f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {grid}), NULL) AS points",
         )
     )
     points = _as_pairs(sketches, _paired_dates(snapshots)).withColumn("points", F.explode_outer("points"))

@@ -18,7 +18,6 @@ from shelfcast.sources.tables import Shop
 # Statuses of orders that were not approved. They still count as demand.
 REJECTED_STATUSES = ("unavailable", "canceled")
 
-_CLIENT_KEY = ("customer_id", *SERIES)
 _PURCHASE_ORDER = (PURCHASED_AT, "order_id", "product_id")
 _CLIENT_SALTS = 65_536
 
@@ -61,12 +60,13 @@ def cut_to_period(shop: Shop, period: Period) -> Shop:
     return shop._replace(orders=shop.orders.where(within(PURCHASED_AT, period)))
 
 
-def select_series(df: DataFrame, selection: Selection) -> DataFrame:
-    """The rows of the selected categories in the selected cities."""
+def is_selected(selection: Selection) -> Column:
+    """True on the rows of the selected categories in the selected cities."""
+    condition = F.lit(True)
     for column, wanted in ((CATEGORY, selection.categories), (CITY, selection.cities)):
         if wanted is not None:
-            df = df.where(F.col(column).isin(list(wanted)))
-    return df
+            condition &= F.col(column).isin(list(wanted))
+    return condition
 
 
 def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -118,25 +118,26 @@ def flag_new_clients(fact: DataFrame) -> DataFrame:
     only the first line of each such group goes on to meet the others.
     """
     salted = fact.withColumn("salt", F.pmod(F.hash("order_id", "product_id"), F.lit(_CLIENT_SALTS)))
-    is_first = F.row_number().over(Window.partitionBy(*_CLIENT_KEY, "salt").orderBy(*_PURCHASE_ORDER)) == 1
+    in_order = Window.partitionBy("customer_id", CATEGORY, "salt").orderBy(*_PURCHASE_ORDER)
+    is_first = F.row_number().over(in_order) == 1
     finalists_together = salted.withColumn("salt", F.when(~is_first, F.col("salt")))
-    is_new = is_first & F.col("salt").isNull() & present(*_CLIENT_KEY)
+    is_new = is_first & F.col("salt").isNull() & present("customer_id", *SERIES)
     return finalists_together.withColumn("flag_new_client", flag(is_new)).drop("salt")
 
 
 def add_flags(fact: DataFrame, extra_holidays: DataFrame, holiday_on: str = DAY) -> DataFrame:
-    """Add calendar features and the approval, holiday and new-client flags to rows of the order fact.
+    """Add calendar features and the approval and holiday flags to rows of the order fact.
 
     ``holiday_on`` names the date that is looked up in the holiday calendar: the purchase day, or ``WEEK`` to
     flag whole weeks that begin with a holiday.
     """
-    lines = add_calendar_features(flag_new_clients(fact))
-    lines = lines.withColumn("flag_approved_order", 1 - flag(F.col("order_status").isin(*REJECTED_STATUSES)))
+    is_rejected = F.col("order_status").isin(*REJECTED_STATUSES)
+    lines = add_calendar_features(fact).withColumn("flag_approved_order", 1 - flag(is_rejected))
     return add_holiday(lines, extra_holidays, holiday_on)
 
 
 def flagged_lines(
     shop: Shop, extra_holidays: DataFrame, period: Period = MODELLING_PERIOD, holiday_on: str = DAY
 ) -> DataFrame:
-    """The period's order fact with ``add_flags``. Purchases before the period do not make a client known."""
+    """The period's order fact with ``add_flags``."""
     return add_flags(order_fact(cut_to_period(shop, period)), extra_holidays, holiday_on)

@@ -69,10 +69,12 @@ def top_values(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFr
 
 def outlier_counts(tables_by_column: dict[str, DataFrame]) -> DataFrame:
     """Per column: range, exact quartiles and mean of the finite values, and the counts beyond the fences."""
-    values = stack(
+    columns = [
         table.select(F.lit(column).alias("column_name"), finite(column).cast("double").alias("value"))
         for column, table in tables_by_column.items()
-    )
+    ]
+    names = columns[0].sparkSession.sql("SELECT explode(?) AS column_name", [F.array(*map(F.lit, tables_by_column))])
+    values = stack([*columns, names])  # The names give the column of an empty table its row too.
     shares = [0.25, 0.5, 0.75]
     quartiles = (
         exact_quantiles(values, ["column_name"], "value", shares, interpolate=False)

@@ -41,9 +41,9 @@ def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str], value_type:
     Positions are cheaper to hash and shuffle than names; ``name_at`` turns them back after aggregating.
     """
     values = sql_text.array(f"CAST({quoted(column)} AS {value_type})" for column in columns)
-    return df.selectExpr(
-        *map(quoted, keep), f"posexplode(CAST({values} AS array<{value_type}>)) AS (position, value)"
-    )
+    # Packing in a step of its own leaves a narrow row, which Spark explodes and aggregates in generated code.
+    packed = df.selectExpr(*map(quoted, keep), f"CAST({values} AS array<{value_type}>) AS cells")
+    return packed.selectExpr(*map(quoted, keep), "posexplode(cells) AS (position, value)")
 
 
 def melt_numbers(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def order_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling period's order lines, flagged for approval, holidays and new clients."""
-    return _flagged_lines(spark, data_dir).select(
+    return orders.flag_new_clients(_flagged_lines(spark, data_dir)).select(
         *("order_id", "product_id", "customer_id", *SERIES_WEEK),
         *("year", "month", "day_of_month", "daytime_in_minutes"),
         *("flag_approved_order", "flag_holiday", "flag_new_client"),
@@ -51,19 +51,18 @@ def flagged_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 measures per week, category and place."""
-    return measures.demand_measures(measures.measure_inputs(_flagged_lines(spark, data_dir)), SERIES_WEEK)
+    return measures.OrderLines(_flagged_lines(spark, data_dir)).measures(SERIES_WEEK)
 
 
 def weekly_national_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 measures per week and category over all places."""
-    return measures.demand_measures(measures.measure_inputs(_flagged_lines(spark, data_dir)), CATEGORY_WEEK)
+    return measures.OrderLines(_flagged_lines(spark, data_dir)).measures(CATEGORY_WEEK)
 
 
 def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of order lines and the 26 measures over the whole modelling period."""
-    inputs = measures.measure_inputs(_flagged_lines(spark, data_dir))
-    row_count = inputs.agg(F.count("*")).scalar()
-    return measures.demand_measures(inputs, []).select(row_count.alias("row_count"), "*")
+    lines = measures.OrderLines(_flagged_lines(spark, data_dir))
+    return lines.measures([]).select(F.lit(lines.row_count).cast("long").alias("row_count"), "*")
 
 
 def approx_weekly_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfcast.jobs.split import store_snapshots
 from shelfcast.jobs.train import encode_model_data
 from shelfcast.operators.features import add_calendar_lags, add_trend_features
 from shelfcast.operators.labels import split_by_time, targets_by_horizon
+from shelfcast.operators.reshape import without_non_finite
 from shelfcast.settings import SNAPSHOT_INTERVAL, SPLIT_DATE
 from shelfcast.sources.schemas import WEEKLY_HISTORY
 from shelfcast.sources.snapshots import SNAPSHOT_KEY, SnapshotStore
@@ -66,4 +67,4 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trend_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, WEEKLY_HISTORY).select(*SERIES_WEEK, *LOCAL_TREND_INPUTS)
+    return without_non_finite(read_table(spark, data_dir, WEEKLY_HISTORY).select(*SERIES_WEEK, *LOCAL_TREND_INPUTS))

@@ -18,8 +18,8 @@ def _null_counts(table: str) -> str:
            (count(*) OVER ())::INT AS column_count, null_count,
            null_count / (SELECT nullif(count(*), 0) FROM {table}) AS null_share
     FROM (UNPIVOT (
-        SELECT count(*) FILTER (COLUMNS(*) IS NULL
-            OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR IN ('nan', '-nan', 'inf', '-inf')))
+        SELECT count(*) - count(CASE WHEN typeof(COLUMNS(*)) <> 'DOUBLE' THEN COLUMNS(*)
+                                     WHEN isfinite(try_cast(COLUMNS(*)::VARCHAR AS DOUBLE)) THEN COLUMNS(*) END)
         FROM {table}
     ) ON COLUMNS(*) INTO NAME column_name VALUE null_count)
     """

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     # One product or customer can hold a large part of the rows, so a skewed join is always worth splitting.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets larger generated methods, which the wide feature tables can give rise to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,11 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelfcast.sources.schemas import Table
+from shelfcast.sources.tables import small_frame, table_path
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -24,6 +33,59 @@ def tables_at(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+class Stop(Exception):
+    """Raised by a test in the middle of a job, as if the job had been killed there."""
+
+
+def stop(*_args: object, **_kwargs: object) -> None:
+    """A stand-in for any function, which stops the job that calls it."""
+    raise Stop
+
+
+def frame(spark: SparkSession, schema: Table | str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows as a frame of a declared table or of a DDL schema; columns that a row leaves out are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.schema
+    return small_frame(spark, _as_dicts(schema, rows), schema)
+
+
+def deliver(folder: Path | str, table: Table, rows: Iterable[tuple | dict]) -> None:
+    """Add a file with these rows to a table's folder."""
+    path = Path(table_path(folder, table.name))
+    path.mkdir(parents=True, exist_ok=True)
+    data = pa.Table.from_pylist(_as_dicts(table.schema, rows), to_arrow_schema(table.schema))
+    unfinished = path / "_unfinished"  # Spark ignores this name, so a running stream never sees half a file.
+    pq.write_table(data, unfinished)
+    unfinished.rename(path / f"{uuid.uuid4().hex}.parquet")
+
+
+def stored_rows(folder: Path | str, name: str) -> list[dict]:
+    """A stored table's rows, read without Spark."""
+    return pq.read_table(table_path(folder, name)).to_pylist()
+
+
+def column(df: DataFrame, name: str, *order: str) -> list:
+    """One column's values, in the order of some others."""
+    return [row[name] for row in sorted(df.collect(), key=lambda row: [row[key] for key in order])]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark will run, or has run, for a frame."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -46,19 +108,23 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        differences = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair)]
+        differences = [pair for pair in zip(got, wanted, strict=True) if pair[0] != pair[1] and not _close(*pair)]
         assert not differences, f"{differences} in {got}"
 
 
+def _as_dicts(schema: StructType, rows: Iterable[tuple | dict]) -> list[dict]:
+    return [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-        return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+        exact = [value for value in row if not isinstance(value, float) and value is not None]
+        return repr(exact), [round(value, 6) for value in row if isinstance(value, float) and math.isfinite(value)], repr(row)
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 
 
-def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+def _close(got: object, wanted: object) -> bool:
+    if not (isinstance(got, float) and isinstance(wanted, float)):
+        return False
+    return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(got) and math.isnan(wanted))
