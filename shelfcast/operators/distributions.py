@@ -78,7 +78,6 @@ def without_continuous_columns(sides: DataFrame, levels: int) -> DataFrame:
 def _count_values(sides: DataFrame, by: Sequence[str], numbers: list[str], texts: list[str]) -> DataFrame:
     """Rows per column and value on each side. Missing values keep a row of zeros, and so their column."""
     keep = [*by, "side"]
-    columns = len(numbers) + len(texts)
     counts = [
         _count_per_side(melt_numbers(sides, keep, numbers), by).withColumnRenamed("value", "number"),
         _count_per_side(melt(sides, keep, texts, "string"), by)
@@ -86,7 +85,9 @@ def _count_values(sides: DataFrame, by: Sequence[str], numbers: list[str], texts
         .withColumn("position", F.expr(f"position + {len(numbers)}")),
     ]
     if not by:
-        counts.append(sides.sparkSession.range(0, columns, 1, 1).selectExpr("int(id) AS position", "0L AS baseline", "0L AS current"))
+        # These rows of zeros keep the columns even where both sides are empty.
+        positions = sides.sparkSession.range(len(numbers) + len(texts), numPartitions=1)
+        counts.append(positions.selectExpr("int(id) AS position", f"0L AS {BASELINE}", f"0L AS {CURRENT}"))
     return stack(counts)
 
 

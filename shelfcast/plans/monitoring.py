@@ -54,7 +54,7 @@ def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors' percentiles against normal ones, to judge skew and heavy tails."""
+    """The errors' percentiles against normal ones, to show skew and heavy tails."""
     return residuals.quantiles_against_normal(_scored(spark, data_dir))
 
 

@@ -64,7 +64,7 @@ def weekly_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily units per order line with their spread, to judge how noisy daily demand is."""
+    """Daily units per order line with their spread, to show how noisy daily demand is."""
     return demand.daily_line_units(order_fact(read_shop(spark, data_dir)))
 
 

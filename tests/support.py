@@ -119,7 +119,8 @@ def _as_dicts(schema: StructType, rows: Iterable[tuple | dict]) -> list[dict]:
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, float) and value is not None]
-        return repr(exact), [round(value, 6) for value in row if isinstance(value, float) and math.isfinite(value)], repr(row)
+        measured = [round(value, 6) for value in row if isinstance(value, float) and math.isfinite(value)]
+        return repr(exact), measured, repr(row)
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 

@@ -41,6 +41,6 @@ def test_missing_or_unreadable_options_stop_before_spark_starts(arguments):
 
 def test_a_query_is_run_and_stored(spark, tiny_dir, output, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    cli.main(["--show", "6", "query", "--query", "profiling.integrity_report", "--source", tiny_dir, "--output", output])
+    cli.main(f"--show 6 query --query profiling.integrity_report --source {tiny_dir} --output {output}".split())
     assert len(stored_rows(output, "integrity_report")) == 6
     assert "orders_without_items" in capsys.readouterr().out

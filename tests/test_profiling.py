@@ -10,7 +10,8 @@ def test_estimated_cardinalities_are_near_the_exact_ones(spark, awkward_dir):
     estimates = approx_column_cardinality(spark, awkward_dir).collect()
     assert len(estimates) == 10
     for table, column, value_count, estimate in estimates:
-        [(count, distinct)] = connection.sql(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+        exact = connection.sql(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}")
+        [(count, distinct)] = exact.fetchall()
         assert value_count == count
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 

@@ -71,7 +71,11 @@ def test_rewriting_a_snapshot_replaces_all_of_it_and_no_other(spark, output):
         store.write(split_rows(spark, "train", "validation"), day, "label")
     store.write(split_rows(spark, "validation"), SECOND, "label")
     stored = store.read([FIRST, SECOND]).select("split_date", "split", "feature", "target")
-    assert sorted(stored.collect()) == [(FIRST, "train", 1, -1), (FIRST, "validation", 2, -2), (SECOND, "validation", 1, -1)]
+    assert sorted(stored.collect()) == [
+        (FIRST, "train", 1, -1),
+        (FIRST, "validation", 2, -2),
+        (SECOND, "validation", 1, -1),
+    ]
     assert all(str(SECOND) in path for path in store.read([SECOND, date(2019, 1, 1)]).inputFiles())
     assert "label" not in spark.read.parquet(f"{output}/features.parquet").columns
 

@@ -36,7 +36,8 @@ def run_with_a_stop(spark, data_dir, source, output, monkeypatch) -> Callable:
         rng = random.Random(5)
         late_rows = []
         for table in streamed:
-            marked = [(is_late(row) if is_late else rng.random() < 0.5, row) for row in stored_rows(data_dir, table.name)]
+            rows = stored_rows(data_dir, table.name)
+            marked = [(is_late(row) if is_late else rng.random() < 0.5, row) for row in rows]
             deliver(source, table, [row for late, row in marked if not late])
             late_rows.append([row for late, row in marked if late])
         for table in static:

@@ -43,7 +43,8 @@ def test_trials_are_logged_with_their_own_errors_and_survive_a_stop(spark, data_
     assert set(errors.method) == {"model", "latest_value_forecast", "ma_forecast"}
     for trial in trials:
         own = errors[(errors.run_id == trial.run_id) & (errors.method == "model")]
-        assert (trial.rmse, trial.mape) == pytest.approx(((own.error**2).mean() ** 0.5, 100 * own.absolute_error.mean()))
+        assert trial.rmse == pytest.approx((own.error**2).mean() ** 0.5)
+        assert trial.mape == pytest.approx(100 * own.absolute_error.mean())
         for category, rows in own.groupby(CATEGORY):
             assert dict(trial.category_metrics)[f"rmse_{category}"] == pytest.approx((rows.error**2).mean() ** 0.5)
 
