@@ -119,6 +119,7 @@ OPTIONS: dict[str, dict] = {
     "category": {"help": "category of the series"},
     "city": {"help": "city of the series"},
     "table": {"help": "name of a table in the source folder"},
+    "line_breaks_in_fields": {"action": argparse.BooleanOptionalAction, "help": "quoted fields may span lines"},
     "fill_gaps": {"action": argparse.BooleanOptionalAction, "help": "add the weeks without orders"},
     "holiday_on": {"choices": (DAY, WEEK), "help": "look up the purchase day, or its week's Monday"},
     "skip_nulls": {"action": argparse.BooleanOptionalAction, "help": "leave nulls out of running means"},

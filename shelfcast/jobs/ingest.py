@@ -9,22 +9,23 @@ from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.orders import is_selected, sales_totals, sold_items
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, Period, Selection
-from shelfcast.sources import files
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.csv_files import csv_path, read_csv, write_csv
 from shelfcast.sources.schemas import OPTIONAL_EXPORT_COLUMNS, SHOP_TABLES, Table
 from shelfcast.sources.tables import Shop, read_shop, table_path, write_table
 from shelfcast.sources.workspace import materialize
 
 
-def ingest_exports(spark: SparkSession, source: str, output: str) -> Shop:
+def ingest_exports(spark: SparkSession, source: str, output: str, line_breaks_in_fields: bool = True) -> Shop:
     """Load the shop's four CSV exports into typed tables.
 
     ``source`` holds each as ``<table name>.csv``, a file or a folder of files. All headers are checked before
-    anything is written. Columns that forecasting does not use are kept.
+    anything is written. Columns that forecasting does not use are kept. Where no field holds a line break,
+    saying so lets Spark split one large file over many tasks.
     """
 
     def read(table: Table) -> DataFrame:
-        return read_csv(spark, files.join(source, f"{table.name}.csv"), table.schema, OPTIONAL_EXPORT_COLUMNS)
+        path = csv_path(source, table.name)
+        return read_csv(spark, path, table.schema, OPTIONAL_EXPORT_COLUMNS, line_breaks_in_fields)
 
     exports = in_parallel(spark, (partial(read, table) for table in SHOP_TABLES))
     writes = (partial(write_table, rows, output, table.name) for rows, table in zip(exports, SHOP_TABLES))
@@ -33,7 +34,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> Shop:
 
 def export_table(spark: SparkSession, source: str, output: str, table: str) -> None:
     """Copy a stored table to headered CSV files in ``<output>/<table>.csv``."""
-    write_csv(spark.read.parquet(table_path(source, table)), files.join(output, f"{table}.csv"))
+    write_csv(spark.read.parquet(table_path(source, table)), output, table)
 
 
 def export_weekly_series(
@@ -43,5 +44,5 @@ def export_weekly_series(
     sold = sold_items(read_shop(spark, source), period).where(is_selected(Selection([category], [city])))
     weekly = sold.groupBy(WEEK, STATE).agg(*sales_totals())
     numbered = materialize(number_rows(weekly, [WEEK, STATE], "row_no").orderBy("row_no"))
-    write_csv(numbered, files.join(output, "weekly_series.csv"))
+    write_csv(numbered, output, "weekly_series")
     return numbered

@@ -18,6 +18,13 @@ from shelfcast.sources.workspace import materialize
 
 MODEL_SEED = 56
 
+# Every level shuffles one histogram per node and feature. Shallow trees can afford fine ones. Deep trees have
+# thousands of nodes per level, so they get coarser ones, on a random third of the features per node, and a
+# checkpoint after each tree, because tasks carry all trees fitted since the last one.
+DEEP_TREE_LEVELS = 6
+_SHALLOW_TREE_OPTIONS = {"maxBins": 128}
+_DEEP_TREE_OPTIONS = {"maxBins": 32, "featureSubsetStrategy": "onethird", "checkpointInterval": 1}
+
 # Every level of every tree is one Spark job, so tasks must be large enough to outweigh their launch, and
 # small enough for their rows to stay cached.
 FEWEST_ROWS_PER_TASK = 5_000
@@ -32,7 +39,7 @@ class TreeSettings:
 
     depth: int = 4
     iterations: int = 10
-    min_data_in_leaf: int = 4
+    min_data_in_leaf: int = 20
 
 
 @dataclass(frozen=True)
@@ -98,6 +105,7 @@ class TrainingSet:
             maxIter=settings.iterations,
             minInstancesPerNode=settings.min_data_in_leaf,
             seed=seed,
+            **(_DEEP_TREE_OPTIONS if settings.depth >= DEEP_TREE_LEVELS else _SHALLOW_TREE_OPTIONS),
         )
         return DemandModel(self.encoding, regressor.fit(self.vectors))
 

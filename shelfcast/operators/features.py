@@ -51,7 +51,7 @@ def add_trend_features(
             name = quoted(lag_name(column, lag))
             windowed.append(f"lag({value}, {lag}) {over(keys, WEEK)} AS {name}")
             features.append(f"double({name}) AS {name}")
-        windowed.append(f"{'avg' if skip_nulls else 'sum'}({value}) {so_far} AS {running}")
+        windowed.append(f"{'avg' if skip_nulls else 'sum'}(double({value})) {so_far} AS {running}")
         mean = snap_to_zero(running if skip_nulls else f"IF({value} IS NULL, NULL, {running} / rows_so_far)")
         distance = snap_to_zero(f"try_divide({value} - {mean}, {mean})")
         features.append(f"{mean} AS {quoted(column + '_historical_mean')}")

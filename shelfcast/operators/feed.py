@@ -81,7 +81,7 @@ def pending_changes(orders: DataFrame, accepted: DataFrame) -> DataFrame:
     Each has its kind of ``change`` and the ``previous`` version of its order, null for a new order.
     """
     # Narrowing the orders first lets Spark broadcast a small feed's ids instead of shuffling all orders.
-    mentioned = orders.join(accepted, "order_id", "left_semi")
+    mentioned = orders.join(accepted.select("order_id").distinct(), "order_id", "left_semi")
     previous = mentioned.select("order_id", F.struct("*").alias("previous"))
     is_newer = "previous.feed_id IS NULL OR (received_at, feed_id) > (previous.received_at, previous.feed_id)"
     was_exported = F.col("previous.change").isin(KEPT, UPDATED)

@@ -10,8 +10,9 @@ from shelfcast.functions import sql_text
 from shelfcast.functions.values import flag
 from shelfcast.operators.drift import column_drift
 from shelfcast.operators.reshape import name_at, numeric_columns
-from shelfcast.operators.sides import BASELINE, CURRENT, pair_dates
+from shelfcast.operators.sides import BASELINE, CURRENT, as_sides, pair_dates
 from shelfcast.settings import SNAPSHOT_INTERVAL
+from shelfcast.sources.workspace import materialize
 
 DATASET_DRIFT_SHARE = 50  # Percent of the columns.
 
@@ -50,34 +51,36 @@ def approximate_gaps(snapshots: DataFrame) -> DataFrame:
     No value is shuffled or sorted, so this screens far more data than the exact tests can.
     """
     columns = numeric_columns(snapshots)
-    grid = sql_text.array(f"{(point + 0.5) / GAP_GRID_POINTS}D" for point in range(GAP_GRID_POINTS))
-    values = [f"double({sql_text.finite(sql_text.quoted(column))})" for column in columns]
-    per_column = sql_text.array(f"kll_sketch_agg_double({value}, {GAP_SKETCH_SIZE})" for value in values)
-    sketches = (
+    grids = materialize(_quantile_grids(snapshots, columns))
+    points = _as_pairs(grids, _paired_dates(grids)).withColumn("point", F.explode_outer("points"))
+    # The default frame takes in all equal points at once, as a distribution function does.
+    up_to_point = Window.partitionBy("split_date", "position").orderBy("point")
+    gap = F.abs(F.sum(F.when(F.col("side") == BASELINE, 1).otherwise(-1)).over(up_to_point)) / GAP_GRID_POINTS
+    counts = [f"max(IF(side = '{side}', value_count, NULL)) AS {side}_count" for side in (BASELINE, CURRENT)]
+    return (
+        points.withColumn("gap", gap)
+        .groupBy("split_date", "position", name_at(columns).alias("column_name"))
+        .agg(*map(F.expr, counts), F.when(F.min("value_count") > 0, F.max("gap")).alias("gap_estimate"))
+        .drop("position")
+    )
+
+
+def _quantile_grids(snapshots: DataFrame, columns: list[str]) -> DataFrame:
+    """Per snapshot and column: the exact ``value_count`` and the grid ``points``, from KLL sketches."""
+    shares = sql_text.array(f"{(point + 0.5) / GAP_GRID_POINTS}D" for point in range(GAP_GRID_POINTS))
+    values = (f"double({sql_text.finite(sql_text.quoted(column))})" for column in columns)
+    sketches = sql_text.array(f"kll_sketch_agg_double({value}, {GAP_SKETCH_SIZE})" for value in values)
+    return (
         snapshots.groupBy("split_date")
-        .agg(F.expr(f"{per_column} AS sketches"))
+        .agg(F.expr(f"{sketches} AS sketches"))
         .selectExpr("split_date", "posexplode(sketches) AS (position, sketch)")
         .selectExpr(
             "split_date",
             "position",
             "kll_sketch_get_n_double(sketch) AS value_count",
-            f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {grid}), NULL) AS points",
+            f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS points",
         )
     )
-    points = _as_pairs(sketches, _paired_dates(snapshots)).withColumn("points", F.explode_outer("points"))
-    # The default frame takes in all equal points at once, as a distribution function does.
-    up_to_point = Window.partitionBy("split_date", "position").orderBy("points")
-    gap = F.abs(F.sum(F.when(F.col("side") == BASELINE, 1).otherwise(-1)).over(up_to_point)) / GAP_GRID_POINTS
-    return (
-        points.withColumn("gap", gap)
-        .groupBy("split_date", "position")
-        .agg(
-            *(F.max(F.when(F.col("side") == side, F.col("value_count"))).alias(f"{side}_count")
-              for side in (BASELINE, CURRENT)),
-            F.when(F.min("value_count") > 0, F.max("gap")).alias("gap_estimate"),
-        )
-        .select("split_date", name_at(columns).alias("column_name"), "baseline_count", "current_count", "gap_estimate")
-    )
 
 
 def _paired_dates(snapshots: DataFrame, among: Collection[date] | None = None) -> list[date]:
@@ -91,15 +94,8 @@ def _paired_dates(snapshots: DataFrame, among: Collection[date] | None = None) -
 
 def _as_pairs(snapshots: DataFrame, current_dates: list[date]) -> DataFrame:
     """Each row once per pair it belongs to, with its ``side`` and the pair's current date as ``split_date``."""
-    roles = F.expr(
-        f"""stack(2, '{CURRENT}', own_date, '{BASELINE}', date_add(own_date, {SNAPSHOT_INTERVAL.days}))
-            AS (side, split_date)"""
-    )
-    needed = [day for current_date in current_dates for day in pair_dates(current_date)]
-    return (
-        snapshots.where(F.col("split_date").isin(needed))
-        .withColumnRenamed("split_date", "own_date")
-        .select("*", roles)
-        .where(F.col("split_date").isin(current_dates))
-        .drop("own_date")
+    baselines = snapshots.where(F.col("split_date").isin([day - SNAPSHOT_INTERVAL for day in current_dates]))
+    return as_sides(
+        baselines.withColumn("split_date", F.date_add("split_date", SNAPSHOT_INTERVAL.days)),
+        snapshots.where(F.col("split_date").isin(current_dates)),
     )

@@ -42,7 +42,8 @@ def running_totals(
 
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(offsets, [*keys, "slice"]).withColumns(
+    # The hint makes the join share the window's shuffle, and keeps Spark from broadcasting underestimated slices.
+    return sliced.join(offsets.hint("shuffle_hash"), [*keys, "slice"]).withColumns(
         {
             "next_value": F.coalesce(F.lead(order[0]).over(in_slice), F.col("next_value")),
             **{f"{w}_so_far": F.col(f"{w}_so_far") + F.sum(w).over(up_to_here) for w in weights},

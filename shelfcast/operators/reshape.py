@@ -12,6 +12,8 @@ from shelfcast.functions.sql_text import quoted
 
 BROADCAST_ROWS = 200_000
 
+_WIDE_MELT = 100  # Columns from which exploding a row costs far more than shuffling it.
+
 
 def numeric_columns(df: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
     """Names of the columns that hold numbers."""
@@ -43,6 +45,8 @@ def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str], value_type:
     values = sql_text.array(f"CAST({quoted(column)} AS {value_type})" for column in columns)
     # Packing in a step of its own leaves a narrow row, which Spark explodes and aggregates in generated code.
     packed = df.selectExpr(*map(quoted, keep), f"CAST({values} AS array<{value_type}>) AS cells")
+    if len(columns) >= _WIDE_MELT:
+        packed = _on_all_cores(packed)
     return packed.selectExpr(*map(quoted, keep), "posexplode(cells) AS (position, value)")
 
 
@@ -64,3 +68,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow frame of known size for broadcast while it is small; beyond that it is shuffled."""
     return F.broadcast(df) if row_count <= BROADCAST_ROWS else df
+
+
+def _on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread rows that come from too few files to keep all cores busy."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df

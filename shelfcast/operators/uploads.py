@@ -80,23 +80,22 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     Lines with a different number of fields than their header are ignored.
     """
     rows = F.filter(F.transform("lines", split_fields), lambda fields: F.size(fields) == F.size("header"))
-
-    def column_of(name: Column, index: Column) -> Column:
-        counts_file = (F.col("piece") == 0) & (F.array_position("header", name) == index + 1)
-        values = F.transform("rows", lambda fields: fields[index])
-        return F.struct(name.alias("column_name"), counts_file.alias("counts_file"), values.alias("values"))
-
+    # Each column's values in this piece, and once per file an entry that counts the file for each name.
+    entries = """concat(
+        transform(header, (name, at) -> (name AS column_name, 0 AS files, transform(rows, r -> r[at]) AS values)),
+        transform(IF(piece = 0, array_distinct(header), array()),
+                  name -> (name AS column_name, 1 AS files, CAST(array() AS array<string>) AS values)))"""
     columns = (
         _pieces(uploads.where(_is_csv()))
         .withColumn("rows", rows)
-        .select(F.inline(F.transform("header", column_of)))
-        .where(F.col("column_name") != "")
+        .selectExpr(f"inline({entries})")
+        .where("column_name != ''")
     )
     total = F.sum(F.size("values"))
     filled = F.sum(F.size(F.array_remove("values", "")))
     numeric = F.sum(F.size(F.filter("values", is_number)))
     return columns.groupBy("column_name").agg(
-        F.count_if("counts_file").alias("file_count"),
+        F.sum("files").alias("file_count"),
         (total - filled).alias("empty_values"),
         numeric.alias("number_values"),
         (filled - numeric).alias("text_values"),

@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets larger generated methods, which the wide feature tables can give rise to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps the generated code of those tables compiled, and shared between planning and tasks.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

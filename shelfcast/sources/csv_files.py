@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfcast.functions.sql_text import quoted
+from shelfcast.sources import files
 from shelfcast.sources.schemas import STRING
 from shelfcast.sources.tables import require_columns
 
@@ -22,10 +23,15 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of an earlier one. Rows keep their order across the files."""
+def csv_path(folder: str, name: str) -> str:
+    """Where a table lies as CSV."""
+    return files.join(folder, f"{name}.csv")
+
+
+def write_csv(df: DataFrame, folder: str, name: str) -> None:
+    """Write a table as CSV files, in place of an earlier version. Rows keep their order across the files."""
     writer = df.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path)
+    writer.csv(csv_path(folder, name))
 
 
 def read_csv(
