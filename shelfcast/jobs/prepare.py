@@ -10,7 +10,6 @@ from shelfcast.operators.demand import weekly_demand_tables
 from shelfcast.operators.features import model_data
 from shelfcast.session import in_parallel
 from shelfcast.settings import BEST_SELLERS, MODELLING_PERIOD, Period, Selection
-from shelfcast.sources import files
 from shelfcast.sources.schemas import (
     MODEL_DATA,
     NATIONAL_HISTORY,
@@ -18,7 +17,7 @@ from shelfcast.sources.schemas import (
     ORDERS_BY_WEEK,
     WEEKLY_HISTORY,
 )
-from shelfcast.sources.tables import read_extra_holidays, read_shop, read_table, table_path, write_table
+from shelfcast.sources.tables import has_table, read_extra_holidays, read_shop, read_table, write_table
 
 
 def prepare_demand(
@@ -62,6 +61,6 @@ def build_features(spark: SparkSession, source: str, output: str, skip_nulls: bo
 
 def read_model_data(spark: SparkSession, source: str) -> DataFrame:
     """A folder's ``model_data`` table, or else the features of its weekly and national history."""
-    if files.exists(spark, table_path(source, MODEL_DATA.name)):
+    if has_table(spark, source, MODEL_DATA):
         return read_table(spark, source, MODEL_DATA)
     return model_data(read_table(spark, source, WEEKLY_HISTORY), read_table(spark, source, NATIONAL_HISTORY))

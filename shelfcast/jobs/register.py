@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.boosting import DemandModel
 from shelfcast.operators.selection import best_runs
-from shelfcast.sources import files
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TRIAL_RUNS, Table, struct
-from shelfcast.sources.tables import read_or_empty, read_table, small_frame, table_path
+from shelfcast.sources.tables import has_table, read_or_empty, read_table, small_frame, table_path
 
 PRODUCTION = "Production"
 ARCHIVED = "Archived"
@@ -66,6 +65,6 @@ def production_entry(spark: SparkSession, folder: str) -> dict:
 
 def load_model(spark: SparkSession, location: str) -> DemandModel:
     """The Production model of a folder with a registry, or else the model saved in the folder itself."""
-    if files.exists(spark, table_path(location, MODEL_REGISTRY.name)):
+    if has_table(spark, location, MODEL_REGISTRY):
         location = production_entry(spark, location)["model_path"]
     return DemandModel.load(spark, location)

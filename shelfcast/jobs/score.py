@@ -7,14 +7,16 @@ from shelfcast.columns import SERIES_WEEK, UNITS
 from shelfcast.jobs.prepare import read_model_data
 from shelfcast.jobs.register import load_model
 from shelfcast.models.boosting import DemandModel
-from shelfcast.operators.uploads import ACCEPTED, judge_uploads, parse_uploads
-from shelfcast.sources.schemas import BIGINT, DOUBLE, INT, SCORE_UPLOADS, Table, struct
-from shelfcast.sources.tables import read_table, write_table
+from shelfcast.operators.uploads import ACCEPTED, parse_uploads, upload_verdicts
+from shelfcast.sources.schemas import BIGINT, DOUBLE, INT, STRING, Table, struct
+from shelfcast.sources.tables import write_table
+from shelfcast.sources.uploads import read_uploads
 from shelfcast.sources.workspace import materialize
 
 REFUSED_UPLOADS = "refused_uploads"
 UPLOAD_PREDICTIONS = Table(
-    "upload_predictions", struct(upload_id=BIGINT, row_no=INT, sales_amount_sum=DOUBLE, prediction=DOUBLE)
+    "upload_predictions",
+    struct(upload_id=BIGINT, file_name=STRING, row_no=INT, sales_amount_sum=DOUBLE, prediction=DOUBLE),
 )
 
 
@@ -26,20 +28,20 @@ def score_table(spark: SparkSession, source: str, output: str, model: str) -> Da
 
 def check_uploads(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Give every uploaded file a verdict, and quarantine those that cannot be scored."""
-    verdicts = materialize(judge_uploads(read_table(spark, source, SCORE_UPLOADS)))
+    verdicts = materialize(upload_verdicts(read_uploads(spark, source)))
     _quarantine(verdicts, output)
     return verdicts
 
 
 def score_uploads(spark: SparkSession, source: str, output: str, model: str) -> DataFrame:
     """Predict demand for every line of the acceptable uploads, and quarantine the other files whole."""
-    return score_upload_rows(read_table(spark, source, SCORE_UPLOADS), load_model(spark, model), output)
+    return score_upload_rows(read_uploads(spark, source), load_model(spark, model), output)
 
 
 def score_upload_rows(uploads: DataFrame, model: DemandModel, output: str, **partition: object) -> DataFrame:
     """``score_uploads`` on a frame. With ``partition``, only that part of both output tables is replaced."""
     features = {"numbers": model.encoding.numbers, "texts": model.encoding.texts}
-    refused = _quarantine(judge_uploads(uploads, **features), output, **partition)
+    refused = _quarantine(upload_verdicts(uploads, **features), output, **partition)
     scored = model.predict(parse_uploads(uploads.join(refused, "upload_id", "left_anti"), **features))
     predictions = scored.select(*UPLOAD_PREDICTIONS.schema.names)
     return write_table(predictions, output, UPLOAD_PREDICTIONS.name, **partition)

@@ -1,9 +1,10 @@
 """The whole workflow in one command, from raw orders to a registered and monitored model."""
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from shelfcast.operators.sides import pair_dates
 from shelfcast.settings import BEST_SELLERS, MODELLING_PERIOD, SNAPSHOT_INTERVAL, WORKFLOW_SPLIT_DATE, Period
 from shelfcast.sources import files
 from shelfcast.sources.run_log import read_runs
+from shelfcast.sources.schemas import EXTRA_HOLIDAYS, SHOP_TABLES
 from shelfcast.sources.snapshots import SnapshotStore, read_validation_sets
 
 STAGES = ("prepare", "features", "split", "tune", "register", "monitor")
@@ -42,9 +44,9 @@ def run_workflow(
 ) -> DataFrame | None:
     """Prepare, add features, split, tune, register and monitor, starting at the first unfinished stage.
 
-    A stage counts as finished while its settings and the stage before it are unchanged. Naming a ``stage``
-    runs just that one, finished or not, which makes the later ones due again; name ``prepare`` to take in new
-    raw data. A full run returns the validation weeks as scored by the promoted model.
+    A stage counts as finished while its settings, the raw files and the stages before it are unchanged. Naming a
+    ``stage`` runs just that one, finished or not, which makes the later ones due again. A full run returns the
+    validation weeks as scored by the promoted model.
     """
     workflow = _Workflow(spark, source, output, split_date, period, categories, cities, trials, space)
     if stage is not None:
@@ -62,7 +64,7 @@ def run_workflow(
 class _Workflow:
     """The stages, one method each. Every finished stage leaves a receipt in ``<output>/stages``."""
 
-    spark: SparkSession = field(repr=False)
+    spark: SparkSession
     source: str
     output: str
     split_date: date
@@ -121,9 +123,19 @@ class _Workflow:
     def is_finished(self, stage: str) -> bool:
         return self._receipt(stage).get("made_from") == self._made_from(stage)
 
-    def _made_from(self, stage: str) -> dict:
-        position = STAGES.index(stage)
-        return {"settings": repr(self), "after": self._receipt(STAGES[position - 1]).get("id") if position else None}
+    def _made_from(self, stage: str) -> str:
+        """What a stage's output depends on: its own settings, and the raw files or the stage before it."""
+        settings = {
+            "prepare": [self.source, self.period, self.categories, self.cities],
+            "split": [self.split_date],
+            "tune": [self.trials, self.space],
+        }
+        if stage == STAGES[0]:
+            names = ",".join(table.name for table in (*SHOP_TABLES, EXTRA_HOLIDAYS))
+            inputs = files.fingerprint(self.spark, files.join(self.source, "{" + names + "}.*"))
+        else:
+            inputs = self._receipt(STAGES[STAGES.index(stage) - 1]).get("id")
+        return json.dumps([settings.get(stage), inputs], default=str)
 
     def _receipt(self, stage: str) -> dict:
         return files.read_json(self.spark, self._receipt_path(stage)) or {}

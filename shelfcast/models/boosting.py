@@ -80,22 +80,21 @@ class TrainingSet:
 
     encoding: FeatureEncoding
     vectors: DataFrame
-    row_count: int
 
     @classmethod
     def from_rows(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
-        """Encode the rows that have a finite ``target``. They are read three times."""
+        """Encode the rows that have a finite ``target``. They are read three times, so materialize them."""
         labelled = rows.where(finite("target").isNotNull())
-        row_count = labelled.count()
+        encoding = FeatureEncoding.fit(labelled, features)
+        row_count = encoding.labelled_rows
         if not row_count:
             raise ValueError("there are no labelled rows to train on")
-        encoding = FeatureEncoding.fit(labelled, features)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK))
         # Placing rows by a hash of their own values makes the fit independent of the input's order and layout.
         placed = encoding.transform(labelled).select("features", "target", F.xxhash64("features").alias("place"))
         vectors = placed.repartition(tasks, "place").sortWithinPartitions("place", "target").drop("place")
-        return cls(encoding, materialize(vectors), row_count)
+        return cls(encoding, materialize(vectors))
 
     def fit(self, settings: TreeSettings = TreeSettings(), seed: int = MODEL_SEED) -> DemandModel:
         """Fit one model on all rows."""

@@ -20,9 +20,9 @@ from shelfcast.operators.reshape import (
     text_columns,
 )
 from shelfcast.sources import files
-from shelfcast.sources.schemas import DOUBLE, STRING, Table, struct
-from shelfcast.sources.tables import SchemaError, require_columns, table_path, write_table
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.schemas import DOUBLE, STRING, SchemaError, Table, require_columns, struct
+from shelfcast.sources.tables import table_path, write_table
+from shelfcast.sources.workspace import materialize_counted
 
 # Stands for a null or non-finite number. It lies below every real value, so one split sets it apart.
 MISSING_NUMBER = -1e30
@@ -42,6 +42,7 @@ class FeatureEncoding:
 
     texts: tuple[str, ...]
     numbers: tuple[str, ...]
+    labelled_rows: int
     mean_label: float
     level_count: int
     level_codes: DataFrame
@@ -57,15 +58,15 @@ class FeatureEncoding:
         require_columns(training.columns, [*features, label], "the training data")
         texts = tuple(name for name in text_columns(training) if name in features)
         numbers = tuple(name for name in features if name not in texts)
-        mean_label = training.agg(F.avg(label)).first()[0] or 0.0
+        labelled_rows, mean_label = training.agg(F.count(label), F.zeroifnull(F.avg(label))).first()
         code = (F.sum(label) + PRIOR_ROWS * mean_label) / (F.count(label) + PRIOR_ROWS)
-        level_codes = materialize(
+        level_codes, level_count = materialize_counted(
             melt(training, [label], texts, "string")
             .dropna()
             .groupBy(name_at(texts).alias("feature"), F.col("value").alias("level"))
             .agg(code.alias("code"))
         )
-        return cls(texts, numbers, mean_label, level_codes.count(), level_codes)
+        return cls(texts, numbers, labelled_rows, mean_label, level_count, level_codes)
 
     def check(self, df: DataFrame) -> None:
         """Raise a ``SchemaError`` that names the features that are missing or of the wrong type."""
@@ -106,6 +107,7 @@ class FeatureEncoding:
         return cls(
             texts=tuple(stored["texts"]),
             numbers=tuple(stored["numbers"]),
+            labelled_rows=stored["labelled_rows"],
             mean_label=stored["mean_label"],
             level_count=stored["level_count"],
             level_codes=spark.read.schema(LEVEL_CODES.schema).parquet(table_path(folder, LEVEL_CODES.name)),

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions import sql_text
 from shelfcast.functions.values import present
 from shelfcast.sources.workspace import materialize
 
@@ -63,24 +62,28 @@ def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return kept.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], column: str, shares: Sequence[float], interpolate: bool = True
-) -> DataFrame:
-    """One row per group and ``share`` with that exact ``quantile`` of the column's non-null values.
+def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, parts: int, interpolate: bool = True) -> DataFrame:
+    """Per group, the exact values that cut the column's non-null values into equal ``parts``.
 
-    Of n sorted values, counted from 0, the quantile lies at position ``share * (n - 1)``, between two values
-    if need be. Without ``interpolate`` it is the value at position ``ceil(share * n) - 1``.
+    There is one ``quantile`` for each ``cut`` from 1 to ``parts - 1``. Of n sorted values, counted from 0, it
+    lies at position ``cut / parts * (n - 1)``, between two values if need be. Without ``interpolate`` it is
+    the value at position ``ceil(cut / parts * n) - 1``.
     """
     counts = (
         df.where(present(column))
         .groupBy(*keys, F.col(column).cast("double").alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    at = "share * (copies_total - 1)" if interpolate else "greatest(ceil(share * copies_total) - 1, 0)"
-    touches_position = f"ceil({at}) >= copies_so_far - copies AND floor({at}) < copies_so_far"
-    all_shares = sql_text.array(f"{float(share)!r}D" for share in shares)
-    neighbours = running_totals(counts, keys, ["value"], ["copies"]).withColumn(
-        "share", F.expr(f"explode(filter({all_shares}, share -> {touches_position}))")
+    # The copies of a value take the positions from first to last. Only the cuts around them are tried.
+    ranked = running_totals(counts, keys, ["value"], ["copies"]).selectExpr(
+        *keys, "value", "copies_total AS n", "copies_so_far - copies AS first", "copies_so_far - 1 AS last"
+    )
+    nearby = f"sequence(greatest((first - 1) * {parts} DIV n, 1), least((last + 2) * {parts} DIV n + 1, {parts - 1}))"
+    position = f"cut * (n - 1) / {parts}" if interpolate else f"ceil(cut * n / {parts}) - 1"
+    return (
+        ranked.withColumn("cut", F.expr(f"explode(CAST({nearby} AS array<int>))"))
+        .withColumn("at", F.expr(position))
+        .where("ceil(at) >= first AND floor(at) <= last")
+        .groupBy(*keys, "cut")
+        .agg(F.expr("least(min(value) + (max(value) - min(value)) * max(at - floor(at)), max(value)) AS quantile"))
     )
-    low, high, fraction = F.min("value"), F.max("value"), F.max(F.expr(f"{at} - floor({at})"))
-    return neighbours.groupBy(*keys, "share").agg(F.least(low + (high - low) * fraction, high).alias("quantile"))

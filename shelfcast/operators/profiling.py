@@ -75,11 +75,10 @@ def outlier_counts(tables_by_column: dict[str, DataFrame]) -> DataFrame:
     ]
     names = columns[0].sparkSession.sql("SELECT explode(?) AS column_name", [F.array(*map(F.lit, tables_by_column))])
     values = stack([*columns, names])  # The names give the column of an empty table its row too.
-    shares = [0.25, 0.5, 0.75]
     quartiles = (
-        exact_quantiles(values, ["column_name"], "value", shares, interpolate=False)
+        exact_quantiles(values, ["column_name"], "value", parts=4, interpolate=False)
         .groupBy("column_name")
-        .pivot("share", shares)
+        .pivot("cut", [1, 2, 3])
         .max("quantile")
         .toDF("column_name", "q1", "q2", "q3")
     )

@@ -12,7 +12,7 @@ from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.reshape import melt, melt_numbers, name_at, numeric_columns, stack, text_columns
 
 HISTOGRAM_BINS = 20
-TAIL_SHARES = (0.05, 0.95)  # The quantiles of the error beyond which a row is badly under- or overestimated.
+TAIL_PARTS = 20  # The lowest and the highest twentieth of the errors are the bad under- and overestimates.
 
 
 def with_errors(sides: DataFrame) -> DataFrame:
@@ -87,21 +87,19 @@ def histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def quantiles_against_normal(scored: DataFrame) -> DataFrame:
     """Per side: the errors' exact percentiles 1 to 99 beside those of the standard normal distribution."""
-    shares = [percent / 100 for percent in range(1, 100)]
-    normal_quantiles = sql_text.array(f"{NormalDist().inv_cdf(share)!r}D" for share in shares)
-    percent = F.round(F.col("share") * 100).cast("int")
-    return exact_quantiles(scored, ["side"], "error", shares).select(
+    normal_quantiles = sql_text.array(f"{quantile!r}D" for quantile in NormalDist().quantiles(100))
+    return exact_quantiles(scored, ["side"], "error", parts=100).select(
         "side",
-        percent.alias("pct"),
+        F.col("cut").alias("pct"),
         *_snapped(error_quantile=F.col("quantile")),
-        F.element_at(F.expr(normal_quantiles), percent).alias("normal_quantile"),
+        F.expr(f"element_at({normal_quantiles}, cut) AS normal_quantile"),
     )
 
 
 def add_segments(scored: DataFrame) -> DataFrame:
     """Add the side's two cuts and ``segment``: ``under`` and ``over`` beyond them, else ``majority``."""
     cuts = (
-        exact_quantiles(scored, ["side"], "error", TAIL_SHARES)
+        exact_quantiles(scored, ["side"], "error", TAIL_PARTS)
         .groupBy("side")
         .agg(F.min("quantile").alias("low_cut"), F.max("quantile").alias("high_cut"))
     )

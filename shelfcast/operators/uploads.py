@@ -16,7 +16,7 @@ ACCEPTED = "accepted"
 LINES_PER_PIECE = 200
 
 
-def judge_uploads(
+def upload_verdicts(
     uploads: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES, texts: Sequence[str] = SERIES
 ) -> DataFrame:
     """One row per upload with its ``verdict``, and the ``data_rows`` of an accepted one.
@@ -61,12 +61,13 @@ def parse_uploads(
     lines = (
         _pieces(accepted)
         .withColumn("slots", _slots([*numbers, *texts]))
-        .select("upload_id", "piece", "slots", F.posexplode("lines").alias("line_in_piece", "line"))
+        .select("upload_id", "file_name", "piece", "slots", F.posexplode("lines").alias("line_in_piece", "line"))
         .withColumn("fields", split_fields(F.col("line")))
     )
     cell = {name: f"fields[slots[{index}] - 1]" for index, name in enumerate([*numbers, *texts])}
     typed = lines.selectExpr(
         "upload_id",
+        "file_name",
         f"piece * {LINES_PER_PIECE} + line_in_piece + 1 AS row_no",
         *(f"{cell[name]} AS {sql_text.quoted(name)}" for name in texts),
         *(f"double(nullif({cell[name]}, '')) AS {sql_text.quoted(name)}" for name in numbers),

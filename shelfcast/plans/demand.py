@@ -93,6 +93,11 @@ def prepare_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_demand(spark, data_dir, new_run_folder(spark, "prepare"))
 
 
+def observed_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preparation job's other mode: only weeks with orders, and holidays matched on the week's Monday."""
+    return prepare_demand(spark, data_dir, new_run_folder(spark, "prepare"), fill_gaps=False, holiday_on=WEEK)
+
+
 def export_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weekly sales of computer accessories in São Paulo as CSV, and return the rows."""
     output = new_run_folder(spark, "export")

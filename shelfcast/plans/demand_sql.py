@@ -151,6 +151,13 @@ WHERE customer_city = 'sao paulo' AND product_category_name IN
 
 PREPARE_WEEKLY_DEMAND_SQL = f"SELECT * EXCLUDE is_filled FROM ({_filled_weeks(_BEST_SELLERS, _HOLIDAY_WEEK)})"
 
+OBSERVED_WEEKLY_DEMAND_SQL = f"""
+SELECT * REPLACE (
+    (strftime(order_purchase_date, '%m-%d') IN {NATIONAL_DAYS}
+     OR EXISTS (FROM extra_holidays e WHERE e.order_purchase_date = w.order_purchase_date))::INT AS flag_holiday_max)
+FROM ({_BEST_SELLERS}) w
+"""
+
 FILL_WEEK_GAPS_SQL = _filled_weeks(
     "FROM weekly_history",
     """CASE WHEN is_stored THEN flag_holiday_max ELSE (

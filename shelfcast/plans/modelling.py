@@ -51,7 +51,8 @@ def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every line of the acceptable uploads."""
-    return score.score_uploads(spark, data_dir, new_run_folder(spark, "score"), standard_model(spark, data_dir))
+    model = standard_model(spark, data_dir)
+    return score.score_uploads(spark, data_dir, new_run_folder(spark, "score"), model).drop("file_name")
 
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from shelfcast.operators.sides import mark_overlap, pair_dates, snapshot_sides
 from shelfcast.plans.drift import standard_sides
 from shelfcast.plans.modelling import standard_model
 from shelfcast.settings import SPLIT_DATE
-from shelfcast.sources.snapshots import read_validation_sets
+from shelfcast.sources.schemas import VALIDATION_SNAPSHOTS
+from shelfcast.sources.snapshots import MissingSnapshotError, read_validation_sets
+from shelfcast.sources.tables import empty_frame
 from shelfcast.sources.workspace import new_run_folder
 
 PREVIEW_ROWS = 5
@@ -27,8 +29,12 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_pair_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the logged snapshots in a store, read the current pair back and show how far the two overlap."""
     store = new_run_folder(spark, "snapshots")
-    import_snapshots(spark, data_dir, store)
-    sides = snapshot_sides(read_validation_sets(spark, store, pair_dates(SPLIT_DATE)), SPLIT_DATE)
+    try:
+        import_snapshots(spark, data_dir, store)
+        pair = read_validation_sets(spark, store, pair_dates(SPLIT_DATE))
+    except MissingSnapshotError:
+        pair = empty_frame(spark, VALIDATION_SNAPSHOTS.schema)
+    sides = snapshot_sides(pair, SPLIT_DATE)
     shown = sides.select("side", "split_date", *SERIES_WEEK, UNITS, "prediction", "target")
     return mark_overlap(without_non_finite(shown))
 

@@ -22,7 +22,7 @@ from shelfcast.streaming.scoring import score_arriving_uploads
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every line of the acceptable uploads, read as a stream."""
     model = standard_model(spark, data_dir)
-    return _caught_up(spark, data_dir, score_arriving_uploads, UPLOAD_PREDICTIONS, model=model)
+    return _caught_up(spark, data_dir, score_arriving_uploads, UPLOAD_PREDICTIONS, model=model).drop("file_name")
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:

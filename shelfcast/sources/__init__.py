@@ -1 +1 @@
-"""Reading and writing: declared schemas, CSV and Parquet tables, snapshots, run log and registry."""
+"""Reading and writing: declared schemas, CSV and Parquet tables, uploads, snapshots and the run log."""

@@ -12,8 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from shelfcast.functions.sql_text import quoted
 from shelfcast.sources import files
-from shelfcast.sources.schemas import STRING
-from shelfcast.sources.tables import require_columns
+from shelfcast.sources.schemas import STRING, require_columns
 
 _DIALECT = {
     "header": True,

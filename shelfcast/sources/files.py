@@ -13,7 +13,7 @@ def join(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, pattern: str) -> list[list]:
+    """Name, time, file count and size of what a glob matches; it changes when files are added or replaced."""
+    file_system, location = hadoop_path(spark, pattern)
+    entries = []
+    for status in file_system.globStatus(location) or []:
+        content = file_system.getContentSummary(status.getPath())
+        name = status.getPath().getName()
+        entries.append([name, status.getModificationTime(), content.getFileCount(), content.getLength()])
+    return entries
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON document, replacing an earlier one."""
     file_system, location = hadoop_path(spark, path)

@@ -18,7 +18,7 @@ from shelfcast.columns import SERIES_WEEK
 from shelfcast.session import in_parallel
 from shelfcast.sources import files
 from shelfcast.sources.schemas import DATE, VALIDATION_SNAPSHOTS
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.tables import has_table, read_table, table_path
 
 SNAPSHOT_KEY = ("split_date", "split", *SERIES_WEEK)
 
@@ -92,7 +92,7 @@ def read_validation_sets(spark: SparkSession, source: str, split_dates: list[dat
 
     ``source`` is a snapshot store, or a folder with logged sets in one ``validation_snapshots`` table.
     """
-    if files.exists(spark, table_path(source, VALIDATION_SNAPSHOTS.name)):
+    if has_table(spark, source, VALIDATION_SNAPSHOTS):
         rows = read_table(spark, source, VALIDATION_SNAPSHOTS)
         return rows if split_dates is None else rows.where(rows["split_date"].isin(split_dates))
     store = SnapshotStore(spark, source)

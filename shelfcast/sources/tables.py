@@ -1,6 +1,5 @@
 """Parquet tables, stored as ``<folder>/<name>.parquet``."""
 
-from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +10,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.session import in_parallel
 from shelfcast.sources import files
-from shelfcast.sources.schemas import EXTRA_HOLIDAYS, SHOP_TABLES, Table
-
-
-class SchemaError(ValueError):
-    """An input lacks a required column or holds one of the wrong type."""
+from shelfcast.sources.csv_files import csv_path, read_csv
+from shelfcast.sources.schemas import EXTRA_HOLIDAYS, SHOP_TABLES, Table, require_columns
 
 
 class Shop(NamedTuple):
@@ -32,25 +28,33 @@ def table_path(folder: str, name: str, **partition: object) -> str:
     return files.join(folder, f"{name}.parquet", *(f"{column}={value}" for column, value in partition.items()))
 
 
-def require_columns(found: Iterable[str], required: Iterable[str], what: str) -> None:
-    """Raise a ``SchemaError`` that names every required column that ``what`` lacks."""
-    found = set(found)
-    missing = [name for name in required if name not in found]
-    if missing:
-        raise SchemaError(f"{what} lacks required columns: {', '.join(missing)}")
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether a folder holds the table, as Parquet or as CSV."""
+    return any(files.exists(spark, locate(folder, table.name)) for locate in (table_path, csv_path))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with exactly its declared columns and types.
+    """A table with exactly its declared columns and types, from ``<name>.csv`` if there is no Parquet.
 
     The stored columns are checked first, because Spark would read a missing one as all nulls.
     """
     path = table_path(folder, table.name)
+    if not files.exists(spark, path) and has_table(spark, folder, table):
+        return read_csv(spark, csv_path(folder, table.name), table.schema).to(table.schema)
     stored = spark.read.parquet(path)
     require_columns(stored.columns, table.schema.names, path)
     return stored.to(table.schema)
 
 
+def read_table_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The table's Parquet files as they arrive, with its declared schema. Those already there are checked."""
+    if any(name.endswith(".parquet") for name in files.list_names(spark, table_path(folder, table.name))):
+        read_table(spark, folder, table)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # As a glob the path may also be a single file, or a folder that does not exist yet.
+    return spark.readStream.load(table_path(folder, "{" + table.name + "}"), "parquet", table.schema, **limit)
+
+
 def read_shop(spark: SparkSession, folder: str) -> Shop:
     """The four raw tables of a folder."""
     return Shop(*in_parallel(spark, (partial(read_table, spark, folder, table) for table in SHOP_TABLES)))
@@ -58,7 +62,7 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 
 def read_extra_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The user's movable and local holidays; the table is optional."""
-    if files.exists(spark, table_path(folder, EXTRA_HOLIDAYS.name)):
+    if has_table(spark, folder, EXTRA_HOLIDAYS):
         return read_table(spark, folder, EXTRA_HOLIDAYS)
     return empty_frame(spark, EXTRA_HOLIDAYS.schema)
 

@@ -11,8 +11,8 @@ from shelfcast.operators.accuracy import pair_with_actuals
 from shelfcast.operators.baselines import ACTUAL
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, ISSUED_FORECASTS, STRING, WEEKLY_HISTORY, Table, struct
-from shelfcast.sources.tables import write_table
-from shelfcast.streaming.runner import add_to_totals, read_stream, start_stream
+from shelfcast.sources.tables import read_table_stream, write_table
+from shelfcast.streaming.runner import add_to_totals, start_stream
 
 ERROR_TOTALS = Table(
     "error_totals",
@@ -64,8 +64,8 @@ def track_accuracy(
         add_to_totals(totals, batch_totals, keys, batch_id)
         write_table(_accuracy(totals.read()), output, METHOD_ACCURACY.name)
 
-    forecasts = read_stream(spark, source, ISSUED_FORECASTS, files_per_batch)
-    actuals = read_stream(spark, source, WEEKLY_HISTORY, files_per_batch)
+    forecasts = read_table_stream(spark, source, ISSUED_FORECASTS, files_per_batch)
+    actuals = read_table_stream(spark, source, WEEKLY_HISTORY, files_per_batch)
     return start_stream(pair_with_actuals(forecasts, actuals), "accuracy", output, add, interval)
 
 

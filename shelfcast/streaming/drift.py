@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.jobs.monitor import store_gauges
 from shelfcast.settings import SNAPSHOT_INTERVAL
 from shelfcast.sources.schemas import BIGINT, VALIDATION_SNAPSHOTS
-from shelfcast.sources.tables import read_or_empty, table_path, write_partitions
-from shelfcast.streaming.runner import read_stream, start_stream
+from shelfcast.sources.tables import read_or_empty, read_table_stream, table_path, write_partitions
+from shelfcast.streaming.runner import start_stream
 
 RECEIVED_SNAPSHOTS = VALIDATION_SNAPSHOTS.extended("received_snapshots", batch_id=BIGINT)
 
@@ -34,5 +34,5 @@ def watch_drift(
         current_dates = [day for (own,) in touched.collect() for day in (own, own + SNAPSHOT_INTERVAL)]
         store_gauges(received.drop("batch_id"), output, current_dates)
 
-    snapshots = read_stream(spark, source, VALIDATION_SNAPSHOTS, files_per_batch)
+    snapshots = read_table_stream(spark, source, VALIDATION_SNAPSHOTS, files_per_batch)
     return start_stream(snapshots, "drift", output, refresh, interval)

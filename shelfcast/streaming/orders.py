@@ -22,8 +22,8 @@ from shelfcast.sources.schemas import (
     STRING,
     series_table,
 )
-from shelfcast.sources.tables import Shop, read_table
-from shelfcast.streaming.runner import add_to_totals, read_stream, start_stream
+from shelfcast.sources.tables import Shop, read_table, read_table_stream
+from shelfcast.streaming.runner import add_to_totals, start_stream
 
 WEEKLY_SALES = series_table(
     "weekly_sales",
@@ -45,7 +45,8 @@ def merge_arriving_orders(
     def merge(lines: DataFrame, batch_id: int) -> None:
         merge_lines(orders, accept_lines(lines, output, batch_id=batch_id))
 
-    return start_stream(read_stream(spark, source, ORDER_FEED, files_per_batch), "orders", output, merge, interval)
+    feed = read_table_stream(spark, source, ORDER_FEED, files_per_batch)
+    return start_stream(feed, "orders", output, merge, interval)
 
 
 def total_arriving_items(
@@ -73,4 +74,4 @@ def total_arriving_items(
         )
         add_to_totals(weekly_sales, totals, SERIES_WEEK, batch_id)
 
-    return start_stream(read_stream(spark, source, ITEMS, files_per_batch), "sales", output, add, interval)
+    return start_stream(read_table_stream(spark, source, ITEMS, files_per_batch), "sales", output, add, interval)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: file sources, triggers, and totals that count each batch once.
+"""What the streaming jobs share: triggers, and totals that count each batch once.
 
 Spark repeats a batch that was stopped, with the same rows and batch id. Every job writes so that a repeat
 changes nothing, which makes its results exactly-once. The stream's checkpoint lies in the output folder,
@@ -7,26 +7,15 @@ because the two are only valid together.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.sources import files
 from shelfcast.sources.partitioned import PartitionedTable
-from shelfcast.sources.schemas import Table
-from shelfcast.sources.tables import table_path
 from shelfcast.sources.workspace import materialize
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The table's Parquet files as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob the path may also be a single file, or a folder that does not exist yet.
-    return reader.parquet(table_path(folder, "{" + table.name + "}"))
-
-
 def start_stream(
     stream: DataFrame, name: str, output: str, handle_batch: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:

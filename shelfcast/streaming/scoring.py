@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.register import load_model
 from shelfcast.jobs.score import score_upload_rows
-from shelfcast.sources.schemas import SCORE_UPLOADS
-from shelfcast.streaming.runner import read_stream, start_stream
+from shelfcast.sources.uploads import read_upload_stream
+from shelfcast.streaming.runner import start_stream
 
 
 def score_arriving_uploads(
@@ -26,5 +26,4 @@ def score_arriving_uploads(
     def score(uploads: DataFrame, batch_id: int) -> None:
         score_upload_rows(uploads, loaded, output, batch_id=batch_id)
 
-    uploads = read_stream(spark, source, SCORE_UPLOADS, files_per_batch)
-    return start_stream(uploads, "scoring", output, score, interval)
+    return start_stream(read_upload_stream(spark, source, files_per_batch), "scoring", output, score, interval)

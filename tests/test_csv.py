@@ -16,8 +16,7 @@ from shelfcast.jobs.score import REFUSED_UPLOADS, check_uploads
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.uploads import parse_uploads
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.schemas import ORDER_FEED, ORDERS, SCORE_UPLOADS, SHOP_TABLES
-from shelfcast.sources.tables import SchemaError
+from shelfcast.sources.schemas import ORDER_FEED, ORDERS, SCORE_UPLOADS, SHOP_TABLES, SchemaError
 from tests.awkward_tables import FEED_LINES, UPLOAD_HEADER, UPLOADS, upload_line
 from tests.support import assert_same_rows, column, deliver, frame, stored_rows
 

@@ -5,7 +5,7 @@ import pytest
 
 from shelfcast.models.boosting import DemandModel, TrainingSet, TreeSettings
 from shelfcast.models.search import SearchSpace, guided_points, spread_points
-from shelfcast.sources.tables import SchemaError
+from shelfcast.sources.schemas import SchemaError
 from tests.support import column, frame
 
 ROWS = "row_no int, town string, signal double, noise int, target double"

@@ -14,22 +14,20 @@ GROUPS = {
     "wide": [RNG.gauss(0, 1e6) for _ in range(3000)],
     "narrow": [1e9 + RNG.random() for _ in range(500)],
     "tied": [float(RNG.random() < 0.7) for _ in range(1000)],
-    "pair": [1.0, 4.0],
-    "single": [7.0],
+    **{f"just {count}": [RNG.random() for _ in range(count)] for count in (1, 2, 3, 4, 5, 99, 100, 101)},
 }
-SHARES = [0, 0.01, 0.25, 0.5, 0.95, 1]
 
 
-@pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
-def test_quantiles_equal_those_of_a_full_sort(spark, interpolate, method):
+@pytest.mark.parametrize(("parts", "method"), [(2, "linear"), (100, "linear"), (4, "inverted_cdf")])
+def test_quantiles_equal_those_of_a_full_sort(spark, parts, method):
     rows = [(key, value) for key, values in GROUPS.items() for value in [*values, None]]
     values = frame(spark, "key string, value double", [*rows, ("empty", None)])
     assert_same_rows(
-        exact_quantiles(values, ["key"], "value", SHARES, interpolate),
+        exact_quantiles(values, ["key"], "value", parts, interpolate=method == "linear"),
         [
-            (key, float(share), float(np.quantile(group, share, method=method)))
+            (key, cut, float(np.quantile(group, cut / parts, method=method)))
             for key, group in GROUPS.items()
-            for share in SHARES
+            for cut in range(1, parts)
         ],
     )
 

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.jobs.prepare import prepare_demand
 from shelfcast.plans.demand_sql import WEEKLY_DEMAND_SQL, WEEKLY_NATIONAL_DEMAND_SQL
 from shelfcast.sources import partitioned
+from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import (
     BIGINT,
@@ -14,12 +15,13 @@ from shelfcast.sources.schemas import (
     ITEMS,
     NATIONAL_ORDERS_BY_WEEK,
     STRING,
+    SchemaError,
     Table,
     series_table,
     struct,
 )
 from shelfcast.sources.snapshots import MissingSnapshotError, SnapshotStore
-from shelfcast.sources.tables import SchemaError, read_table, write_table
+from shelfcast.sources.tables import read_table, write_table
 from shelfcast.sources.workspace import new_run_folder, shared_folder
 from tests.support import Stop, assert_matches_sql, frame, stop
 
@@ -102,6 +104,12 @@ def test_integer_ids_decimal_money_and_extra_columns_are_accepted(spark, source)
     assert read_table(spark, source, ITEMS).collect() == [("1", "7", 9.95, 2.0)]
 
 
+def test_a_table_is_read_from_csv_where_there_is_no_parquet(spark, source):
+    items = frame(spark, ITEMS, [("007", "", 9.95, None)])
+    write_csv(items, source, ITEMS.name)
+    assert read_table(spark, source, ITEMS).collect() == items.collect()
+
+
 def test_a_rerun_of_the_preparation_job_replaces_both_tables(spark, tiny_dir, output):
     prepare_demand(spark, tiny_dir, output)
     local = prepare_demand(spark, tiny_dir, output, categories=None, cities=None, fill_gaps=False)

@@ -18,6 +18,7 @@ from shelfcast.sources import schemas
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.streaming import accuracy, drift, orders, runner, scoring
+from tests.awkward_tables import UPLOAD_HEADER, upload_line
 from tests.support import Stop, assert_matches_sql, assert_same_rows, deliver, duck, stored_rows
 
 
@@ -94,6 +95,15 @@ def test_upload_scoring(spark, data_dir, output, tmp_path, saved_model, run_with
     assert len(stored_rows(output, REFUSED_UPLOADS)) == len(stored_rows(batch_output, REFUSED_UPLOADS))
 
 
+def test_plain_files_are_scored_once_each(spark, source, output, saved_model):
+    Path(source, "uploads").mkdir(parents=True)
+    for name, content in [("a.csv", f"{UPLOAD_HEADER}\n{upload_line()}".encode()), ("b.xlsx", b"\xff\xfe")]:
+        Path(source, "uploads", name).write_bytes(content)
+        scoring.score_arriving_uploads(spark, source, output, saved_model).awaitTermination()
+    assert [(row["file_name"], row["row_no"]) for row in stored_rows(output, UPLOAD_PREDICTIONS.name)] == [("a.csv", 1)]
+    assert [row["verdict"] for row in stored_rows(output, REFUSED_UPLOADS)] == ["not_csv"]
+
+
 def test_a_running_stream_takes_in_files_that_come_later(spark, source, output):
     deliver(source, schemas.ORDERS_WITH_NOTES, [("o", "ana", "new")])
     query = orders.merge_arriving_orders(spark, source, output, interval="1 second")
