@@ -29,6 +29,8 @@ from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.search import SearchSpace
 from shelfcast.session import build_session
 from shelfcast.settings import Period
+from shelfcast.sources.schemas import SchemaError
+from shelfcast.sources.snapshots import MissingSnapshotError
 from shelfcast.sources.tables import write_table
 from shelfcast.streaming.accuracy import track_accuracy
 from shelfcast.streaming.drift import watch_drift
@@ -166,7 +168,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     job, rows_to_show = COMMANDS[arguments.pop("command")], arguments.pop("show")
     options = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
-    result = job(build_session(arguments.pop("master"), options), **arguments)
+    try:
+        result = job(build_session(arguments.pop("master"), options), **arguments)
+    except (SchemaError, MissingSnapshotError, FileNotFoundError) as error:
+        raise SystemExit(f"shelfcast: error: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and rows_to_show:

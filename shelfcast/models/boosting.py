@@ -51,7 +51,13 @@ class DemandModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, in place of an earlier one. Columns are checked first."""
-        return self.trees.transform(self.encoding.transform(df.drop("prediction"))).drop("features")
+        return self.predict_encoded(self.encoding.transform(df.drop("prediction"))).drop("features")
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """``predict`` for rows that have their ``features`` vector already."""
+        # A sum of trees can fall below every label, which for a slow seller would mean negative demand.
+        floored = F.greatest("prediction", F.lit(self.encoding.lowest_label))
+        return self.trees.transform(encoded).withColumn("prediction", floored)
 
     def feature_importances(self, top: int | None = None) -> DataFrame:
         """All features, or the ``top`` ones, ranked by their percentage of the total split gain."""

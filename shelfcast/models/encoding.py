@@ -40,15 +40,16 @@ class FeatureEncoding:
     The codes stay in a table and are joined in, so the number of cities or categories has no limit.
     """
 
-    texts: tuple[str, ...]
-    numbers: tuple[str, ...]
+    texts: list[str]
+    numbers: list[str]
     labelled_rows: int
     mean_label: float
+    lowest_label: float
     level_count: int
     level_codes: DataFrame
 
     @property
-    def features(self) -> tuple[str, ...]:
+    def features(self) -> list[str]:
         """Feature names in the order of the vector."""
         return self.texts + self.numbers
 
@@ -56,9 +57,10 @@ class FeatureEncoding:
     def fit(cls, training: DataFrame, features: Sequence[str], label: str = "target") -> "FeatureEncoding":
         """Learn the codes from training rows. Text columns are categorical, all others must be numeric."""
         require_columns(training.columns, [*features, label], "the training data")
-        texts = tuple(name for name in text_columns(training) if name in features)
-        numbers = tuple(name for name in features if name not in texts)
-        labelled_rows, mean_label = training.agg(F.count(label), F.zeroifnull(F.avg(label))).first()
+        texts = [name for name in text_columns(training) if name in features]
+        numbers = [name for name in features if name not in texts]
+        labels = training.agg(F.count(label), F.zeroifnull(F.avg(label)), F.zeroifnull(F.min(label)))
+        labelled_rows, mean_label, lowest_label = labels.first()
         code = (F.sum(label) + PRIOR_ROWS * mean_label) / (F.count(label) + PRIOR_ROWS)
         level_codes, level_count = materialize_counted(
             melt(training, [label], texts, "string")
@@ -66,7 +68,7 @@ class FeatureEncoding:
             .groupBy(name_at(texts).alias("feature"), F.col("value").alias("level"))
             .agg(code.alias("code"))
         )
-        return cls(texts, numbers, labelled_rows, mean_label, level_count, level_codes)
+        return cls(texts, numbers, labelled_rows, mean_label, lowest_label, level_count, level_codes)
 
     def check(self, df: DataFrame) -> None:
         """Raise a ``SchemaError`` that names the features that are missing or of the wrong type."""
@@ -104,32 +106,30 @@ class FeatureEncoding:
         stored = files.read_json(spark, files.join(folder, "encoding.json"))
         if stored is None:
             raise FileNotFoundError(f"{folder} holds no saved feature encoding")
-        return cls(
-            texts=tuple(stored["texts"]),
-            numbers=tuple(stored["numbers"]),
-            labelled_rows=stored["labelled_rows"],
-            mean_label=stored["mean_label"],
-            level_count=stored["level_count"],
-            level_codes=spark.read.schema(LEVEL_CODES.schema).parquet(table_path(folder, LEVEL_CODES.name)),
-        )
+        level_codes = spark.read.schema(LEVEL_CODES.schema).parquet(table_path(folder, LEVEL_CODES.name))
+        return cls(**stored, level_codes=level_codes)
 
     def coverage(self, split_rows: DataFrame) -> DataFrame:
         """Per feature: its nulls in each ``split`` and, for text, its training levels and unseen rows."""
-        sides = [F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, VALIDATION)]
-        numbers = melt_numbers(split_rows, ["split"], self.numbers).withColumn("value", F.expr("value * 0"))
-        texts = melt(split_rows, ["split"], self.texts, "string")
-        nulls = [f"sum(IF(value IS NULL, {split}, 0)) AS {split}_nulls" for split in (TRAIN, VALIDATION)]
-        levels = [
-            f"count_if(value IS NOT NULL AND {TRAIN} > 0) AS train_levels",
-            f"sum(IF(value IS NOT NULL AND {TRAIN} = 0, {VALIDATION}, 0)) AS unseen_rows",
-        ]
-        return stack(
-            values.groupBy("position", "value")
-            .agg(*sides)
-            .groupBy(name_at(names).alias("feature"), F.lit(kind).alias("kind"))
-            .agg(*map(F.expr, aggregates))
-            for kind, values, names, aggregates in (
-                ("categorical", texts, self.texts, nulls + levels),
-                ("numeric", numbers, self.numbers, nulls),
+        counts = [F.expr(f"count_if(split = '{split}') AS {split}") for split in (TRAIN, VALIDATION)]
+        null_counts = [F.expr(f"sum(IF(is_null, {split}, 0)) AS {split}_nulls") for split in (TRAIN, VALIDATION)]
+        is_null = F.expr("value IS NULL AS is_null")
+        of_texts = (
+            melt(split_rows, ["split"], self.texts, "string")
+            .groupBy("position", "value", is_null)
+            .agg(*counts)
+            .groupBy(name_at(self.texts).alias("feature"), F.lit("categorical").alias("kind"))
+            .agg(
+                *null_counts,
+                F.expr(f"count_if(NOT is_null AND {TRAIN} > 0) AS train_levels"),
+                F.expr(f"sum(IF(NOT is_null AND {TRAIN} = 0, {VALIDATION}, 0)) AS unseen_rows"),
             )
         )
+        of_numbers = (
+            melt_numbers(split_rows, ["split"], self.numbers)
+            .groupBy("position", is_null)
+            .agg(*counts)
+            .groupBy(name_at(self.numbers).alias("feature"), F.lit("numeric").alias("kind"))
+            .agg(*null_counts)
+        )
+        return stack([of_texts, of_numbers])

@@ -12,7 +12,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """One row per upload. A plain file's id is a hash of its path."""
+    """One row per upload. A plain file's id is a hash of its path.
+
+    Spark does not list files of no bytes, or with a name that starts with ``_`` or ``.``, so they get no verdict.
+    """
     if has_table(spark, source, SCORE_UPLOADS):
         return read_table(spark, source, SCORE_UPLOADS)
     return _as_uploads(spark.read.load(files.join(source, UPLOAD_FOLDER), "binaryFile"))
