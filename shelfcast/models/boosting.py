@@ -41,6 +41,11 @@ class TreeSettings:
     iterations: int = 10
     min_data_in_leaf: int = 20
 
+    @property
+    def passes(self) -> int:
+        """How many times a fit goes over the training rows: once per level of each tree."""
+        return self.depth * self.iterations
+
 
 @dataclass(frozen=True)
 class DemandModel:

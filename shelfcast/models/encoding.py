@@ -83,8 +83,9 @@ class FeatureEncoding:
         """Add ``features``, a vector of finite numbers. Every row is kept."""
         self.check(df)
         # Packing the numbers first spares the joins below 150 columns that the caller rarely keeps.
-        numbers = sql_text.array(sql_text.finite(quoted(name), f"{MISSING_NUMBER!r}D") for name in self.numbers)
-        df = df.withColumn("features", F.expr(numbers))
+        numbers = sql_text.array(f"double({quoted(name)})" for name in self.numbers)
+        known_or_missing = sql_text.finite("number", f"{MISSING_NUMBER!r}D")
+        df = df.withColumn("features", F.expr(f"transform({numbers}, number -> {known_or_missing})"))
         code_columns = [f"level_code_{index}" for index in range(len(self.texts))]
         for name, code_column in zip(self.texts, code_columns):
             codes = self.level_codes.where(f"feature = {sql_text.literal(name)}")

@@ -60,17 +60,16 @@ def parse_uploads(
     """
     lines = (
         _pieces(accepted)
-        .withColumn("slots", _slots([*numbers, *texts]))
-        .select("upload_id", "file_name", "piece", "slots", F.posexplode("lines").alias("line_in_piece", "line"))
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumns({"number_slots": _slots(numbers), "text_slots": _slots(texts)})
+        .select("*", F.posexplode(F.transform("lines", split_fields)).alias("line_in_piece", "fields"))
+        .withColumn("numbers", F.expr("transform(number_slots, slot -> double(nullif(fields[slot - 1], '')))"))
     )
-    cell = {name: f"fields[slots[{index}] - 1]" for index, name in enumerate([*numbers, *texts])}
     typed = lines.selectExpr(
         "upload_id",
         "file_name",
         f"piece * {LINES_PER_PIECE} + line_in_piece + 1 AS row_no",
-        *(f"{cell[name]} AS {sql_text.quoted(name)}" for name in texts),
-        *(f"double(nullif({cell[name]}, '')) AS {sql_text.quoted(name)}" for name in numbers),
+        *(f"fields[text_slots[{index}] - 1] AS {sql_text.quoted(name)}" for index, name in enumerate(texts)),
+        *(f"get(numbers, {index}) AS {sql_text.quoted(name)}" for index, name in enumerate(numbers)),
     )
     return typed.withColumns({name: field_text(F.col(sql_text.quoted(name))) for name in texts})
 

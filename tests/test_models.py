@@ -78,7 +78,7 @@ def test_the_search_reaches_every_value_within_its_budget():
     assert {trial.depth for trial in settings} == set(range(1, 21))
     assert {trial.iterations for trial in settings} == set(range(10, 51))
     assert {trial.min_data_in_leaf for trial in settings} == {1, 2, 3, 4}
-    assert max(trial.depth * trial.iterations for trial in settings) == 200
+    assert max(trial.passes for trial in settings) == 200
     assert SearchSpace(most_passes=None).settings_at((1, 1, 1)) == TreeSettings(20, 50, 4)
 
 
