@@ -1,10 +1,12 @@
-"""Missing, non-finite and nearly zero values."""
+"""Small expressions over values: missing, non-finite and nearly zero ones, flags and whole units."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions import sql_text
 
+_MERGE_GROUPS = 1_000
+
 
 def finite(column: str) -> Column:
     """The column with NaN and infinities turned to null."""
@@ -34,3 +36,8 @@ def flag(condition: Column) -> Column:
 def whole_units(prediction: Column | str) -> Column:
     """A prediction as a whole number of units, halves to even."""
     return F.rint(prediction)
+
+
+def merge_group() -> Column:
+    """A grouping key under which the tasks' sketches are merged in two steps, not all by one task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

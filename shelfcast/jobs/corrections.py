@@ -12,14 +12,14 @@ from shelfcast.columns import PURCHASED_AT, SERIES, SERIES_WEEK, WEEK
 from shelfcast.functions.dates import month_label
 from shelfcast.operators import feed
 from shelfcast.operators.measures import OrderLines
-from shelfcast.operators.orders import add_flags, cut_to_period, flagged_lines, order_fact, sold_items
+from shelfcast.operators.orders import flagged_lines, sold_items
 from shelfcast.operators.reshape import broadcast_if_few
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, Period
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import BIGINT, ORDER_FEED, ORDERS_BY_WEEK, ORDERS_WITH_NOTES, STRING, TIMESTAMP
 from shelfcast.sources.tables import Shop, read_extra_holidays, read_shop, read_table, write_table
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import materialize, materialize_counted
 
 MONTH_PARTITION = "purchase_month"
 
@@ -58,12 +58,13 @@ def refresh_demand(
     stored_orders = orders.read()
     weekly = PartitionedTable(spark, output, CURRENT_WEEKLY_DEMAND, MONTH_PARTITION)
     if not weekly.is_created():
-        weekly.create(_weekly_rows(flagged_lines(shop._replace(orders=stored_orders), extra_holidays, period)))
+        lines = OrderLines(flagged_lines(shop._replace(orders=stored_orders), extra_holidays, period))
+        weekly.create(_by_month(lines.measures(SERIES_WEEK), WEEK))
 
     changes = materialize(feed.pending_changes(stored_orders, accepted))
     stale = _stale_series(shop._replace(orders=feed.both_versions(changes)), period)
-    merged = cut_to_period(shop._replace(orders=feed.apply_changes(stored_orders, changes)), period)
-    _rebuild_series(weekly, stale, order_fact(merged), extra_holidays)
+    merged = shop._replace(orders=feed.apply_changes(stored_orders, changes))
+    _rebuild_series(weekly, stale, flagged_lines(merged, extra_holidays, period))
     _store_changes(orders, changes)
     return weekly.read().drop(MONTH_PARTITION)
 
@@ -86,9 +87,10 @@ def merge_lines(orders: PartitionedTable, accepted: DataFrame) -> None:
     _store_changes(orders, materialize(feed.pending_changes(orders.read(), accepted)))
 
 
-def _orders_and_accepted_lines(spark: SparkSession, source: str, output: str) -> list:
-    lines = read_table(spark, source, ORDER_FEED)
-    return in_parallel(spark, [partial(open_orders, spark, source, output), partial(accept_lines, lines, output)])
+def _orders_and_accepted_lines(spark: SparkSession, source: str, output: str) -> tuple[PartitionedTable, DataFrame]:
+    accept = partial(accept_lines, read_table(spark, source, ORDER_FEED), output)
+    orders, accepted = in_parallel(spark, [partial(open_orders, spark, source, output), accept])
+    return orders, accepted
 
 
 def _store_lines(parsed: DataFrame, output: str, **partition: object) -> DataFrame:
@@ -106,25 +108,23 @@ def _stale_series(changed: Shop, period: Period) -> DataFrame:
 
     Later weeks are stale too, because a customer's first purchase may have moved; earlier ones cannot be.
     """
-    stale = materialize(sold_items(changed, period).groupBy(*SERIES).agg(F.min(WEEK).alias("stale_from")))
-    return broadcast_if_few(stale, stale.count())
+    first_weeks = sold_items(changed, period).groupBy(*SERIES).agg(F.min(WEEK).alias("stale_from"))
+    return broadcast_if_few(*materialize_counted(first_weeks))
 
 
-def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, fact: DataFrame, extra_holidays: DataFrame) -> None:
-    """Replace the stale weeks. New-client flags are judged on the whole history of the stale series."""
+def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, lines: DataFrame) -> None:
+    """Replace the stale weeks. Whether a client is new depends on the whole history of the stale series."""
     is_stale = F.col(WEEK) >= F.col("stale_from")
-    lines = add_flags(fact.join(stale, list(SERIES)), extra_holidays)
-    rebuilt = materialize(_weekly_rows(lines).join(stale, list(SERIES)).where(is_stale).drop("stale_from"))
 
-    outdated = weekly.read().join(stale, list(SERIES)).where(is_stale).drop("stale_from")
-    months = weekly.partitions_of(rebuilt.unionByName(outdated))
+    def stale_weeks(rows: DataFrame) -> DataFrame:
+        return rows.join(stale, list(SERIES)).where(is_stale).drop("stale_from")
+
+    history = OrderLines(lines.join(stale, list(SERIES), "left_semi"))
+    rebuilt = materialize(_by_month(history.measures(SERIES_WEEK, stale_weeks), WEEK))
+    months = weekly.partitions_of(rebuilt.unionByName(stale_weeks(weekly.read())))
     still_valid = weekly.read(months).join(stale, list(SERIES), "left").where(~is_stale.eqNullSafe(True))
     weekly.replace(months, rebuilt.unionByName(still_valid.drop("stale_from")))
 
 
-def _weekly_rows(lines: DataFrame) -> DataFrame:
-    return _by_month(OrderLines(lines).measures(SERIES_WEEK), WEEK)
-
-
 def _by_month(rows: DataFrame, date: str = PURCHASED_AT) -> DataFrame:
     return rows.withColumn(MONTH_PARTITION, month_label(date))

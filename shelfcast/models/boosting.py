@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES
+from shelfcast.functions.sql_text import quoted
 from shelfcast.functions.values import finite
 from shelfcast.models.encoding import FeatureEncoding
 from shelfcast.sources import files
@@ -102,8 +103,9 @@ class TrainingSet:
             raise ValueError("there are no labelled rows to train on")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK))
-        # Placing rows by a hash of their own values makes the fit independent of the input's order and layout.
-        placed = encoding.transform(labelled).select("features", "target", F.xxhash64("features").alias("place"))
+        # A hash of each row's keys and vector places rows evenly, whatever the input's order and layout.
+        place = F.xxhash64(*(quoted(name) for name in rows.columns if name not in encoding.numbers), "features")
+        placed = encoding.transform(labelled).select("features", "target", place.alias("place"))
         vectors = placed.repartition(tasks, "place").sortWithinPartitions("place", "target").drop("place")
         return cls(encoding, materialize(vectors))
 

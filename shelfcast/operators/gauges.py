@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import sql_text
-from shelfcast.functions.values import flag
+from shelfcast.functions.values import flag, merge_group
 from shelfcast.operators.drift import column_drift
 from shelfcast.operators.reshape import name_at, numeric_columns
 from shelfcast.operators.sides import BASELINE, CURRENT, as_sides, pair_dates
@@ -71,9 +71,11 @@ def _quantile_grids(snapshots: DataFrame, columns: list[str]) -> DataFrame:
     values = (f"double({sql_text.finite(sql_text.quoted(column))})" for column in columns)
     sketches = sql_text.array(f"kll_sketch_agg_double({value}, {GAP_SKETCH_SIZE})" for value in values)
     return (
-        snapshots.groupBy("split_date")
+        snapshots.groupBy("split_date", merge_group())
         .agg(F.expr(f"{sketches} AS sketches"))
         .selectExpr("split_date", "posexplode(sketches) AS (position, sketch)")
+        .groupBy("split_date", "position")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {GAP_SKETCH_SIZE}) AS sketch"))
         .selectExpr(
             "split_date",
             "position",
@@ -87,7 +89,7 @@ def _paired_dates(snapshots: DataFrame, among: Collection[date] | None = None) -
     """The split dates that have a snapshot a week before. The calendar bounds the collected list."""
     dates = snapshots.select("split_date")
     if among is not None:
-        dates = dates.where(F.col("split_date").isin([day for date_ in among for day in pair_dates(date_)]))
+        dates = dates.where(F.col("split_date").isin([day for current in among for day in pair_dates(current)]))
     stored = {day for (day,) in dates.distinct().dropna().collect()}
     return sorted(day for day in stored if day - SNAPSHOT_INTERVAL in stored and (among is None or day in among))
 

@@ -125,19 +125,14 @@ def flag_new_clients(fact: DataFrame) -> DataFrame:
     return finalists_together.withColumn("flag_new_client", flag(is_new)).drop("salt")
 
 
-def add_flags(fact: DataFrame, extra_holidays: DataFrame, holiday_on: str = DAY) -> DataFrame:
-    """Add calendar features and the approval and holiday flags to rows of the order fact.
+def flagged_lines(
+    shop: Shop, extra_holidays: DataFrame, period: Period = MODELLING_PERIOD, holiday_on: str = DAY
+) -> DataFrame:
+    """The period's order fact with calendar features and the approval and holiday flags.
 
     ``holiday_on`` names the date that is looked up in the holiday calendar: the purchase day, or ``WEEK`` to
     flag whole weeks that begin with a holiday.
     """
+    lines = add_calendar_features(order_fact(cut_to_period(shop, period)))
     is_rejected = F.col("order_status").isin(*REJECTED_STATUSES)
-    lines = add_calendar_features(fact).withColumn("flag_approved_order", 1 - flag(is_rejected))
-    return add_holiday(lines, extra_holidays, holiday_on)
-
-
-def flagged_lines(
-    shop: Shop, extra_holidays: DataFrame, period: Period = MODELLING_PERIOD, holiday_on: str = DAY
-) -> DataFrame:
-    """The period's order fact with ``add_flags``."""
-    return add_flags(order_fact(cut_to_period(shop, period)), extra_holidays, holiday_on)
+    return add_holiday(lines.withColumn("flag_approved_order", 1 - flag(is_rejected)), extra_holidays, holiday_on)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CATEGORY, CITY, PURCHASED_AT, STATE, WEEK
 from shelfcast.functions.dates import week_start, within
 from shelfcast.functions.sql_text import literal, quoted
-from shelfcast.functions.values import finite, finite_sum, present
+from shelfcast.functions.values import finite, finite_sum, merge_group, present
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.reshape import melt, name_at, stack, without_non_finite
 from shelfcast.settings import MODELLING_PERIOD, Period
@@ -40,9 +40,13 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``distinct_counts`` from HyperLogLog sketches: one scan, and only the sketches are shuffled."""
     # Hashing first makes the sketch accept any type, and count the empty string, which it would ignore.
-    sketch = f"hll_sketch_agg(IF({{column}} IS NULL, NULL, xxhash64({{column}})), {SKETCH_BITS})"
+    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
+    summary = f"struct(count({{0}}) AS known, {sketch} AS sketch) AS {{0}}"
     return _per_column(
-        df, columns, value_count="count({column})", distinct_estimate=f"hll_sketch_estimate({sketch})"
+        df.groupBy(merge_group()).agg(*(F.expr(summary.format(quoted(column))) for column in columns)),
+        columns,
+        value_count="coalesce(sum({column}.known), 0)",
+        distinct_estimate="hll_sketch_estimate(hll_union_agg({column}.sketch))",
     )
 
 

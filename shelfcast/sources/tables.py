@@ -1,4 +1,4 @@
-"""Parquet tables, stored as ``<folder>/<name>.parquet``."""
+"""Tables in a folder, stored as ``<name>.parquet``: reading them in batch or as a stream, and writing them."""
 
 from functools import partial
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfcast.session import in_parallel
@@ -50,9 +51,14 @@ def read_table_stream(spark: SparkSession, folder: str, table: Table, files_per_
     """The table's Parquet files as they arrive, with its declared schema. Those already there are checked."""
     if any(name.endswith(".parquet") for name in files.list_names(spark, table_path(folder, table.name))):
         read_table(spark, folder, table)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # As a glob the path may also be a single file, or a folder that does not exist yet.
-    return spark.readStream.load(table_path(folder, "{" + table.name + "}"), "parquet", table.schema, **limit)
+    return file_stream(spark, files_per_batch).load(table_path(folder, "{" + table.name + "}"), "parquet", table.schema)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip a late one that is dated over a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:

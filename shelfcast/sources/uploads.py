@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 from shelfcast.sources.schemas import SCORE_UPLOADS
-from shelfcast.sources.tables import has_table, read_table, read_table_stream
+from shelfcast.sources.tables import file_stream, has_table, read_table, read_table_stream
 
 UPLOAD_FOLDER = "uploads"
 
@@ -25,8 +25,8 @@ def read_upload_stream(spark: SparkSession, source: str, files_per_batch: int |
     """``read_uploads`` as the uploads arrive."""
     if has_table(spark, source, SCORE_UPLOADS):
         return read_table_stream(spark, source, SCORE_UPLOADS, files_per_batch)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_uploads(spark.readStream.load(files.join(source, UPLOAD_FOLDER), "binaryFile", _FILE_SCHEMA, **limit))
+    folder = files.join(source, UPLOAD_FOLDER)
+    return _as_uploads(file_stream(spark, files_per_batch).load(folder, "binaryFile", _FILE_SCHEMA))
 
 
 def _as_uploads(plain_files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import small_frame, table_path
 
+RELATIVE_TOLERANCE = 1e-9
+ABSOLUTE_TOLERANCE = 2e-9
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -100,7 +104,17 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         assert df.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(df, expected.fetchall())
+        got, wanted = df.toArrow(), pa.table(expected)
+    assert got.num_rows == wanted.num_rows
+    doubles = [name for name, kind in df.dtypes if kind == "double"]
+    order = [(name, "ascending") for name in sorted(df.columns, key=doubles.__contains__)]
+    got, wanted = got.sort_by(order), wanted.sort_by(order)
+    for name in df.columns:
+        if name in doubles:
+            assert got[name].is_null().equals(wanted[name].is_null()), name
+            np.testing.assert_allclose(got[name], wanted[name], RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, err_msg=name)
+        else:
+            assert got[name].to_pylist() == wanted[name].to_pylist(), name
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
@@ -128,4 +142,4 @@ def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def _close(got: object, wanted: object) -> bool:
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return False
-    return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(got) and math.isnan(wanted))
+    return np.isclose(got, wanted, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, equal_nan=True)

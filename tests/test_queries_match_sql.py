@@ -3,6 +3,8 @@
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,8 +29,22 @@ def queries_with_sql() -> list:
     return cases
 
 
+def compare(spark, data_dir, query, sql) -> None:
+    result = query(spark, data_dir)
+    plan = physical_plan(result)
+    assert not [node for node in SLOW_PLAN_NODES if node in plan]
+    assert_matches_sql(result, sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir) -> Iterator[dict]:
+    """The selected comparisons, run a few at a time: on small tables one query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["sql"]): pool.submit(compare, spark, awkward_dir, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_sql(spark, awkward_dir, query, sql):
-    result = query(spark, awkward_dir)
-    assert not [node for node in SLOW_PLAN_NODES if node in physical_plan(result)]
-    assert_matches_sql(result, sql, awkward_dir)
+def test_query_matches_sql(comparisons, query, sql):
+    comparisons[query, sql].result()
