@@ -23,7 +23,6 @@ from shelfcast.sources.run_log import record_run
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, Table, struct
 from shelfcast.sources.snapshots import read_validation_sets
 from shelfcast.sources.tables import read_or_empty, table_path, write_partitions, write_table
-from shelfcast.sources.workspace import materialize_columns
 
 DRIFT_GAUGES = Table(
     "drift_gauges",
@@ -57,10 +56,10 @@ def monitor(
     The report's tables go to ``<output>/reports/<date>`` and an entry to the run log. Returns a summary with
     one row per side.
     """
-    snapshots = read_validation_sets(spark, source, pair_dates(current_date))
-    sides = materialize_columns(load_model(spark, model).predict(snapshot_sides(snapshots, current_date)))
-    scored = residuals.with_errors(sides)
     folder = report_folder(output, current_date)
+    snapshots = snapshot_sides(read_validation_sets(spark, source, pair_dates(current_date)), current_date)
+    sides = write_table(load_model(spark, model).predict(snapshots), folder, "scored_rows")
+    scored = residuals.with_errors(sides)
     verdicts, *_ = in_parallel(
         spark,
         [
@@ -84,11 +83,17 @@ def monitor(
     return _summary(sides, verdicts)
 
 
-def publish_gauges(spark: SparkSession, source: str, output: str, current_date: date | None = None) -> DataFrame:
-    """Read the snapshots afresh and store the drift gauges of every split date, or of ``current_date``."""
-    if current_date is None:
-        return store_gauges(read_validation_sets(spark, source), output)
-    return store_gauges(read_validation_sets(spark, source, pair_dates(current_date)), output, [current_date])
+def publish_gauges(
+    spark: SparkSession, source: str, output: str, current_date: date | None = None, model: str | None = None
+) -> DataFrame:
+    """Read the snapshots afresh and store the drift gauges of every split date, or of ``current_date``.
+
+    With a ``model``, its predictions are tested in place of any that the snapshots hold.
+    """
+    snapshots = read_validation_sets(spark, source, pair_dates(current_date) if current_date else None)
+    if model:
+        snapshots = load_model(spark, model).predict(snapshots)
+    return store_gauges(snapshots, output, [current_date] if current_date else None)
 
 
 def store_gauges(snapshots: DataFrame, output: str, current_dates: list[date] | None = None) -> DataFrame:

@@ -30,10 +30,10 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's calendar parts, and whether its day and its week's Monday are holidays."""
-    extra_holidays = read_extra_holidays(spark, data_dir)
+    calendar = holiday_calendar(spark, data_dir).withColumnRenamed("holiday_date", "order_purchase_date")
     dated = orders.add_calendar_features(orders.add_purchase_dates(read_table(spark, data_dir, ORDERS)))
-    by_day = holidays.add_holiday(dated, extra_holidays, DAY)
-    return holidays.add_holiday(by_day, extra_holidays, WEEK, suffix="_week_start").select(
+    by_day = holidays.add_holiday(dated, calendar, DAY)
+    return holidays.add_holiday(by_day, calendar, WEEK, suffix="_week_start").select(
         *("order_id", DAY, WEEK, MONTH, "year", "month", "day_of_month", "weekday", "daytime_in_minutes"),
         *("holiday", "flag_holiday", "flag_holiday_week_start"),
     )

@@ -16,11 +16,17 @@ SESSION_DEFAULTS = {
     # One product or customer can hold a large part of the rows, so a skewed join is always worth splitting.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and explodes do much work per shuffled byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets larger generated methods, which the wide feature tables can give rise to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps the generated code of those tables compiled, and shared between planning and tasks.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Stream state grows with the series, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
-from shelfcast.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,8 +45,3 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows, by which later steps choose their plan."""
     stored = materialize(df)
     return stored, stored.count()
-
-
-def materialize_columns(df: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, for a wide frame of which later steps read only some columns or weeks."""
-    return write_table(df, new_run_folder(df.sparkSession, "intermediate"), "rows")

@@ -48,7 +48,7 @@ def track_accuracy(
     """Keep ``method_accuracy``, the RMSE and MAPE per category and method, up to date.
 
     A forecast may come any time before or after its actual, so the stream-stream join has no watermark and
-    keeps both sides in Spark's state store. For many series, configure the RocksDB state store provider.
+    keeps both sides in Spark's state store, which ``build_session`` puts in RocksDB.
     """
     totals = PartitionedTable(spark, output, ERROR_TOTALS, "forecast_month")
     keys = [WEEK, CATEGORY, "method"]

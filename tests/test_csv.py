@@ -1,3 +1,5 @@
+"""CSV files, feed lines and uploads. The broken ones are made up for these tests."""
+
 import csv
 import io
 import itertools

@@ -39,6 +39,9 @@ def test_trials_are_logged_with_their_own_errors_and_survive_a_stop(spark, data_
     labelled = f"SELECT count(target_1_semana) FROM ({features_sql.TARGET_AND_SPLIT_SQL}) GROUP BY split ORDER BY split"
     assert [(trials[0].train_rows,), (trials[0].validation_rows,)] == duck(data_dir).sql(labelled).fetchall()
 
+    (registered,) = register_best_models(spark, output, output).collect()
+    assert registered.rmse == min(trial.rmse for trial in trials)
+
     errors = pd.DataFrame(stored_rows(output, "trial_errors"))
     assert set(errors.method) == {"model", "latest_value_forecast", "ma_forecast"}
     for trial in trials:
