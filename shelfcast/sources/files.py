@@ -17,6 +17,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, which means the same in every process."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = hadoop_path(spark, path)
@@ -42,16 +48,21 @@ def fingerprint(spark: SparkSession, pattern: str) -> list[list]:
     return entries
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Store a small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing an earlier one."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """A document stored by ``write_json``; ``None`` if it is absent or its writing was cut short."""
     file_system, location = hadoop_path(spark, path)

@@ -20,6 +20,7 @@ STRING = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 

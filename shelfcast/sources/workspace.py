@@ -35,6 +35,29 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """A new folder in the shared folder, which is removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_run_folder(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()
+
+    def path(self, *names: str) -> str:
+        """A location in the folder."""
+        return files.join(self._folder, *names)
+
+    def remove(self, *names: str) -> None:
+        """Free a location in the folder before the block ends."""
+        file_system, location = files.hadoop_path(self._spark, self.path(*names))
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage, ahead of several uses."""
     shared_folder(df.sparkSession)
