@@ -10,17 +10,17 @@ from shelfcast.operators.orders import is_selected, sales_totals, sold_items
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, Period, Selection
 from shelfcast.sources.csv_files import csv_path, read_csv, write_csv
-from shelfcast.sources.schemas import OPTIONAL_EXPORT_COLUMNS, SHOP_TABLES, Table
-from shelfcast.sources.tables import Shop, read_shop, table_path, write_table
+from shelfcast.sources.schemas import OPTIONAL_EXPORT_COLUMNS, SHOP_TABLES, Table, struct
+from shelfcast.sources.tables import Shop, read_all_columns, read_shop, write_table
 from shelfcast.sources.workspace import materialize
 
 
-def ingest_exports(spark: SparkSession, source: str, output: str, line_breaks_in_fields: bool = True) -> Shop:
+def ingest_exports(spark: SparkSession, source: str, output: str, line_breaks_in_fields: bool | None = None) -> Shop:
     """Load the shop's four CSV exports into typed tables.
 
     ``source`` holds each as ``<table name>.csv``, a file or a folder of files. All headers are checked before
-    anything is written. Columns that forecasting does not use are kept. Where no field holds a line break,
-    saying so lets Spark split one large file over many tasks.
+    anything is written. Columns that forecasting does not use are kept. Saying whether fields hold line breaks
+    saves the scan that would find out.
     """
 
     def read(table: Table) -> DataFrame:
@@ -34,7 +34,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str, line_breaks_in
 
 def export_table(spark: SparkSession, source: str, output: str, table: str) -> None:
     """Copy a stored table to headered CSV files in ``<output>/<table>.csv``."""
-    write_csv(spark.read.parquet(table_path(source, table)), output, table)
+    write_csv(read_all_columns(spark, source, Table(table, struct())), output, table)
 
 
 def export_weekly_series(

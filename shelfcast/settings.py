@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from shelfcast.columns import UNITS
+
 
 @dataclass(frozen=True)
 class Period:
@@ -25,6 +27,21 @@ class Selection:
     cities: Sequence[str] | None = None
 
 
+@dataclass(frozen=True)
+class Target:
+    """What a model predicts: a column, ``horizon`` weeks ahead. Snapshots, trials and models all record theirs."""
+
+    target_column: str = UNITS
+    horizon: int = 1
+
+    @property
+    def name(self) -> str:
+        """The target as part of a folder name or run id."""
+        return f"{self.target_column}-{self.horizon}"
+
+
+NEXT_WEEKS_UNITS = Target()
+
 # Orders outside these months are too thin to model.
 MODELLING_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 

@@ -35,17 +35,21 @@ def write_csv(df: DataFrame, folder: str, name: str) -> None:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     required: StructType,
     optional: StructType | None = None,
-    line_breaks_in_fields: bool = True,
+    line_breaks_in_fields: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them with one layout, by column name.
 
     Columns in ``required`` must be there; they and those in ``optional`` get their declared type, and any
     other stays text. A broken row or a value that does not fit its type stops the job. Spark reads a file
-    whose fields may hold line breaks in one task, so deliver large exports of that kind in many files.
+    whose fields hold line breaks in one task, so deliver large exports of that kind in many files. Any other
+    file is split over many tasks. Unless told, a parallel scan finds out by looking for a quote left open.
     """
+    if line_breaks_in_fields is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        line_breaks_in_fields = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     text = spark.read.options(
         **_DIALECT,
         multiLine=line_breaks_in_fields,
@@ -59,7 +63,7 @@ def read_csv(
     return text.select(*(_typed(name, types.get(name, STRING), path).alias(name) for name in text.columns))
 
 
-def _typed(name: str, data_type: DataType, path: str) -> Column:
+def _typed(name: str, data_type: DataType, path: str | list[str]) -> Column:
     text = F.col(quoted(name))
     if data_type == STRING:
         return text

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
@@ -48,6 +54,12 @@ def fingerprint(spark: SparkSession, pattern: str) -> list[list]:
     return entries
 
 
+def copy(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy a file, also between file systems."""
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, destination))
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file, replacing an earlier one."""
     file_system, location = hadoop_path(spark, path)

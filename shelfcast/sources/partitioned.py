@@ -1,22 +1,33 @@
 """Parquet tables that are changed in place, a few partitions at a time."""
 
-import uuid
 from collections.abc import Collection
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import flag
+from shelfcast.session import in_parallel
 from shelfcast.sources import files
-from shelfcast.sources.schemas import Table
+from shelfcast.sources.schemas import INT, Table
 from shelfcast.sources.tables import empty_frame, read_or_empty, table_path, write_partitions
 
 
+class _Manifest(NamedTuple):
+    """The slot that holds each partition, and the partitions whose other slot may hold rows too."""
+
+    number: int
+    slots: dict[str, int]
+    untidy: list[str]
+
+
 class PartitionedTable:
     """A table partitioned by a text column with few values, such as a month. It has one writer at a time.
 
-    Spark replaces a partition by dropping it and then moving the new files in, so a stop in between would
-    lose it. New contents are therefore staged in full first, and opening the table finishes a replacement
-    that was stopped.
+    Every partition has two slots. New contents are written once, to the idle slots, and published all together
+    by a manifest, so a stop leaves either the old table or the new one. The other slots are then emptied, which
+    lets any Parquet reader use the folder as it is; only ``read`` is safe in the middle of a change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table, partition_by: str) -> None:
@@ -24,24 +35,23 @@ class PartitionedTable:
         self.path = table_path(folder, table.name)
         self.schema = table.schema
         self.partition_by = partition_by
-        self._staging = files.join(self.path, "_staging")
-        for name in files.list_names(spark, self._staging):
-            self._publish(files.join(self._staging, name))
+        self._stored_schema = table.extended(table.name, slot=INT).schema
 
     def is_created(self) -> bool:
-        """Whether ``create`` has run to its end."""
-        return files.exists(self.spark, files.join(self.path, "_CREATED"))
+        """Whether anything has been published."""
+        return self._manifest().number > 0
 
     def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole table."""
-        self._balanced(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path, partitionBy=self.partition_by
+        """Store ``rows``, which are not derived from this table, as all of it."""
+        self._placed(rows, {}).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            self.path, partitionBy=[self.partition_by, "slot"]
         )
-        files.write_json(self.spark, files.join(self.path, "_CREATED"), True)
+        self._publish({}, untidy=[])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
+        """The published rows, of all partitions or of the given ones."""
+        stored = read_or_empty(self.spark, self.path, self._stored_schema)
+        rows = stored.where(F.col("slot") == self._slot(self._manifest().slots)).drop("slot")
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -50,33 +60,46 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, the whole contents of ``partitions``."""
+        self._empty_idle_slots()
         if not partitions:
             return
-        if not self._stored_among(self.path, partitions):
-            write_partitions(self._balanced(rows), self.path, self.partition_by)
-            return
-        change = files.join(self._staging, uuid.uuid4().hex)
-        self._balanced(rows).write.parquet(change, partitionBy=self.partition_by)
-        files.write_json(self.spark, files.join(change, "_PENDING"), sorted(partitions))
-        self._publish(change)
-        file_system, staged_by_this_call = files.hadoop_path(self.spark, change)
-        file_system.delete(staged_by_this_call, True)
-
-    def _publish(self, change: str) -> None:
-        pending = files.join(change, "_PENDING")
-        partitions = files.read_json(self.spark, pending)
-        if not partitions:
+        before = self._manifest().slots
+        after = before | {partition: 1 - before.get(partition, 0) for partition in partitions}
+        self._publish(before, untidy=partitions)
+        write_partitions(self._placed(rows, after), self.path, self.partition_by, "slot")
+        self._publish(after, untidy=partitions)
+        self._empty_idle_slots()
+
+    def _empty_idle_slots(self) -> None:
+        _, slots, untidy = self._manifest()
+        if not untidy:
             return
-        write_partitions(read_or_empty(self.spark, change, self.schema), self.path, self.partition_by)
         nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-        for emptied in set(partitions) - self._stored_among(change, partitions):
-            nothing.write.mode("overwrite").parquet(files.join(self.path, f"{self.partition_by}={emptied}"))
-        files.write_json(self.spark, pending, [])
 
-    def _stored_among(self, path: str, partitions: Collection[str]) -> set[str]:
-        names = set(files.list_names(self.spark, path))
-        return {value for value in partitions if f"{self.partition_by}={value}" in names}
+        def empty(partition: str) -> None:
+            idle = files.join(self.path, f"{self.partition_by}={partition}", f"slot={1 - slots.get(partition, 0)}")
+            if files.exists(self.spark, idle):
+                nothing.write.mode("overwrite").parquet(idle)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+        in_parallel(self.spark, (partial(empty, partition) for partition in untidy))
+        self._publish(slots, untidy=[])
+
+    def _slot(self, slots: dict[str, int]) -> Column:
+        return flag(F.col(self.partition_by).isin([partition for partition, slot in slots.items() if slot]))
+
+    def _placed(self, rows: DataFrame, slots: dict[str, int]) -> DataFrame:
         """Rows gathered into few, even files per partition; a large partition is split over many tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        placed = rows.select(*self.schema.names, self._slot(slots).alias("slot"))
+        return placed.hint("rebalance", self.partition_by)
+
+    def _manifest(self) -> _Manifest:
+        stored = (files.read_json(self.spark, self._manifest_path(number)) for number in (0, 1))
+        return max((_Manifest(**each) for each in stored if each), default=_Manifest(0, {}, []))
+
+    def _publish(self, slots: dict[str, int], untidy: Collection[str]) -> None:
+        manifest = _Manifest(self._manifest().number + 1, slots, sorted(untidy))
+        files.write_json(self.spark, self._manifest_path(manifest.number), manifest._asdict())
+
+    def _manifest_path(self, number: int) -> str:
+        """Two files take turns, so that one is whole if the writing of the other is cut short."""
+        return files.join(self.path, f"_MANIFEST_{number % 2}")

@@ -5,9 +5,13 @@ series::
 
     <store>/features.parquet/split_date=2018-05-01/split=train/
     <store>/labels.parquet/split_date=2018-05-01/split=train/
+
+A manifest per date marks it as complete and says what its label is. Every write then adds its dates to the table
+``published_snapshots``, which streams follow.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -16,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from shelfcast.columns import SERIES_WEEK
 from shelfcast.session import in_parallel
+from shelfcast.settings import NEXT_WEEKS_UNITS, Target
 from shelfcast.sources import files
-from shelfcast.sources.schemas import DATE, VALIDATION_SNAPSHOTS
-from shelfcast.sources.tables import has_table, read_table, table_path
+from shelfcast.sources.schemas import DATE, VALIDATION_SNAPSHOTS, Table, struct
+from shelfcast.sources.tables import empty_frame, has_table, read_table, small_frame, table_path
 
 SNAPSHOT_KEY = ("split_date", "split", *SERIES_WEEK)
 
+PUBLISHED_SNAPSHOTS = Table("published_snapshots", struct(split_date=DATE))
+
 
 class MissingSnapshotError(LookupError):
     """The store holds no complete snapshot for any of the requested split dates."""
@@ -34,14 +41,32 @@ class SnapshotStore:
         self.spark = spark
         self.folder = folder
 
-    def write(self, rows: DataFrame, split_date: date, label: str) -> None:
-        """Store rows that have a ``split`` column, features and ``label``. They are read twice."""
-        parts = {"features": rows.drop(label), "labels": rows.select("split", *SERIES_WEEK, label)}
-        # The snapshot counts as absent until both parts are there.
+    def write(
+        self, rows: DataFrame, split_dates: Collection[date], label: str, target: Target = NEXT_WEEKS_UNITS
+    ) -> None:
+        """Store the snapshots of these dates from rows with ``split_date``, ``split``, features and ``label``.
+
+        The rows are read once for the features and once for the labels, however many dates there are.
+        """
+        parts = {"features": rows.drop(label), "labels": rows.select(*SNAPSHOT_KEY, label)}
+        # A snapshot counts as absent until both parts are there.
+        for day in split_dates:
+            self.withdraw(day)
+        in_parallel(self.spark, (partial(self._write_part, *part, split_dates) for part in parts.items()))
+        schemas = {name: part.schema.jsonValue() for name, part in parts.items()}
+        manifest = {"label": label, "target": asdict(target), **schemas}
+        for day in split_dates:
+            files.write_json(self.spark, self._manifest_path(day), manifest)
+        published = small_frame(self.spark, [{"split_date": day} for day in split_dates], PUBLISHED_SNAPSHOTS.schema)
+        published.coalesce(1).write.mode("append").parquet(table_path(self.folder, PUBLISHED_SNAPSHOTS.name))
+
+    def withdraw(self, split_date: date) -> None:
+        """Let a snapshot count as absent."""
         files.write_json(self.spark, self._manifest_path(split_date), None)
-        in_parallel(self.spark, (partial(self._write_part, *part, split_date) for part in parts.items()))
-        manifest = {"label": label, **{name: part.schema.jsonValue() for name, part in parts.items()}}
-        files.write_json(self.spark, self._manifest_path(split_date), manifest)
+
+    def target(self, split_dates: Iterable[date]) -> Target:
+        """What the labels of these snapshots are."""
+        return Target(**next(iter(self._manifests(split_dates).values()))["target"])
 
     def has(self, split_date: date) -> bool:
         """Whether a complete snapshot of that date is stored."""
@@ -62,23 +87,34 @@ class SnapshotStore:
         features = self._read_part("features", split_dates)
         return features.join(self.read_labels(split_dates), list(SNAPSHOT_KEY), "left")
 
-    def _write_part(self, name: str, rows: DataFrame, split_date: date) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            table_path(self.folder, name, split_date=split_date), partitionBy="split"
-        )
+    def _write_part(self, name: str, rows: DataFrame, split_dates: Collection[date]) -> None:
+        nothing = empty_frame(self.spark, rows.drop("split_date").schema)
+        for earlier in self._folders(name, split_dates):
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(earlier, partitionBy="split")
+        rows.write.mode("append").parquet(table_path(self.folder, name), partitionBy=["split_date", "split"])
 
     def _read_part(self, name: str, split_dates: Iterable[date]) -> DataFrame:
-        manifests = {day: self._manifest(day) for day in split_dates}
-        stored = [day for day, manifest in manifests.items() if manifest]
+        manifests = self._manifests(split_dates)
+        latest, folders = manifests[max(manifests)], self._folders(name, manifests)
+        schema = StructType.fromJson(latest[name])
+        reader = self.spark.read.schema(schema).option("basePath", table_path(self.folder, name))
+        rows = reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return rows.withColumnRenamed(latest["label"], "target")
+
+    def _folders(self, name: str, split_dates: Iterable[date]) -> list[str]:
+        paths = (table_path(self.folder, name, split_date=day) for day in split_dates)
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _manifests(self, split_dates: Iterable[date]) -> dict[date, dict]:
+        asked = {day: self._manifest(day) for day in split_dates}
+        stored = {day: manifest for day, manifest in asked.items() if manifest}
         if not stored:
-            raise MissingSnapshotError(f"{self.folder} has no snapshot for {[str(day) for day in manifests]}")
-        labels = {manifests[day]["label"] for day in stored}
+            raise MissingSnapshotError(f"{self.folder} has no snapshot for {[str(day) for day in asked]}")
+        labels = {(manifest["label"], *manifest["target"].values()) for manifest in stored.values()}
         if len(labels) > 1:
             raise ValueError(f"snapshots with different labels cannot be read together: {sorted(labels)}")
-        schema = StructType.fromJson(manifests[max(stored)][name]).add("split_date", DATE)
-        reader = self.spark.read.schema(schema).option("basePath", table_path(self.folder, name))
-        rows = reader.parquet(*(table_path(self.folder, name, split_date=day) for day in stored))
-        return rows.withColumnRenamed(labels.pop(), "target")
+        return stored
 
     def _manifest(self, split_date: date) -> dict | None:
         return files.read_json(self.spark, self._manifest_path(split_date))
@@ -98,3 +134,10 @@ def read_validation_sets(spark: SparkSession, source: str, split_dates: list[dat
     store = SnapshotStore(spark, source)
     rows = store.read(store.split_dates() if split_dates is None else split_dates)
     return rows.where("split = 'validation'").drop("split")
+
+
+def validation_target(spark: SparkSession, source: str, split_dates: list[date] | None = None) -> Target:
+    """What the labels of ``read_validation_sets`` are. Logged sets hold next week's units."""
+    store = SnapshotStore(spark, source)
+    stored = [day for day in split_dates or store.split_dates() if store.has(day)]
+    return store.target(stored) if stored else NEXT_WEEKS_UNITS

@@ -1,5 +1,7 @@
 """Tables in a folder, stored as ``<name>.parquet``: reading them in batch or as a stream, and writing them."""
 
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +14,8 @@ from pyspark.sql.types import StructType
 from shelfcast.session import in_parallel
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import csv_path, read_csv
-from shelfcast.sources.schemas import EXTRA_HOLIDAYS, SHOP_TABLES, Table, require_columns
+from shelfcast.sources.schemas import EXTRA_HOLIDAYS, OPTIONAL_EXPORT_COLUMNS, SHOP_TABLES, Table, require_columns
+from shelfcast.sources.workspace import materialize
 
 
 class Shop(NamedTuple):
@@ -34,25 +37,45 @@ def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
     return any(files.exists(spark, locate(folder, table.name)) for locate in (table_path, csv_path))
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with exactly its declared columns and types, from ``<name>.csv`` if there is no Parquet.
+def stored_path(spark: SparkSession, folder: str, table: Table) -> str:
+    """Where a table is read from: ``<name>.parquet``, or ``<name>.csv`` if there is only that."""
+    parquet, csv = table_path(folder, table.name), csv_path(folder, table.name)
+    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
-    The stored columns are checked first, because Spark would read a missing one as all nulls.
-    """
-    path = table_path(folder, table.name)
-    if not files.exists(spark, path) and has_table(spark, folder, table):
-        return read_csv(spark, csv_path(folder, table.name), table.schema).to(table.schema)
-    stored = spark.read.parquet(path)
+
+def read_table(spark: SparkSession, folder: str, table: Table, only_files: Sequence[str] = ()) -> DataFrame:
+    """A table, or some of its files, with exactly its declared columns and types."""
+    return read_all_columns(spark, folder, table, only_files).to(table.schema)
+
+
+def read_all_columns(spark: SparkSession, folder: str, table: Table, only_files: Sequence[str] = ()) -> DataFrame:
+    """A table as stored. Its declared columns are checked, because Spark would read a missing one as all nulls."""
+    path = stored_path(spark, folder, table)
+    if path == csv_path(folder, table.name):
+        return read_csv(spark, list(only_files) or path, table.schema, OPTIONAL_EXPORT_COLUMNS)
+    stored = spark.read.option("basePath", path).parquet(*only_files) if only_files else spark.read.parquet(path)
     require_columns(stored.columns, table.schema.names, path)
-    return stored.to(table.schema)
+    return stored
+
+
+def table_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The ``path``, ``modified`` time and ``length`` of each of a table's data files. No file is opened."""
+    listing = spark.read.option("recursiveFileLookup", True).load(stored_path(spark, folder, table), "binaryFile")
+    return listing.selectExpr("path", "unix_millis(modificationTime) AS modified", "length")
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The table's Parquet files as they arrive, with its declared schema. Those already there are checked."""
-    if any(name.endswith(".parquet") for name in files.list_names(spark, table_path(folder, table.name))):
+    """The table's Parquet files as they arrive, with its declared schema. Those already there are checked.
+
+    Spark learns a table's partition columns when the stream starts, so a partitioned one needs a file by then.
+    """
+    path = table_path(folder, table.name)
+    if any(name.endswith(".parquet") or "=" in name for name in files.list_names(spark, path)):
         read_table(spark, folder, table)
-    # As a glob the path may also be a single file, or a folder that does not exist yet.
-    return file_stream(spark, files_per_batch).load(table_path(folder, "{" + table.name + "}"), "parquet", table.schema)
+    if not files.is_folder(spark, path):
+        # As a glob the path may be a single file, or a folder that does not exist yet.
+        path = table_path(folder, "{" + table.name + "}")
+    return file_stream(spark, files_per_batch).load(path, "parquet", table.schema).select(*table.schema.names)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -75,7 +98,7 @@ def read_extra_holidays(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser removes from any plan."""
-    return spark.range(0).select().to(schema).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 def small_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
@@ -101,6 +124,23 @@ def write_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def replace_split_dates(
+    rows: DataFrame, folder: str, table: Table, split_dates: Collection[date] | None = None
+) -> DataFrame:
+    """Make ``rows`` all that a table holds for these split dates, or for any. Returns the whole table."""
+    spark, path = rows.sparkSession, table_path(folder, table.name)
+    stored = {day for (day,) in read_or_empty(spark, path, table.schema).select("split_date").distinct().collect()}
+    outdated = stored if split_dates is None else stored & set(split_dates)
+    nothing = empty_frame(spark, table.schema)
+    # The new rows are ready before any old one goes, so a failure in computing them changes nothing.
+    if outdated:
+        rows = materialize(rows)
+        outdated -= {day for (day,) in rows.select("split_date").distinct().collect()}
+    write_partitions(rows.to(table.schema), path, "split_date")
+    in_parallel(spark, (partial(write_table, nothing, folder, table.name, split_date=day) for day in outdated))
+    return read_or_empty(spark, path, table.schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that the library maintains itself, which is empty until its first write."""
     if not files.exists(spark, path):

@@ -3,26 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
-from shelfcast.sources.schemas import SCORE_UPLOADS
-from shelfcast.sources.tables import file_stream, has_table, read_table, read_table_stream
+from shelfcast.sources.schemas import BIGINT, SCORE_UPLOADS, STRING, struct
+from shelfcast.sources.tables import file_stream, has_table, read_table, read_table_stream, small_frame
+from shelfcast.sources.workspace import new_run_folder
 
 UPLOAD_FOLDER = "uploads"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_OVERLOOKED = struct(copy_name=STRING, path=STRING, modified=BIGINT)
 
 
 def read_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """One row per upload. A plain file's id is a hash of its path.
-
-    Spark does not list files of no bytes, or with a name that starts with ``_`` or ``.``, so they get no verdict.
-    """
+    """One row per upload, whatever its name and size. A plain file's id is a hash of its path."""
     if has_table(spark, source, SCORE_UPLOADS):
         return read_table(spark, source, SCORE_UPLOADS)
-    return _as_uploads(spark.read.load(files.join(source, UPLOAD_FOLDER), "binaryFile"))
+    uploads = _as_uploads(spark.read.load(files.join(source, UPLOAD_FOLDER), "binaryFile"))
+    overlooked = read_overlooked_uploads(spark, source)
+    return uploads if overlooked is None else uploads.unionByName(overlooked)
+
+
+def read_overlooked_uploads(spark: SparkSession, source: str) -> DataFrame | None:
+    """The plain files that Spark's readers pass over, if any: those of no bytes or named ``_*`` or ``.*``.
+
+    They are read from copies with ordinary names in the shared folder.
+    """
+    file_system, folder = files.hadoop_path(spark, files.join(source, UPLOAD_FOLDER))
+    if has_table(spark, source, SCORE_UPLOADS) or not file_system.exists(folder):
+        return None
+    copies, found = new_run_folder(spark, "uploads"), []
+    for status in file_system.listStatus(folder):
+        if status.isFile() and (not status.getLen() or status.getPath().getName().startswith(("_", "."))):
+            path, copy_name = status.getPath().toString(), str(len(found))
+            files.copy(spark, path, files.join(copies, copy_name))
+            found.append({"copy_name": copy_name, "path": path, "modified": status.getModificationTime()})
+    if not found:
+        return None
+    contents = spark.read.load(copies, "binaryFile").selectExpr("_metadata.file_name AS copy_name", "content")
+    listed = small_frame(spark, found, _OVERLOOKED).join(contents, "copy_name", "left")
+    fields = ("path", "timestamp_millis(modified) AS modificationTime", "coalesce(content, X'') AS content")
+    return _as_uploads(listed.selectExpr(*fields))
 
 
 def read_upload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_uploads`` as the uploads arrive."""
+    """``read_uploads`` as the uploads arrive, without those of ``read_overlooked_uploads``."""
     if has_table(spark, source, SCORE_UPLOADS):
         return read_table_stream(spark, source, SCORE_UPLOADS, files_per_batch)
     folder = files.join(source, UPLOAD_FOLDER)

@@ -68,3 +68,10 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows, by which later steps choose their plan."""
     stored = materialize(df)
     return stored, stored.count()
+
+
+def store_columns(df: DataFrame, label: str) -> DataFrame:
+    """``materialize`` as Parquet, for a large frame whose uses each read only some of its columns or rows."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.jobs.train import model_folder, train_model
-from shelfcast.session import build_session
+from shelfcast.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import spark_settings, tables_at
+from tests.support import tables_at
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # Plans are recorded in their short form, but with whole column lists, for the tests that read them.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving, which no result may depend on.
@@ -30,7 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def many_tasks(spark) -> Iterator[None]:
     """Keeps small shuffles spread over several tasks, as large ones are."""
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

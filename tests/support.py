@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -52,13 +53,13 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[tuple | dict]
     return small_frame(spark, _as_dicts(schema, rows), schema)
 
 
-def deliver(folder: Path | str, table: Table, rows: Iterable[tuple | dict]) -> None:
-    """Add a file with these rows to a table's folder."""
-    path = Path(table_path(folder, table.name))
+def deliver(folder: Path | str, table: Table, rows: Iterable[tuple | dict], **partition: object) -> None:
+    """Add a file with these rows to a table's folder, or to a partition of it."""
+    path = Path(table_path(folder, table.name, **partition))
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(_as_dicts(table.schema, rows), to_arrow_schema(table.schema))
     unfinished = path / "_unfinished"  # Spark ignores this name, so a running stream never sees half a file.
-    pq.write_table(data, unfinished)
+    pq.write_table(data.drop_columns(list(partition)), unfinished)
     unfinished.rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
@@ -78,16 +79,21 @@ def physical_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fills a list with the plan of every Spark SQL job of a block, also those behind checkpoints and writes."""
+    store, tag, plans = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex, []
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    spark.sparkContext.setJobDescription(tag)
+    started = time.time() * 1000
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        yield plans
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.sparkContext.setJobDescription(None)
+    listeners.waitUntilEmpty(120_000)
+    newest_first = store.executionsList().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).submissionTime() > started - 30_000:
+        if execution.description() == tag:
+            plans.insert(0, execution.physicalPlanDescription())
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,6 +17,8 @@ from shelfcast.jobs.ingest import export_table, export_weekly_series, ingest_exp
 from shelfcast.jobs.score import REFUSED_UPLOADS, check_uploads
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.uploads import parse_uploads
+from shelfcast.plans.profiling import null_profile
+from shelfcast.session import session_settings
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.schemas import ORDER_FEED, ORDERS, SCORE_UPLOADS, SHOP_TABLES, SchemaError
 from tests.awkward_tables import FEED_LINES, UPLOAD_HEADER, UPLOADS, upload_line
@@ -117,3 +119,28 @@ def test_the_exported_series_is_in_time_order_across_files(spark, many_tasks, da
     assert len(paths) > 1
     assert [int(row["row_no"]) for row in rows] == list(range(1, exported + 1))
     assert rows == sorted(rows, key=lambda row: row["order_purchase_date"])
+
+
+def test_every_plain_file_gets_a_verdict_whatever_its_name_and_size(spark, source, output):
+    good = f"{UPLOAD_HEADER}\n{upload_line()}"
+    files = {"a.csv": good, "_b.csv": good, ".c d.csv": good, "empty.csv": "", "_empty.txt": ""}
+    Path(source, "uploads").mkdir(parents=True)
+    for name, text in files.items():
+        Path(source, "uploads", name).write_text(text)
+    verdicts = dict(check_uploads(spark, source, output).select("file_name", "verdict").collect())
+    assert verdicts == dict(zip(files, ["accepted"] * 3 + ["bad_header", "not_csv"]))
+
+
+def test_a_file_is_split_over_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    lines = [",".join(ORDERS.schema.names), *(f'{number},"a ""b"", c",paid,' for number in range(3000))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        plain = read_orders(spark, tmp_path, "\n".join(lines))
+        assert plain.count() == 3000 and plain.select(F.spark_partition_id()).distinct().count() > 2
+        broken = read_orders(spark, tmp_path, "\n".join([*lines, 'last,"two\nlines",paid,']))
+        assert broken.where("order_id = 'last'").first().customer_id == "two\nlines"
+
+
+def test_csv_tables_are_profiled_like_their_parquet_originals(spark, tiny_dir, source):
+    for table in SHOP_TABLES:
+        export_table(spark, tiny_dir, source, table.name)
+    assert_same_rows(null_profile(spark, source), null_profile(spark, tiny_dir))

@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,11 +7,11 @@ import pytest
 
 from shelfcast.jobs.prepare import prepare_demand
 from shelfcast.plans.demand_sql import WEEKLY_DEMAND_SQL, WEEKLY_NATIONAL_DEMAND_SQL
-from shelfcast.sources import partitioned
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import (
     BIGINT,
+    DATE,
     DOUBLE,
     ITEMS,
     NATIONAL_ORDERS_BY_WEEK,
@@ -23,10 +24,10 @@ from shelfcast.sources.schemas import (
 from shelfcast.sources.snapshots import MissingSnapshotError, SnapshotStore
 from shelfcast.sources.tables import read_table, write_table
 from shelfcast.sources.workspace import new_run_folder, shared_folder
-from tests.support import Stop, assert_matches_sql, frame, stop
+from tests.support import Stop, assert_matches_sql, executed_plans, frame, stop, stored_rows
 
 AMOUNTS = Table("amounts", struct(amount=BIGINT, month=STRING))
-SPLIT_ROWS = series_table("rows", split=STRING, feature=DOUBLE, label=DOUBLE)
+SPLIT_ROWS = series_table("rows", split_date=DATE, split=STRING, feature=DOUBLE, label=DOUBLE)
 FIRST, SECOND = date(2018, 5, 1), date(2018, 5, 8)
 
 
@@ -42,36 +43,40 @@ def amounts(spark, output) -> PartitionedTable:
 
 
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, amounts):
-    untouched = set(Path(amounts.path, "month=2018-03").iterdir())
+    untouched = set(Path(amounts.path, "month=2018-03").rglob("*"))
     amounts.replace(["2018-01", "2018-02", "2018-04"], frame(spark, AMOUNTS, [(5, "2018-02"), (6, "2018-04")]))
     assert sorted(amounts.read().collect()) == [(3, "2018-03"), (5, "2018-02"), (6, "2018-04")]
-    assert set(Path(amounts.path, "month=2018-03").iterdir()) == untouched
+    assert set(Path(amounts.path, "month=2018-03").rglob("*")) == untouched
 
 
-def test_a_replacement_stopped_after_a_partition_was_dropped_is_finished_once(spark, output, amounts, monkeypatch):
-    def drop_partition_and_stop(*_args):
-        write_table(frame(spark, AMOUNTS, []), output, AMOUNTS.name, month="2018-01")
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(partitioned, "write_partitions", drop_partition_and_stop)
+@pytest.mark.parametrize(("stopped_at", "amount"), [(1, 1), (2, 1), (3, 11)])
+def test_a_stopped_replacement_is_whole_or_undone_and_leaves_no_copy(spark, output, amounts, stopped_at, amount):
+    publish, steps = amounts._publish, count(1)
+    amounts._publish = lambda *args, **kwargs: (stop if next(steps) == stopped_at else publish)(*args, **kwargs)
+    with pytest.raises(Stop):
         amounts.replace(["2018-01"], amounts.read(["2018-01"]).selectExpr("amount + 10 AS amount", "month"))
     reopened = open_amounts(spark, output)
-    assert reopened.read(["2018-01"]).collect() == [(11, "2018-01")]
-    reopened.replace(["2018-01"], frame(spark, AMOUNTS, [(12, "2018-01")]))
-    assert open_amounts(spark, output).read(["2018-01"]).collect() == [(12, "2018-01")]
+    assert reopened.read(["2018-01"]).collect() == [(amount, "2018-01")]
+    reopened.replace(["2018-02"], frame(spark, AMOUNTS, [(12, "2018-02")]))
+    assert sorted(row["amount"] for row in stored_rows(output, AMOUNTS.name)) == sorted([amount, 12, 3])
+
+
+def test_a_replaced_partition_is_written_once(spark, amounts):
+    with executed_plans(spark) as plans:
+        amounts.replace(["2018-01"], amounts.read(["2018-01"]).selectExpr("amount + 10 AS amount", "month"))
+    assert sum("FileScan" in plan for plan in plans) == 1
 
 
-def split_rows(spark, *splits: str):
-    rows = [(date(2018, 1, 1), "toys", "SP", f"town {n}", split, n, -n) for n, split in enumerate(splits, 1)]
+def split_rows(spark, day: date, *splits: str):
+    rows = [(date(2018, 1, 1), "toys", "SP", f"town {n}", day, split, n, -n) for n, split in enumerate(splits, 1)]
     return frame(spark, SPLIT_ROWS, rows)
 
 
 def test_rewriting_a_snapshot_replaces_all_of_it_and_no_other(spark, output):
     store = SnapshotStore(spark, output)
     for day in (FIRST, SECOND):
-        store.write(split_rows(spark, "train", "validation"), day, "label")
-    store.write(split_rows(spark, "validation"), SECOND, "label")
+        store.write(split_rows(spark, day, "train", "validation"), [day], "label")
+    store.write(split_rows(spark, SECOND, "validation"), [SECOND], "label")
     stored = store.read([FIRST, SECOND]).select("split_date", "split", "feature", "target")
     assert sorted(stored.collect()) == [
         (FIRST, "train", 1, -1),
@@ -84,10 +89,10 @@ def test_rewriting_a_snapshot_replaces_all_of_it_and_no_other(spark, output):
 
 def test_a_half_written_snapshot_counts_as_absent(spark, output, monkeypatch):
     store = SnapshotStore(spark, output)
-    store.write(split_rows(spark, "train"), FIRST, "label")
+    store.write(split_rows(spark, FIRST, "train"), [FIRST], "label")
     monkeypatch.setattr(store, "_write_part", stop)
     with pytest.raises(Stop):
-        store.write(split_rows(spark, "train"), FIRST, "label")
+        store.write(split_rows(spark, FIRST, "train"), [FIRST], "label")
     with pytest.raises(MissingSnapshotError):
         store.read([FIRST])
 
