@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from shelfcast.columns import FEATURES
 from shelfcast.functions.sql_text import quoted
 from shelfcast.functions.values import finite
 from shelfcast.models.encoding import FeatureEncoding
+from shelfcast.settings import NEXT_WEEKS_UNITS, Target
 from shelfcast.sources import files
 from shelfcast.sources.schemas import DOUBLE, INT, STRING, struct
 from shelfcast.sources.tables import small_frame
@@ -19,27 +20,33 @@ from shelfcast.sources.workspace import materialize
 
 MODEL_SEED = 56
 
-# Every level shuffles one histogram per node and feature. Shallow trees can afford fine ones. Deep trees have
-# thousands of nodes per level, so they get coarser ones, on a random third of the features per node, and a
-# checkpoint after each tree, because tasks carry all trees fitted since the last one.
+# How many stretches each feature's values are divided into, to find splits.
+BINS = 32
+
+# Tasks carry all trees fitted since the last checkpoint, so from this depth on one is taken after every tree.
+# That changes no result.
 DEEP_TREE_LEVELS = 6
-_SHALLOW_TREE_OPTIONS = {"maxBins": 128}
-_DEEP_TREE_OPTIONS = {"maxBins": 32, "featureSubsetStrategy": "onethird", "checkpointInterval": 1}
 
-# Every level of every tree is one Spark job, so tasks must be large enough to outweigh their launch, and
-# small enough for their rows to stay cached.
+# Every level of every tree is one Spark job, so tasks must be large enough to outweigh their launch, and small
+# enough for their rows to stay cached. Spark samples split points per task, so their number must follow from
+# the rows alone, or the model would depend on the cluster.
 FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 200_000
+MOST_SMALL_TASKS = 32
 
 _IMPORTANCES = struct(importance_rank=INT, feature=STRING, importance=DOUBLE)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Size of the ensemble: levels per tree, number of trees, and the fewest rows in a leaf."""
+    """Size of the ensemble: levels per tree, number of trees, and the fewest rows in a leaf.
+
+    The defaults were chosen on the last eight training weeks of the weekly history: three or five levels did
+    worse, and ten more trees gained less than half a percent.
+    """
 
     depth: int = 4
-    iterations: int = 10
+    iterations: int = 40
     min_data_in_leaf: int = 20
 
     @property
@@ -50,20 +57,20 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Fitted trees together with the encoding of their features."""
+    """Fitted trees together with the encoding of their features, and what they predict."""
 
     encoding: FeatureEncoding
     trees: GBTRegressionModel
+    target: Target
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add the unrounded ``prediction``, in place of an earlier one. Columns are checked first."""
+        """Add the unrounded ``prediction``, at least 0, in place of an earlier one. Columns are checked first."""
         return self.predict_encoded(self.encoding.transform(df.drop("prediction"))).drop("features")
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """``predict`` for rows that have their ``features`` vector already."""
         # A sum of trees can fall below every label, which for a slow seller would mean negative demand.
-        floored = F.greatest("prediction", F.lit(self.encoding.lowest_label))
-        return self.trees.transform(encoded).withColumn("prediction", floored)
+        return self.trees.transform(encoded).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
 
     def feature_importances(self, top: int | None = None) -> DataFrame:
         """All features, or the ``top`` ones, ranked by their percentage of the total split gain."""
@@ -76,14 +83,16 @@ class DemandModel:
         return small_frame(self.encoding.level_codes.sparkSession, rows, _IMPORTANCES)
 
     def save(self, folder: str) -> None:
-        """Store trees, codes and feature list, in place of an earlier model."""
+        """Store trees, codes, feature list and target, in place of an earlier model."""
         self.trees.write().overwrite().save(files.join(folder, "trees"))
         self.encoding.save(folder)
+        files.write_json(self.encoding.level_codes.sparkSession, files.join(folder, "target.json"), asdict(self.target))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
         """Read what ``save`` stored."""
-        return cls(FeatureEncoding.load(spark, folder), GBTRegressionModel.load(files.join(folder, "trees")))
+        encoding = FeatureEncoding.load(spark, folder)
+        return cls(encoding, GBTRegressionModel.load(files.join(folder, "trees")), saved_target(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -92,22 +101,25 @@ class TrainingSet:
 
     encoding: FeatureEncoding
     vectors: DataFrame
+    target: Target
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
-        """Encode the rows that have a finite ``target``. They are read three times, so materialize them."""
+    def from_rows(
+        cls, rows: DataFrame, features: Sequence[str] = FEATURES, target: Target = NEXT_WEEKS_UNITS
+    ) -> "TrainingSet":
+        """Encode the stored rows that have a finite ``target``. Only the last of three reads needs the numbers."""
         labelled = rows.where(finite("target").isNotNull())
         encoding = FeatureEncoding.fit(labelled, features)
         row_count = encoding.labelled_rows
         if not row_count:
             raise ValueError("there are no labelled rows to train on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, row_count // FEWEST_ROWS_PER_TASK), math.ceil(row_count / MOST_ROWS_PER_TASK))
+        small_tasks = min(MOST_SMALL_TASKS, row_count // FEWEST_ROWS_PER_TASK)
+        tasks = max(small_tasks, math.ceil(row_count / MOST_ROWS_PER_TASK))
         # A hash of each row's keys and vector places rows evenly, whatever the input's order and layout.
         place = F.xxhash64(*(quoted(name) for name in rows.columns if name not in encoding.numbers), "features")
         placed = encoding.transform(labelled).select("features", "target", place.alias("place"))
         vectors = placed.repartition(tasks, "place").sortWithinPartitions("place", "target").drop("place")
-        return cls(encoding, materialize(vectors))
+        return cls(encoding, materialize(vectors), target)
 
     def fit(self, settings: TreeSettings = TreeSettings(), seed: int = MODEL_SEED) -> DemandModel:
         """Fit one model on all rows."""
@@ -117,11 +129,19 @@ class TrainingSet:
             maxIter=settings.iterations,
             minInstancesPerNode=settings.min_data_in_leaf,
             seed=seed,
-            **(_DEEP_TREE_OPTIONS if settings.depth >= DEEP_TREE_LEVELS else _SHALLOW_TREE_OPTIONS),
+            maxBins=BINS,
+            checkpointInterval=1 if settings.depth >= DEEP_TREE_LEVELS else 10,
         )
-        return DemandModel(self.encoding, regressor.fit(self.vectors))
+        return DemandModel(self.encoding, regressor.fit(self.vectors), self.target)
 
 
-def fit_model(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> DemandModel:
+def fit_model(
+    rows: DataFrame, settings: TreeSettings = TreeSettings(), target: Target = NEXT_WEEKS_UNITS
+) -> DemandModel:
     """Fit encoding and trees on the labelled ones among ``rows``."""
-    return TrainingSet.from_rows(rows).fit(settings)
+    return TrainingSet.from_rows(rows, target=target).fit(settings)
+
+
+def saved_target(spark: SparkSession, folder: str) -> Target:
+    """What the model saved in a folder predicts."""
+    return Target(**files.read_json(spark, files.join(folder, "target.json")))

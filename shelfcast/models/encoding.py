@@ -22,7 +22,7 @@ from shelfcast.operators.reshape import (
 from shelfcast.sources import files
 from shelfcast.sources.schemas import DOUBLE, STRING, SchemaError, Table, require_columns, struct
 from shelfcast.sources.tables import table_path, write_table
-from shelfcast.sources.workspace import materialize_counted
+from shelfcast.sources.workspace import materialize
 
 # Stands for a null or non-finite number. It lies below every real value, so one split sets it apart.
 MISSING_NUMBER = -1e30
@@ -37,15 +37,15 @@ LEVEL_CODES = Table("level_codes", struct(feature=STRING, level=STRING, code=DOU
 class FeatureEncoding:
     """Text features become their level's smoothed mean label; unseen and null levels get the overall mean.
 
-    The codes stay in a table and are joined in, so the number of cities or categories has no limit.
+    The codes stay in a table and are joined in, so the number of cities or categories has no limit. Each
+    feature's levels are counted apart: however many cities there are, categories and states are still broadcast.
     """
 
     texts: list[str]
     numbers: list[str]
     labelled_rows: int
     mean_label: float
-    lowest_label: float
-    level_count: int
+    level_counts: dict[str, int]
     level_codes: DataFrame
 
     @property
@@ -59,16 +59,17 @@ class FeatureEncoding:
         require_columns(training.columns, [*features, label], "the training data")
         texts = [name for name in text_columns(training) if name in features]
         numbers = [name for name in features if name not in texts]
-        labels = training.agg(F.count(label), F.zeroifnull(F.avg(label)), F.zeroifnull(F.min(label)))
-        labelled_rows, mean_label, lowest_label = labels.first()
+        training = training.select(*map(quoted, [*texts, label]))
+        labelled_rows, mean_label = training.agg(F.count(label), F.zeroifnull(F.avg(label))).first()
         code = (F.sum(label) + PRIOR_ROWS * mean_label) / (F.count(label) + PRIOR_ROWS)
-        level_codes, level_count = materialize_counted(
+        level_codes = materialize(
             melt(training, [label], texts, "string")
             .dropna()
             .groupBy(name_at(texts).alias("feature"), F.col("value").alias("level"))
             .agg(code.alias("code"))
         )
-        return cls(texts, numbers, labelled_rows, mean_label, lowest_label, level_count, level_codes)
+        level_counts = dict.fromkeys(texts, 0) | dict(level_codes.groupBy("feature").count().collect())
+        return cls(texts, numbers, labelled_rows, mean_label, level_counts, level_codes)
 
     def check(self, df: DataFrame) -> None:
         """Raise a ``SchemaError`` that names the features that are missing or of the wrong type."""
@@ -86,14 +87,19 @@ class FeatureEncoding:
         numbers = sql_text.array(f"double({quoted(name)})" for name in self.numbers)
         known_or_missing = sql_text.finite("number", f"{MISSING_NUMBER!r}D")
         df = df.withColumn("features", F.expr(f"transform({numbers}, number -> {known_or_missing})"))
+        coded, code_columns = self.add_level_codes(df)
+        texts = sql_text.array(f"coalesce({code_column}, {self.mean_label!r}D)" for code_column in code_columns)
+        return coded.withColumn("features", array_to_vector(F.expr(f"concat({texts}, features)"))).drop(*code_columns)
+
+    def add_level_codes(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with each text feature's code, null for an unseen level, and the names of those columns."""
         code_columns = [f"level_code_{index}" for index in range(len(self.texts))]
         for name, code_column in zip(self.texts, code_columns):
             codes = self.level_codes.where(f"feature = {sql_text.literal(name)}")
             codes = codes.selectExpr("level AS encoded_level", f"code AS {code_column}")
             matches = F.expr(f"{quoted(name)} = encoded_level")
-            df = df.join(broadcast_if_few(codes, self.level_count), matches, "left").drop("encoded_level")
-        texts = sql_text.array(f"coalesce({code_column}, {self.mean_label!r}D)" for code_column in code_columns)
-        return df.withColumn("features", array_to_vector(F.expr(f"concat({texts}, features)"))).drop(*code_columns)
+            df = df.join(broadcast_if_few(codes, self.level_counts[name]), matches, "left").drop("encoded_level")
+        return df, code_columns
 
     def save(self, folder: str) -> None:
         """Store the feature list and the codes."""

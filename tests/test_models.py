@@ -4,9 +4,12 @@ import random
 import pytest
 
 from shelfcast.models.boosting import DemandModel, TrainingSet, TreeSettings
+from shelfcast.models.encoding import FeatureEncoding
 from shelfcast.models.search import SearchSpace, guided_points, spread_points
+from shelfcast.operators import reshape
+from shelfcast.session import session_settings
 from shelfcast.sources.schemas import SchemaError
-from tests.support import column, frame
+from tests.support import column, frame, physical_plan
 
 ROWS = "row_no int, town string, signal double, noise int, target double"
 FEATURES = ["town", "signal", "noise"]
@@ -73,13 +76,40 @@ def test_training_needs_labelled_rows(spark):
         TrainingSet.from_rows(frame(spark, ROWS, ODD_ROWS), FEATURES)
 
 
-def test_the_search_reaches_every_value_within_its_budget():
+def test_shallow_and_deep_fits_differ_only_in_their_logged_settings(spark, model):
+    deep = TrainingSet.from_rows(frame(spark, ROWS, planted_rows(1)), FEATURES).fit(TreeSettings(20, 3, 1))
+    one, other = ({param.name: value for param, value in m.trees.extractParamMap().items()} for m in (model, deep))
+    differences = {name for name in one if one[name] != other[name]} - {"checkpointInterval"}
+    assert differences == {"maxDepth", "maxIter", "minInstancesPerNode"}
+    scored = deep.predict(frame(spark, ROWS, planted_rows(2)))
+    assert scored.selectExpr("sqrt(avg(pow(target - prediction, 2)))").first()[0] < 1.6
+
+
+def test_predictions_stop_at_zero_and_not_at_the_lowest_label(spark):
+    # Each of two features takes 40 off a label of 100, and they never come together in training.
+    rows = [(0, "a", 0.0, 0, 100.0), (1, "a", 1.0, 0, 60.0), (2, "a", 0.0, 1, 60.0)] * 20
+    both = frame(spark, ROWS, [(0, "a", 1.0, 1)])
+    training = frame(spark, ROWS, rows)
+    for lowered_by, expected in ((0, pytest.approx(45, abs=14)), (59, 0)):
+        lowered = TrainingSet.from_rows(training.withColumn("target", training.target - lowered_by), FEATURES)
+        assert lowered.fit(TreeSettings(1, 8, 1)).predict(both).first().prediction == expected
+
+
+def test_many_cities_do_not_make_the_rows_shuffle_by_category(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "BROADCAST_ROWS", 50)
+    rows = spark.range(200).selectExpr("string(id % 3) AS category", "string(id) AS city", "id", "1D AS target")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(FeatureEncoding.fit(rows, ["category", "city", "id"]).transform(rows))
+    assert "hashpartitioning(city" in plan and "hashpartitioning(category" not in plan
+
+
+def test_the_search_reaches_every_value_and_the_largest_combination():
     settings = [SearchSpace().settings_at(point) for point in spread_points(5000, random.Random(0))]
     assert {trial.depth for trial in settings} == set(range(1, 21))
     assert {trial.iterations for trial in settings} == set(range(10, 51))
     assert {trial.min_data_in_leaf for trial in settings} == {1, 2, 3, 4}
-    assert max(trial.passes for trial in settings) == 200
-    assert SearchSpace(most_passes=None).settings_at((1, 1, 1)) == TreeSettings(20, 50, 4)
+    assert max(trial.passes for trial in settings) > 900
+    assert SearchSpace().settings_at((1, 1, 1)) == TreeSettings(20, 50, 4)
 
 
 def test_guided_waves_come_closer_to_an_optimum_than_as_many_spread_trials():
