@@ -1,13 +1,18 @@
 """The selection job and the model registry that it maintains."""
 
+import hashlib
+from dataclasses import asdict
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.models.boosting import DemandModel
-from shelfcast.operators.selection import best_runs
+from shelfcast.models.boosting import DemandModel, saved_target
+from shelfcast.operators.selection import TUNING, best_runs
+from shelfcast.settings import NEXT_WEEKS_UNITS, Target
 from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.sources.run_log import RUN_LOG
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TRIAL_RUNS, Table, struct
-from shelfcast.sources.tables import has_table, read_or_empty, read_table, small_frame, table_path
+from shelfcast.sources.tables import has_table, read_all_columns, small_frame
 
 PRODUCTION = "Production"
 ARCHIVED = "Archived"
@@ -25,46 +30,70 @@ MODEL_REGISTRY = Table(
         min_data_in_leaf=INT,
         rmse=DOUBLE,
         candidates=BIGINT,
+        target_column=STRING,
+        horizon=INT,
     ),
 )
 
 
 def register_best_models(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Register each split date's best trial from the run log, and mark the newest one for scoring."""
-    return register_winners(read_table(spark, source, TRIAL_RUNS), output)
+    return register_winners(read_all_columns(spark, source, TRIAL_RUNS).to(RUN_LOG.schema), output)
 
 
 def register_winners(runs: DataFrame, output: str) -> DataFrame:
     """Add the winners among ``runs`` to the registry in ``output``, and return the registry.
 
-    New winners get the next versions in split date order; a registered run keeps its version. The winner of
-    the latest split date becomes the one version in Production.
+    New winners get the next versions in split date order; a registered run keeps its version. Each target has
+    one version in Production: the last winner of the latest split date in the whole registry. So registering an
+    older date leaves the live model in place.
     """
     spark = runs.sparkSession
-    registry = PartitionedTable(spark, output, MODEL_REGISTRY, partition_by="stage")
-    # However long the log, there is one winner per split date, and the registry holds nothing but winners.
-    winners = sorted(best_runs(runs).collect(), key=lambda winner: winner.split_date)
+    registry = _registry(spark, output)
+    # However long the log, there is one winner per target and date, and the registry holds nothing but winners.
+    winners = sorted(best_runs(runs).collect())
     if winners:
         entries = {entry.run_id: entry.asDict() for entry in registry.read().collect()}
+        live = {_target_of(entry): entry for entry in entries.values() if entry["stage"] == PRODUCTION}
         for winner in winners:
-            entries.setdefault(winner.run_id, {"version": len(entries) + 1}).update(winner.asDict())
-        for run_id, entry in entries.items():
-            entry["stage"] = PRODUCTION if run_id == winners[-1].run_id else ARCHIVED
+            entry = entries.setdefault(winner.run_id, {"version": len(entries) + 1})
+            entry.update(winner.asDict())
+            if winner.split_date >= live.get(_target_of(entry), entry)["split_date"]:
+                live[_target_of(entry)] = entry
+        for entry in entries.values():
+            entry["stage"] = PRODUCTION if entry is live[_target_of(entry)] else ARCHIVED
         registry.replace([PRODUCTION, ARCHIVED], small_frame(spark, list(entries.values()), MODEL_REGISTRY.schema))
     return registry.read()
 
 
-def production_entry(spark: SparkSession, folder: str) -> dict:
-    """The registry's row for the model that scoring must use."""
-    registry = read_or_empty(spark, table_path(folder, MODEL_REGISTRY.name), MODEL_REGISTRY.schema)
-    entry = registry.where(F.col("stage") == PRODUCTION).first()
-    if entry is None:
-        raise LookupError(f"{folder} has no model in {PRODUCTION}")
-    return entry.asDict()
+def register_saved_model(spark: SparkSession, model: str, output: str, split_date: date, rmse: float) -> DataFrame:
+    """Register a model that was trained without tuning, given its split date and its holdout error."""
+    run = {"run_id": hashlib.sha256(f"{model} {split_date}".encode()).hexdigest()[:32], "experiment": TUNING}
+    run |= {"split_date": split_date, "rmse": rmse, "model_path": model, **asdict(saved_target(spark, model))}
+    return register_winners(small_frame(spark, [run], RUN_LOG.schema), output)
+
 
+def production_entry(spark: SparkSession, folder: str, target: Target = NEXT_WEEKS_UNITS) -> dict:
+    """The registry's row for the model that scoring must use for a target."""
+    for entry in _registry(spark, folder).read([PRODUCTION]).collect():
+        if _target_of(entry.asDict()) == target:
+            return entry.asDict()
+    raise LookupError(f"{folder} has no model for {target.name} in {PRODUCTION}")
 
-def load_model(spark: SparkSession, location: str) -> DemandModel:
-    """The Production model of a folder with a registry, or else the model saved in the folder itself."""
+
+def load_model(spark: SparkSession, location: str, target: Target = NEXT_WEEKS_UNITS) -> DemandModel:
+    """A target's Production model from a folder with a registry, or else the model saved in the folder itself."""
     if has_table(spark, location, MODEL_REGISTRY):
-        location = production_entry(spark, location)["model_path"]
-    return DemandModel.load(spark, location)
+        location = production_entry(spark, location, target)["model_path"]
+    model = DemandModel.load(spark, location)
+    if model.target != target:
+        raise LookupError(f"the model in {location} predicts {model.target.name}, not {target.name}")
+    return model
+
+
+def _registry(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, folder, MODEL_REGISTRY, partition_by="stage")
+
+
+def _target_of(entry: dict) -> Target:
+    return Target(entry["target_column"], entry["horizon"])

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_WEEK, UNITS
+from shelfcast.columns import SERIES_WEEK
 from shelfcast.jobs.monitor import monitor
 from shelfcast.jobs.prepare import build_features, prepare_demand
 from shelfcast.jobs.register import production_entry, register_winners
@@ -19,13 +19,22 @@ from shelfcast.jobs.tune import TRIALS, tune
 from shelfcast.models.boosting import DemandModel
 from shelfcast.models.search import SearchSpace
 from shelfcast.operators.sides import pair_dates
-from shelfcast.settings import BEST_SELLERS, MODELLING_PERIOD, SNAPSHOT_INTERVAL, WORKFLOW_SPLIT_DATE, Period
+from shelfcast.settings import (
+    BEST_SELLERS,
+    MODELLING_PERIOD,
+    NEXT_WEEKS_UNITS,
+    SNAPSHOT_INTERVAL,
+    WORKFLOW_SPLIT_DATE,
+    Period,
+    Target,
+)
 from shelfcast.sources import files
 from shelfcast.sources.run_log import read_runs
 from shelfcast.sources.schemas import EXTRA_HOLIDAYS, SHOP_TABLES
 from shelfcast.sources.snapshots import SnapshotStore, read_validation_sets
 
 STAGES = ("prepare", "features", "split", "tune", "register", "monitor")
+SHARED_STAGES = STAGES[:2]  # These serve all targets.
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +50,18 @@ def run_workflow(
     cities: Sequence[str] | None = BEST_SELLERS.cities,
     trials: int = TRIALS,
     space: SearchSpace = SearchSpace(),
+    target: Target = NEXT_WEEKS_UNITS,
 ) -> DataFrame | None:
     """Prepare, add features, split, tune, register and monitor, starting at the first unfinished stage.
 
     A stage counts as finished while its settings, the raw files and the stages before it are unchanged. Naming a
     ``stage`` runs just that one, finished or not, which makes the later ones due again. A full run returns the
-    validation weeks as scored by the promoted model.
+    validation weeks as scored by the target's Production model.
+
+    Runs for several targets can share an output folder. They then share the model data, the run log and the
+    registry, and each has its own snapshots, Production model and reports.
     """
-    workflow = _Workflow(spark, source, output, split_date, period, categories, cities, trials, space)
+    workflow = _Workflow(spark, source, output, split_date, period, categories, cities, trials, space, target)
     if stage is not None:
         workflow.run(stage)
         return None
@@ -57,7 +70,20 @@ def run_workflow(
             log.info("Stage %s is already finished", name)
         else:
             workflow.run(name)
-    return workflow.scored_validation()
+    scored = scored_validation(spark, output, split_date, target)
+    return scored.select(*SERIES_WEEK, target.target_column, "target", "prediction", "run_id")
+
+
+def snapshot_folder(output: str, target: Target) -> str:
+    """Where the workflow keeps a target's snapshots."""
+    return files.join(output, "snapshots", target.name)
+
+
+def scored_validation(spark: SparkSession, output: str, split_date: date, target: Target) -> DataFrame:
+    """A workflow's validation rows with the ``prediction`` and ``run_id`` of the target's Production model."""
+    entry = production_entry(spark, output, target)
+    validation = read_validation_sets(spark, snapshot_folder(output, target), [split_date])
+    return DemandModel.load(spark, entry["model_path"]).predict(validation).withColumn("run_id", F.lit(entry["run_id"]))
 
 
 @dataclass(frozen=True)
@@ -73,10 +99,11 @@ class _Workflow:
     cities: Sequence[str] | None
     trials: int
     space: SearchSpace
+    target: Target
 
     @property
     def snapshots(self) -> str:
-        return files.join(self.output, "snapshots")
+        return snapshot_folder(self.output, self.target)
 
     def prepare(self) -> None:
         prepare_demand(self.spark, self.source, self.output, self.period, self.categories, self.cities)
@@ -85,7 +112,7 @@ class _Workflow:
         build_features(self.spark, self.output, self.output)
 
     def split(self) -> None:
-        store_snapshots(self.spark, self.output, self.snapshots, pair_dates(self.split_date))
+        store_snapshots(self.spark, self.output, self.snapshots, pair_dates(self.split_date), self.target)
 
     def tune(self) -> list[str]:
         runs = tune(self.spark, self.snapshots, self.output, self.split_date, self.trials, space=self.space)
@@ -102,12 +129,6 @@ class _Workflow:
         else:
             log.warning("No report: there is no snapshot a week before %s", self.split_date)
 
-    def scored_validation(self) -> DataFrame:
-        entry = production_entry(self.spark, self.output)
-        validation = read_validation_sets(self.spark, self.snapshots, [self.split_date])
-        scored = DemandModel.load(self.spark, entry["model_path"]).predict(validation)
-        return scored.select(*SERIES_WEEK, UNITS, "target", "prediction", F.lit(entry["run_id"]).alias("run_id"))
-
     def run(self, stage: str) -> None:
         if stage not in STAGES:
             raise ValueError(f"unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
@@ -141,4 +162,5 @@ class _Workflow:
         return files.read_json(self.spark, self._receipt_path(stage)) or {}
 
     def _receipt_path(self, stage: str) -> str:
-        return files.join(self.output, "stages", f"{stage}.json")
+        name = stage if stage in SHARED_STAGES else f"{stage}-{self.target.name}"
+        return files.join(self.output, "stages", f"{name}.json")

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -6,14 +6,16 @@ import pytest
 
 from shelfcast.columns import CATEGORY, SERIES_WEEK, UNITS, WEEK
 from shelfcast.jobs import workflow
-from shelfcast.jobs.register import production_entry, register_best_models
+from shelfcast.jobs.register import load_model, production_entry, register_best_models, register_winners
 from shelfcast.jobs.split import store_snapshots
 from shelfcast.jobs.tune import tune
 from shelfcast.models.boosting import TrainingSet
 from shelfcast.models.search import SearchSpace
-from shelfcast.plans import demand_sql, features_sql
+from shelfcast.plans import demand_sql, features_sql, modelling
+from shelfcast.sources.run_log import RUN_LOG
 from shelfcast.sources.schemas import TRIAL_RUNS
-from tests.support import Stop, assert_matches_sql, deliver, duck, stop, stored_rows
+from shelfcast.sources.snapshots import SnapshotStore
+from tests.support import Stop, assert_matches_sql, deliver, duck, frame, stop, stored_rows
 
 QUICK = SearchSpace(depth=(1, 4), iterations=(2, 4))
 
@@ -52,6 +54,29 @@ def test_trials_are_logged_with_their_own_errors_and_survive_a_stop(spark, data_
             assert dict(trial.category_metrics)[f"rmse_{category}"] == pytest.approx((rows.error**2).mean() ** 0.5)
 
 
+def test_the_standard_tuning_covers_its_ranges_and_beats_the_mean_label(spark, data_dir):
+    trials = sorted(modelling.tune_model(spark, data_dir).collect())
+    assert [trial.trial for trial in trials] == list(range(1, 16))
+    assert all(1 <= t.depth <= 20 and 10 <= t.iterations <= 50 and 1 <= t.min_data_in_leaf <= 4 for t in trials)
+    assert max(trial.depth * trial.iterations for trial in trials) > 400
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert best == min(trials, key=lambda trial: trial.rmse) and best.train_rows >= 1000
+    [(constant_rmse,)] = duck(data_dir).sql(
+        f"""WITH labelled AS (SELECT split, target_1_semana AS y FROM ({features_sql.TARGET_AND_SPLIT_SQL}))
+            SELECT sqrt(avg((y - (SELECT avg(y) FROM labelled WHERE split = 'train')) ^ 2))
+            FROM labelled WHERE split = 'validation'"""
+    ).fetchall()
+    assert best.rmse <= max(trials, key=lambda trial: trial.depth).rmse < 0.75 * constant_rmse
+
+
+def test_a_backfilled_older_date_leaves_the_live_model_in_production(spark, output):
+    for run_id, day in (("may", date(2018, 5, 15)), ("march", date(2018, 3, 6))):
+        run = {"run_id": run_id, "experiment": "tuning", "split_date": day, "rmse": 1.0, "model_path": "somewhere"}
+        registry = register_winners(frame(spark, RUN_LOG, [run]), output)
+    entries = sorted(registry.select("version", "run_id", "stage").collect())
+    assert entries == [(1, "may", "Production"), (2, "march", "Archived")]
+
+
 def test_the_registry_adds_only_new_winners_and_keeps_one_in_production(spark, source, output):
     def log_and_register(*runs: tuple) -> list:
         rows = [
@@ -100,3 +125,38 @@ def test_the_workflow_resumes_at_the_first_unfinished_stage(spark, tiny_dir, out
     run("register")
     with pytest.raises(Stop):
         run()
+
+    # Without a snapshot a week earlier, the report is skipped.
+    SnapshotStore(spark, workflow.snapshot_folder(output, modelling.NEXT_WEEKS_UNITS)).withdraw(date(2018, 5, 8))
+    assert run().count() == len(rows)
+
+
+def test_two_targets_share_a_registry_but_never_compete(spark, tiny_dir, output):
+    for target in modelling.UNITS_AND_REVENUE:
+        workflow.run_workflow(spark, tiny_dir, output, trials=2, space=QUICK, target=target)
+    runs = pd.DataFrame(stored_rows(output, TRIAL_RUNS.name))
+    errors = pd.DataFrame(stored_rows(output, "trial_errors"))
+
+    for target in modelling.UNITS_AND_REVENUE:
+        column, horizon = target.target_column, target.horizon
+        forecasts = modelling.production_forecasts(spark, output, target)
+        assert_matches_sql(
+            forecasts.drop("forecast", "run_id"),
+            f"""SELECT '{column}' AS target_column, {horizon} AS horizon, {demand_sql.ROW_KEYS},
+                       {WEEK} + 7 * {horizon} AS forecast_week,
+                       (lead({column}, {horizon}) OVER ({features_sql.BY_SERIES}))::DOUBLE AS actual_value,
+                       {column}::DOUBLE AS latest_forecast,
+                       avg({column}) OVER ({features_sql.BY_SERIES} ROWS 2 PRECEDING) AS ma_forecast
+                FROM ({demand_sql.PREPARE_WEEKLY_DEMAND_SQL}) WHERE {WEEK} >= DATE '2018-05-15' + 7 * {horizon}""",
+            tiny_dir,
+        )
+        own_runs = runs[(runs.target_column == column) & (runs.horizon == horizon)]
+        assert sorted(own_runs.experiment) == ["reports", "tuning", "tuning"]
+        rows = forecasts.toPandas().dropna()
+        lowest_rmse = own_runs[own_runs.experiment == "tuning"].rmse.min()
+        assert ((rows.actual_value - rows.forecast) ** 2).mean() ** 0.5 == pytest.approx(lowest_rmse)
+        assert load_model(spark, output, target).target == target
+
+        naive = errors[(errors.run_id == rows.run_id.iloc[0]) & (errors.method == "latest_value_forecast")]
+        assert sorted(zip(naive[WEEK], naive.forecast)) == sorted(zip(rows.forecast_week, rows.latest_forecast))
+        assert naive[WEEK].min() == date(2018, 5, 21) + timedelta(weeks=2 * horizon)
