@@ -1,5 +1,6 @@
 """The monitoring jobs: the full drift and regression report, the drift gauges, and logged holdout metrics."""
 
+from dataclasses import asdict
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -15,14 +16,28 @@ from shelfcast.operators.baselines import ACTUAL
 from shelfcast.operators.drift import column_drift
 from shelfcast.operators.gauges import dataset_drift, snapshot_gauges
 from shelfcast.operators.selection import REPORTS
-from shelfcast.operators.sides import CURRENT, pair_dates, snapshot_sides
+from shelfcast.operators.sides import CURRENT, all_pair_dates, pair_dates, snapshot_sides
 from shelfcast.session import in_parallel
-from shelfcast.settings import SPLIT_DATE
+from shelfcast.settings import SPLIT_DATE, Target
 from shelfcast.sources import files
 from shelfcast.sources.run_log import record_run
-from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, Table, struct
-from shelfcast.sources.snapshots import read_validation_sets
-from shelfcast.sources.tables import read_or_empty, table_path, write_partitions, write_table
+from shelfcast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, Table, struct
+from shelfcast.sources.snapshots import (
+    PUBLISHED_SNAPSHOTS,
+    MissingSnapshotError,
+    read_validation_sets,
+    validation_target,
+)
+from shelfcast.sources.tables import (
+    empty_frame,
+    has_table,
+    read_or_empty,
+    replace_split_dates,
+    table_path,
+    write_partitions,
+    write_table,
+)
+from shelfcast.sources.workspace import materialize
 
 DRIFT_GAUGES = Table(
     "drift_gauges",
@@ -37,15 +52,30 @@ DRIFT_GAUGES = Table(
         dataset_drift=INT,
     ),
 )
+MODEL_GAUGES = Table(
+    "model_gauges",
+    struct(
+        split_date=DATE,
+        baseline_date=DATE,
+        current_rows=BIGINT,
+        baseline_rows=BIGINT,
+        target_mean=DOUBLE,
+        prediction_mean=DOUBLE,
+        drifted_inputs=INT,
+        prediction_drifted=BOOLEAN,
+        drift_share=DOUBLE,
+        dataset_drift=INT,
+    ),
+)
 RUN_METRICS = Table(
     "run_metrics",
     struct(split_date=DATE, metric_name=STRING, metric_value=DOUBLE, rows_used=BIGINT, rows_skipped=BIGINT),
 )
 
 
-def report_folder(output: str, current_date: date) -> str:
-    """Where the tables of one date's report lie."""
-    return files.join(output, "reports", current_date.isoformat())
+def report_folder(output: str, current_date: date, target: Target) -> str:
+    """Where the tables of one target's report for one date lie."""
+    return files.join(output, "reports", target.name, current_date.isoformat())
 
 
 def monitor(
@@ -53,12 +83,13 @@ def monitor(
 ) -> DataFrame:
     """Score a date's validation set and the one a week before, and store a drift and regression report.
 
-    The report's tables go to ``<output>/reports/<date>`` and an entry to the run log. Returns a summary with
-    one row per side.
+    The report's tables go to ``<output>/reports/<target>/<date>`` and an entry to the run log. Returns a summary
+    with one row per side.
     """
-    folder = report_folder(output, current_date)
+    target = validation_target(spark, source, pair_dates(current_date))
+    folder = report_folder(output, current_date, target)
     snapshots = snapshot_sides(read_validation_sets(spark, source, pair_dates(current_date)), current_date)
-    sides = write_table(load_model(spark, model).predict(snapshots), folder, "scored_rows")
+    sides = write_table(load_model(spark, model, target).predict(snapshots), folder, "scored_rows")
     scored = residuals.with_errors(sides)
     verdicts, *_ = in_parallel(
         spark,
@@ -73,12 +104,13 @@ def monitor(
     )
     record_run(
         output,
-        f"report-{current_date}",
+        f"report-{target.name}-{current_date}",
         named_metrics(_as_pairs(scored.where(F.col("side") == CURRENT))),
         experiment=REPORTS,
         split_date=current_date,
         started_at=datetime.now(timezone.utc).replace(tzinfo=None).isoformat(),
         report_path=folder,
+        **asdict(target),
     )
     return _summary(sides, verdicts)
 
@@ -88,29 +120,35 @@ def publish_gauges(
 ) -> DataFrame:
     """Read the snapshots afresh and store the drift gauges of every split date, or of ``current_date``.
 
-    With a ``model``, its predictions are tested in place of any that the snapshots hold.
+    With a ``model``, its predictions are tested in place of any that the snapshots hold. A date whose pair of
+    snapshots is no longer complete loses its gauges.
     """
-    snapshots = read_validation_sets(spark, source, pair_dates(current_date) if current_date else None)
-    if model:
-        snapshots = load_model(spark, model).predict(snapshots)
-    return store_gauges(snapshots, output, [current_date] if current_date else None)
+    return refresh_gauges(spark, source, output, DRIFT_GAUGES, [current_date] if current_date else None, model)
 
 
-def store_gauges(snapshots: DataFrame, output: str, current_dates: list[date] | None = None) -> DataFrame:
-    """Replace the gauges of these split dates, or of all, and return the whole gauge table."""
-    return _replace_split_dates(snapshot_gauges(snapshots, current_dates), output, DRIFT_GAUGES)
+def refresh_gauges(
+    spark: SparkSession, source: str, output: str, table: Table, current_dates: list[date] | None, model: str | None
+) -> DataFrame:
+    """Replace a gauge table's rows for these split dates, or for all, and return the whole table."""
+    split_dates = None if current_dates is None else all_pair_dates(current_dates)
+    try:
+        snapshots = read_validation_sets(spark, source, split_dates)
+    except MissingSnapshotError:
+        if not has_table(spark, source, PUBLISHED_SNAPSHOTS):
+            raise
+        return replace_split_dates(empty_frame(spark, table.schema), output, table, current_dates)
+    if model:
+        loaded = load_model(spark, model, validation_target(spark, source, split_dates))
+        snapshots = materialize(loaded.predict(snapshots))
+    return replace_split_dates(snapshot_gauges(snapshots, current_dates), output, table, current_dates)
 
 
 def log_metrics(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Log the overall and per-category holdout errors of each split date's stored predictions."""
     pairs = _as_pairs(residuals.with_errors(read_validation_sets(spark, source)))
-    return _replace_split_dates(named_metrics(pairs, ["split_date"]), output, RUN_METRICS)
-
-
-def _replace_split_dates(rows: DataFrame, output: str, table: Table) -> DataFrame:
-    path = table_path(output, table.name)
-    write_partitions(rows, path, "split_date")
-    return read_or_empty(rows.sparkSession, path, table.schema)
+    path = table_path(output, RUN_METRICS.name)
+    write_partitions(named_metrics(pairs, ["split_date"]), path, "split_date")
+    return read_or_empty(spark, path, RUN_METRICS.schema)
 
 
 def _as_pairs(scored: DataFrame) -> DataFrame:
@@ -138,12 +176,5 @@ def _summary(sides: DataFrame, verdicts: DataFrame) -> DataFrame:
         )
     )
     gauges = dataset_drift(verdicts).first()
-    prediction_drifted = verdicts.where("column_name = 'prediction'").first().drifted
-    return per_side.withColumns(
-        {
-            "drifted_inputs": F.lit(gauges.drifted_columns - int(prediction_drifted)),
-            "prediction_drifted": F.lit(prediction_drifted),
-            "drift_share": F.lit(gauges.drift_share),
-            "dataset_drift": F.lit(gauges.dataset_drift),
-        }
-    )
+    names = ("drifted_inputs", "prediction_drifted", "drift_share", "dataset_drift")
+    return per_side.withColumns({name: F.lit(gauges[name]) for name in names})

@@ -4,14 +4,23 @@ All columns are melted and counted by value in one pass, so the number of Spark
 columns and a frequent value becomes one row. Nulls, NaN and infinities are left out of every statistic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import running_totals
-from shelfcast.operators.reshape import melt, melt_numbers, name_at, numeric_columns, stack, text_columns
+from shelfcast.operators.reshape import (
+    broadcast_if_few,
+    melt,
+    melt_numbers,
+    name_at,
+    numeric_columns,
+    stack,
+    text_columns,
+)
 from shelfcast.operators.sides import BASELINE, CURRENT
+from shelfcast.sources.workspace import materialize, materialize_counted
 
 # Terms of one distinct value. Each is null where a side has no values, and so are the statistics below.
 _VALUE_TERMS = {
@@ -20,8 +29,6 @@ _VALUE_TERMS = {
     "pooled_share": "try_divide(baseline + current, baseline_total + current_total)",
     "expected": "nullif(try_divide(baseline, baseline_total) * current_total, 0)",
     "inverse_sizes": "try_divide(1, baseline_total) + try_divide(1, current_total)",
-    "cdf_gap": "abs(try_divide(baseline_so_far, baseline_total) - try_divide(current_so_far, current_total))",
-    "deviation": "number - try_divide(baseline_sum_total, baseline_total)",
 }
 _DIVERGENCE = "IF({0} = 0, 0 * {1}, {0} * ln(2 * {0} / ({0} + {1})))"
 _STATISTICS = {
@@ -29,9 +36,6 @@ _STATISTICS = {
     "current_count": "sum(current)",
     "levels": "count_if(baseline + current > 0)",
     "new_levels": "count_if(baseline = 0 AND current > 0)",
-    "largest_gap": "max(cdf_gap)",
-    "area": "sum(cdf_gap * coalesce(next_value - number, 0))",
-    "baseline_std": "sqrt(sum(IF(baseline > 0, baseline_share * deviation * deviation, 0)))",
     "chi_square": "sum(pow(current - expected, 2) / expected)",
     "z": """max(abs(baseline_share - current_share)
                 / coalesce(nullif(sqrt(pooled_share * (1 - pooled_share) * inverse_sizes), 0), 1))""",
@@ -39,27 +43,54 @@ _STATISTICS = {
                         + {_DIVERGENCE.format("current_share", "baseline_share")}) / 2""",
 }
 
+# The terms and statistics that need each column's values in order.
+_ORDERED_TERMS = {
+    "cdf_gap": "abs(try_divide(baseline_so_far, baseline_total) - try_divide(current_so_far, current_total))",
+    "deviation": "number - try_divide(baseline_sum_total, baseline_total)",
+}
+_ORDERED_STATISTICS = {
+    "largest_gap": "max(cdf_gap)",
+    "area": "sum(cdf_gap * coalesce(next_value - number, 0))",
+    "baseline_std": "sqrt(sum(IF(baseline > 0, baseline_share * deviation * deviation, 0)))",
+}
 
-def compare_distributions(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+# Gives rows their ``side`` and the ``by`` keys of their comparison, once for each comparison they are part of.
+ToSides = Callable[[DataFrame], DataFrame]
+
+
+def compare_distributions(
+    sides: DataFrame, by: Sequence[str] = (), to_sides: ToSides | None = None, ordered: bool = True
+) -> DataFrame:
     """One row per numeric or text column of ``sides``, and per group of ``by``, with all test statistics.
 
-    These are the value counts of both sides, the distinct ``levels`` and those new in the current side, the
-    ``largest_gap`` and ``area`` between the distribution functions, ``baseline_std``, ``chi_square``, the
-    two-proportion ``z`` and the Jensen-Shannon ``divergence``. Rows with a null ``by`` key are left out.
+    These are the value counts of both sides, the distinct ``levels`` and those new in the current side,
+    ``chi_square``, the two-proportion ``z`` and the Jensen-Shannon ``divergence``. If ``ordered``, a sort adds
+    the ``largest_gap`` and ``area`` between the distribution functions, and ``baseline_std``.
+
+    With ``to_sides`` the rows have no side yet. They are counted first and only their counts are given one, so a
+    row is melted once however many comparisons it is in. Rows with a null ``by`` key are left out.
     """
     numbers, texts = numeric_columns(sides, by), text_columns(sides, [*by, "side"])
     keys = [*by, "position"]
-    counts = _count_values(sides, by, numbers, texts).withColumn("baseline_sum", F.expr("number * baseline"))
+    counts = _count_values(sides, by, numbers, texts, to_sides)
+    terms, statistics = _VALUE_TERMS, _STATISTICS
+    if ordered:
+        counts = counts.withColumn("baseline_sum", F.expr("number * baseline"))
+        counts = running_totals(counts, keys, ["number", "text"], [BASELINE, CURRENT, "baseline_sum"])
+        terms, statistics = terms | _ORDERED_TERMS, statistics | _ORDERED_STATISTICS
+    else:
+        counts = materialize(counts)
+        totals = counts.groupBy(*keys).agg(*(F.sum(side).alias(f"{side}_total") for side in (BASELINE, CURRENT)))
+        counts = counts.join(broadcast_if_few(*materialize_counted(totals)), keys)
     return (
-        running_totals(counts, keys, ["number", "text"], [BASELINE, CURRENT, "baseline_sum"])
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _VALUE_TERMS.items()))
+        counts.selectExpr("*", *(f"{sql} AS {name}" for name, sql in terms.items()))
         .groupBy(*keys)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _STATISTICS.items()))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items()))
         .select(
             *by,
             name_at(numbers + texts).alias("column_name"),
             (F.col("position") < len(numbers)).alias("is_numeric"),
-            *_STATISTICS,
+            *statistics,
         )
     )
 
@@ -75,12 +106,14 @@ def without_continuous_columns(sides: DataFrame, levels: int) -> DataFrame:
     return sides.drop(*(numbers[position] for position, count in estimates.collect() if count > 10 * levels))
 
 
-def _count_values(sides: DataFrame, by: Sequence[str], numbers: list[str], texts: list[str]) -> DataFrame:
+def _count_values(
+    sides: DataFrame, by: Sequence[str], numbers: list[str], texts: list[str], to_sides: ToSides | None
+) -> DataFrame:
     """Rows per column and value on each side. Missing values keep a row of zeros, and so their column."""
-    keep = [*by, "side"]
+    keep = by if to_sides else [*by, "side"]
     counts = [
-        _count_per_side(melt_numbers(sides, keep, numbers), by).withColumnRenamed("value", "number"),
-        _count_per_side(melt(sides, keep, texts, "string"), by)
+        _count_per_side(melt_numbers(sides, keep, numbers), by, to_sides).withColumnRenamed("value", "number"),
+        _count_per_side(melt(sides, keep, texts, "string"), by, to_sides)
         .withColumnRenamed("value", "text")
         .withColumn("position", F.expr(f"position + {len(numbers)}")),
     ]
@@ -91,6 +124,9 @@ def _count_values(sides: DataFrame, by: Sequence[str], numbers: list[str], texts
     return stack(counts)
 
 
-def _count_per_side(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = (f"count(IF(side = '{side}', value, NULL)) AS {side}" for side in (BASELINE, CURRENT))
-    return values.groupBy(*by, "position", "value").agg(*map(F.expr, counts))
+def _count_per_side(values: DataFrame, by: Sequence[str], to_sides: ToSides | None) -> DataFrame:
+    keys, count = [*by, "position", "value"], "count(IF(side = '{side}', value, NULL))"
+    if to_sides:
+        values = to_sides(values.groupBy(*keys).agg(F.count("value").alias("copies")))
+        count = "sum(IF(side = '{side}', copies, 0))"
+    return values.groupBy(*keys).agg(*(F.expr(count.format(side=side)).alias(side) for side in (BASELINE, CURRENT)))

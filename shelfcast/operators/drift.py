@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.significance import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from shelfcast.functions.values import snap_to_zero
-from shelfcast.operators.distributions import compare_distributions, without_continuous_columns
+from shelfcast.operators.distributions import ToSides, compare_distributions, without_continuous_columns
 
 P_VALUE_THRESHOLD = 0.05
 DISTANCE_THRESHOLD = 0.1
@@ -78,7 +78,7 @@ def jensen_shannon(sides: DataFrame) -> DataFrame:
     return _jensen_shannon().report(_categorical_statistics(sides), "levels")
 
 
-def column_drift(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def column_drift(sides: DataFrame, by: Sequence[str] = (), to_sides: ToSides | None = None) -> DataFrame:
     """A verdict per column, and per group of ``by``, from the test that fits its type, levels and size."""
     is_small = F.col("baseline_count") <= SMALL_SAMPLE
     verdict = (
@@ -90,14 +90,14 @@ def column_drift(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .otherwise(_chi_square().verdict("chi_square"))
     )
     return (
-        compare_distributions(sides, by)
+        compare_distributions(sides, by, to_sides)
         .withColumn("verdict", verdict)
         .select(*by, "column_name", "baseline_count", "current_count", "levels", "verdict.*")
     )
 
 
 def _categorical_statistics(sides: DataFrame) -> DataFrame:
-    return compare_distributions(without_continuous_columns(sides, FEW_LEVELS)).where(~_is_continuous())
+    return compare_distributions(without_continuous_columns(sides, FEW_LEVELS), ordered=False).where(~_is_continuous())
 
 
 def _is_continuous() -> Column:

@@ -2,15 +2,16 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import sql_text
-from shelfcast.functions.values import flag, merge_group
+from shelfcast.functions.values import finite, flag, merge_group
 from shelfcast.operators.drift import column_drift
 from shelfcast.operators.reshape import name_at, numeric_columns
-from shelfcast.operators.sides import BASELINE, CURRENT, as_sides, pair_dates
+from shelfcast.operators.sides import BASELINE, CURRENT, all_pair_dates
 from shelfcast.settings import SNAPSHOT_INTERVAL
 from shelfcast.sources.workspace import materialize
 
@@ -27,21 +28,41 @@ def dataset_drift(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return verdicts.groupBy(*by).agg(
         F.count("*").cast("int").alias("column_count"),
         F.count_if("drifted").cast("int").alias("drifted_columns"),
+        F.expr("int(count_if(drifted AND column_name != 'prediction')) AS drifted_inputs"),
+        F.expr("bool_or(drifted AND column_name = 'prediction') AS prediction_drifted"),
         share.alias("drift_share"),
         flag(share >= DATASET_DRIFT_SHARE).alias("dataset_drift"),
     )
 
 
+def snapshot_verdicts(snapshots: DataFrame, current_dates: Collection[date]) -> DataFrame:
+    """``column_drift`` of each of these snapshots against the one a week before. Each is melted once."""
+    to_sides = partial(_as_pairs, current_dates=current_dates)
+    return column_drift(of_pairs(snapshots, current_dates), ["split_date"], to_sides)
+
+
 def snapshot_gauges(snapshots: DataFrame, current_dates: Collection[date] | None = None) -> DataFrame:
-    """The gauges of every snapshot, or of those of ``current_dates``, that has one a week before."""
-    pairs = _as_pairs(snapshots, _paired_dates(snapshots, current_dates))
-    sizes = pairs.groupBy("split_date").agg(
-        F.date_sub("split_date", SNAPSHOT_INTERVAL.days).alias("baseline_date"),
-        F.count_if(F.col("side") == CURRENT).alias("current_rows"),
-        F.count_if(F.col("side") == BASELINE).alias("baseline_rows"),
+    """The gauges of every snapshot, or of those of ``current_dates``, that has one a week before.
+
+    Beside them stand both snapshots' sizes and the current one's mean target and prediction, as far as it has them.
+    """
+    scores = [name for name in ("target", "prediction") if name in snapshots.columns]
+    wanted = snapshots if current_dates is None else of_pairs(snapshots, current_dates)
+    means = (F.avg(finite(name)).alias(f"{name}_mean") for name in scores)
+    summaries = materialize(wanted.groupBy("split_date").agg(F.count("*").alias("current_rows"), *means))
+    baselines = summaries.select(
+        F.date_add("split_date", SNAPSHOT_INTERVAL.days).alias("split_date"),
+        F.col("split_date").alias("baseline_date"),
+        F.col("current_rows").alias("baseline_rows"),
     )
-    gauges = dataset_drift(column_drift(pairs, ["split_date"]), ["split_date"])
-    return sizes.join(F.broadcast(gauges), "split_date")  # One row per date.
+    gauges = dataset_drift(snapshot_verdicts(snapshots, _paired_dates(summaries, current_dates)), ["split_date"])
+    # Each of the three has one row per date.
+    return gauges.join(F.broadcast(summaries), "split_date").join(F.broadcast(baselines), "split_date")
+
+
+def of_pairs(snapshots: DataFrame, current_dates: Collection[date]) -> DataFrame:
+    """The rows of these snapshots and of those a week before them."""
+    return snapshots.where(F.col("split_date").isin(all_pair_dates(current_dates)))
 
 
 def approximate_gaps(snapshots: DataFrame) -> DataFrame:
@@ -87,17 +108,15 @@ def _quantile_grids(snapshots: DataFrame, columns: list[str]) -> DataFrame:
 
 def _paired_dates(snapshots: DataFrame, among: Collection[date] | None = None) -> list[date]:
     """The split dates that have a snapshot a week before. The calendar bounds the collected list."""
-    dates = snapshots.select("split_date")
-    if among is not None:
-        dates = dates.where(F.col("split_date").isin([day for current in among for day in pair_dates(current)]))
-    stored = {day for (day,) in dates.distinct().dropna().collect()}
+    stored = {day for (day,) in snapshots.select("split_date").distinct().dropna().collect()}
     return sorted(day for day in stored if day - SNAPSHOT_INTERVAL in stored and (among is None or day in among))
 
 
-def _as_pairs(snapshots: DataFrame, current_dates: list[date]) -> DataFrame:
+def _as_pairs(snapshots: DataFrame, current_dates: Collection[date]) -> DataFrame:
     """Each row once per pair it belongs to, with its ``side`` and the pair's current date as ``split_date``."""
-    baselines = snapshots.where(F.col("split_date").isin([day - SNAPSHOT_INTERVAL for day in current_dates]))
-    return as_sides(
-        baselines.withColumn("split_date", F.date_add("split_date", SNAPSHOT_INTERVAL.days)),
-        snapshots.where(F.col("split_date").isin(current_dates)),
+    days_ahead = F.when(F.col("side") == BASELINE, SNAPSHOT_INTERVAL.days).otherwise(0)
+    return (
+        snapshots.withColumn("side", F.explode(F.lit([BASELINE, CURRENT])))
+        .withColumn("split_date", F.date_add("split_date", days_ahead))
+        .where(F.col("split_date").isin(list(current_dates)))
     )

@@ -1,5 +1,6 @@
 """The two sides that monitoring compares, held in one frame with a ``side`` column."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,11 @@ def pair_dates(current_date: date) -> list[date]:
     return [current_date - SNAPSHOT_INTERVAL, current_date]
 
 
+def all_pair_dates(current_dates: Iterable[date]) -> list[date]:
+    """``pair_dates`` of several snapshots, each date once."""
+    return sorted({day for current_date in current_dates for day in pair_dates(current_date)})
+
+
 def as_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Any two frames with the same columns as the two sides."""
     return baseline.withColumn("side", F.lit(BASELINE)).unionByName(current.withColumn("side", F.lit(CURRENT)))

@@ -50,7 +50,8 @@ def test_the_fitting_test_finds_a_shift_and_nothing_in_equal_sides(spark, many_t
         *((test, False) for test in [*tests, "none"]),
         *((test, test != "none") for test in [*tests, "none"]),
     ]
-    assert sorted(dataset_drift(verdicts, ["case"]).collect()) == [("same", 4, 0, 0, 0), ("shifted", 4, 3, 75, 1)]
+    gauges = sorted(dataset_drift(verdicts, ["case"]).collect())
+    assert gauges == [("same", 4, 0, 0, False, 0, 0), ("shifted", 4, 3, 3, False, 75, 1)]
 
 
 def test_every_column_is_reported_even_without_rows(spark):

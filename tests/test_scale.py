@@ -2,12 +2,15 @@
 
 import re
 
-from shelfcast.jobs.prepare import read_model_data
+from shelfcast.jobs.monitor import publish_gauges
+from shelfcast.jobs.prepare import prepare_demand, read_model_data
+from shelfcast.jobs.split import import_snapshots
 from shelfcast.operators.labels import add_target
 from shelfcast.operators.orders import order_fact, sold_items
-from shelfcast.plans import accuracy, monitoring, profiling
+from shelfcast.plans import accuracy, drift, monitoring, profiling
+from shelfcast.session import session_settings
 from shelfcast.sources.tables import Shop, read_shop
-from tests.support import physical_plan, spark_settings
+from tests.support import executed_plans, physical_plan
 
 # Shrinks Spark's size thresholds so that it plans these small tables as it would plan large ones.
 AS_IF_LARGE = {
@@ -35,21 +38,21 @@ def test_joins_split_a_product_and_a_customer_with_a_third_of_the_rows(spark):
         ids.selectExpr(f"{own_id} AS customer_id", "'SP' AS customer_state", "'santos' AS customer_city"),
     )
     # Without being forced, too: a session that the library did not build gets the same plan.
-    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
         fact = order_fact(shop)
         assert len(fact.collect()) == 60_000
     assert set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", physical_plan(fact))) == {"product_id", "customer_id"}
 
 
 def test_the_period_reaches_the_scan_and_notes_are_not_read(spark, tiny_dir):
-    with spark_settings(spark, FULL_PLAN_TEXT):
+    with session_settings(spark, FULL_PLAN_TEXT):
         plan = physical_plan(sold_items(read_shop(spark, tiny_dir)))
     assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01" in plan
     assert "order_note" not in plan
 
 
 def test_the_regression_report_reads_three_of_157_columns(spark, tiny_dir):
-    with spark_settings(spark, FULL_PLAN_TEXT):
+    with session_settings(spark, FULL_PLAN_TEXT):
         plan = physical_plan(monitoring.regression_quality(spark, tiny_dir))
     assert "ReadSchema: struct<split_date:date,prediction:double,target:double>" in plan
     assert "In(split_date, [2018-04-24,2018-05-01])" in plan
@@ -66,3 +69,36 @@ def test_twelve_average_windows_need_one_scan(spark, tiny_dir):
 
 def test_top_values_are_limited_before_their_shuffle(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", physical_plan(profiling.top_value_shares(spark, tiny_dir)))
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    lines = (line for plan in plans for line in plan.split("== Initial Plan ==")[0].splitlines())
+    return [line for line in lines if "FileScan" in line and table in line]
+
+
+def test_preparation_reads_the_order_lines_once_per_table_and_pushes_its_selection_down(spark, tiny_dir, output):
+    with executed_plans(spark) as plans:
+        prepare_demand(spark, tiny_dir, output)
+    scans = [scan for scan in scans_of("order-lines", plans) if "struct<>" not in scan]
+    (first_purchases,) = (scan for scan in scans if "customer_id" in scan)
+    assert len(scans) == 3 and "sales_value" not in first_purchases
+    assert sum("EqualTo(customer_city,sao paulo)" in scan for scan in scans) == 1
+
+
+def test_importing_snapshots_reads_their_features_once_for_all_dates(spark, tiny_dir, output):
+    with executed_plans(spark) as plans:
+        assert import_snapshots(spark, tiny_dir, output).count() == 4
+    scans = scans_of("validation_snapshots", plans)
+    assert len(scans) == 3 and sum("year_min" in scan for scan in scans) == 1
+
+
+def test_the_gauges_melt_each_snapshot_once(spark, tiny_dir, output):
+    with executed_plans(spark) as plans:
+        publish_gauges(spark, tiny_dir, output)
+    assert sum("year_min" in scan for scan in scans_of("validation_snapshots", plans)) == 1
+
+
+def test_categorical_drift_tests_sort_nothing(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        drift.drift_chi_square(spark, tiny_dir).collect()
+    assert plans and not any("rangepartitioning" in plan for plan in plans)
