@@ -3,6 +3,7 @@
 Both tables are partitioned by month, and only the months that a change touches are rewritten.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,40 @@ from shelfcast.functions.dates import month_label
 from shelfcast.operators import feed
 from shelfcast.operators.measures import OrderLines
 from shelfcast.operators.orders import flagged_lines, sold_items
-from shelfcast.operators.reshape import broadcast_if_few
+from shelfcast.operators.reshape import broadcast_if_few, stack
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, Period
 from shelfcast.sources.partitioned import PartitionedTable
-from shelfcast.sources.schemas import BIGINT, ORDER_FEED, ORDERS_BY_WEEK, ORDERS_WITH_NOTES, STRING, TIMESTAMP
-from shelfcast.sources.tables import Shop, read_extra_holidays, read_shop, read_table, write_table
+from shelfcast.sources.schemas import (
+    BIGINT,
+    CUSTOMERS,
+    EXTRA_HOLIDAYS,
+    ITEMS,
+    ORDER_FEED,
+    ORDERS_BY_WEEK,
+    ORDERS_WITH_NOTES,
+    PRODUCTS,
+    STRING,
+    TIMESTAMP,
+)
+from shelfcast.sources.tables import (
+    Shop,
+    has_table,
+    read_extra_holidays,
+    read_or_empty,
+    read_shop,
+    read_table,
+    table_files,
+    table_path,
+    write_table,
+)
 from shelfcast.sources.workspace import materialize, materialize_counted
 
 MONTH_PARTITION = "purchase_month"
 
 ACCEPTED_LINES = "accepted_feed_lines"
 REFUSED_LINES = "refused_feed_lines"
+INCLUDED_FILES = "weekly_demand_files"
 CURRENT_ORDERS = ORDERS_WITH_NOTES.extended(
     "current_orders", change=STRING, feed_id=BIGINT, received_at=TIMESTAMP, purchase_month=STRING
 )
@@ -50,22 +73,34 @@ def refresh_demand(
 ) -> DataFrame:
     """Merge the order feed and bring the stored weekly demand up to date, as a full rebuild would.
 
-    The weekly table is refreshed before the orders are. Until both are done the feed's changes stay pending,
-    so a run that is stopped at any point can simply be repeated.
+    The files that the table includes are recorded. Series are rebuilt where orders changed or item files
+    arrived, and everything is if the period or any other file of items, products, customers or holidays changed.
+
+    The weekly table is refreshed first. Until the orders and that record follow, the changes stay pending, so a
+    run that is stopped at any point can simply be repeated.
     """
+    # Listed before the tables are read: a file that arrives in between is then merely included twice.
+    inputs = materialize(_input_files(spark, source, period))
     shop, extra_holidays = read_shop(spark, source), read_extra_holidays(spark, source)
     orders, accepted = _orders_and_accepted_lines(spark, source, output)
-    stored_orders = orders.read()
+    changes = materialize(feed.pending_changes(orders.read(), accepted))
+    merged = shop._replace(orders=feed.apply_changes(orders.read(), changes))
     weekly = PartitionedTable(spark, output, CURRENT_WEEKLY_DEMAND, MONTH_PARTITION)
-    if not weekly.is_created():
-        lines = OrderLines(flagged_lines(shop._replace(orders=stored_orders), extra_holidays, period))
+
+    included = read_or_empty(spark, table_path(output, INCLUDED_FILES), inputs.schema)
+    arrived, is_item_file = inputs.exceptAll(included), F.col("table_name") == ITEMS.name
+    changed = [shop._replace(orders=feed.both_versions(changes))]
+    if weekly.is_created() and included.exceptAll(inputs).union(arrived.where(~is_item_file)).isEmpty():
+        if late_files := [row.path for row in arrived.collect()]:
+            changed.append(merged._replace(items=read_table(spark, source, ITEMS, late_files)))
+    else:
+        write_table(inputs.limit(0), output, INCLUDED_FILES)
+        lines = OrderLines(flagged_lines(shop._replace(orders=orders.read()), extra_holidays, period))
         weekly.create(_by_month(lines.measures(SERIES_WEEK), WEEK))
 
-    changes = materialize(feed.pending_changes(stored_orders, accepted))
-    stale = _stale_series(shop._replace(orders=feed.both_versions(changes)), period)
-    merged = shop._replace(orders=feed.apply_changes(stored_orders, changes))
-    _rebuild_series(weekly, stale, flagged_lines(merged, extra_holidays, period))
+    _rebuild_series(weekly, _stale_series(changed, period), flagged_lines(merged, extra_holidays, period))
     _store_changes(orders, changes)
+    write_table(inputs, output, INCLUDED_FILES)
     return weekly.read().drop(MONTH_PARTITION)
 
 
@@ -103,12 +138,20 @@ def _store_changes(orders: PartitionedTable, changes: DataFrame) -> None:
     orders.replace(months, _by_month(feed.apply_changes(orders.read(months), changes)))
 
 
-def _stale_series(changed: Shop, period: Period) -> DataFrame:
-    """The series that the changed orders leave or enter, each with the first week affected.
+def _input_files(spark: SparkSession, source: str, period: Period) -> DataFrame:
+    """The files that the weekly demand is made from, apart from the orders, each with the period used."""
+    tables = [ITEMS, PRODUCTS, CUSTOMERS, *([EXTRA_HOLIDAYS] if has_table(spark, source, EXTRA_HOLIDAYS) else [])]
+    listings = (table_files(spark, source, table).withColumn("table_name", F.lit(table.name)) for table in tables)
+    return stack(listings).withColumns({name: F.lit(day) for name, day in asdict(period).items()})
+
+
+def _stale_series(changed: list[Shop], period: Period) -> DataFrame:
+    """The series that changed orders and late items leave or enter, each with the first week affected.
 
     Later weeks are stale too, because a customer's first purchase may have moved; earlier ones cannot be.
     """
-    first_weeks = sold_items(changed, period).groupBy(*SERIES).agg(F.min(WEEK).alias("stale_from"))
+    sold = stack(sold_items(shop, period).select(*SERIES_WEEK) for shop in changed)
+    first_weeks = sold.groupBy(*SERIES).agg(F.min(WEEK).alias("stale_from"))
     return broadcast_if_few(*materialize_counted(first_weeks))
 
 

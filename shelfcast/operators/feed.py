@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PURCHASED_AT
 from shelfcast.functions.csv_text import field_text, is_well_formed, split_fields, strict_timestamp
+from shelfcast.operators.reshape import mentioned_in
+from shelfcast.sources.schemas import ORDERS
 
 OK = "ok"
 
@@ -78,10 +80,10 @@ def as_uncorrected(orders: DataFrame) -> DataFrame:
 def pending_changes(orders: DataFrame, accepted: DataFrame) -> DataFrame:
     """The winning lines that are newer than what ``orders`` holds; older and repeated lines drop out.
 
-    Each has its kind of ``change`` and the ``previous`` version of its order, null for a new order.
+    Each has its kind of ``change`` and the ``previous`` version of its order, null for a new order. That is
+    without the note, the widest column by far, which is therefore not read.
     """
-    # Narrowing the orders first lets Spark broadcast a small feed's ids instead of shuffling all orders.
-    mentioned = orders.join(accepted.select("order_id").distinct(), "order_id", "left_semi")
+    mentioned = mentioned_in(orders.drop("order_note"), accepted, "order_id")
     previous = mentioned.select("order_id", F.struct("*").alias("previous"))
     is_newer = "previous.feed_id IS NULL OR (received_at, feed_id) > (previous.received_at, previous.feed_id)"
     was_exported = F.col("previous.change").isin(KEPT, UPDATED)
@@ -100,6 +102,6 @@ def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def both_versions(changes: DataFrame) -> DataFrame:
-    """The orders of ``pending_changes`` as they were and as they will be."""
+    """The orders of ``pending_changes`` as they were and as they will be, without their notes."""
     before = changes.where("previous IS NOT NULL").select("previous.*")
-    return before.select(*FEED_FIELDS).union(changes.select(*FEED_FIELDS))
+    return before.select(*ORDERS.schema.names).union(changes.select(*ORDERS.schema.names))

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from shelfcast.functions import sql_text
 from shelfcast.functions.sql_text import quoted
+from shelfcast.sources.workspace import materialize_counted
 
 BROADCAST_ROWS = 200_000
 
@@ -70,6 +71,11 @@ def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(df) if row_count <= BROADCAST_ROWS else df
 
 
+def mentioned_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in ``batch``. While those keys are few, it is not shuffled."""
+    return table.join(broadcast_if_few(*materialize_counted(batch.select(key).distinct())), key, "left_semi")
+
+
 def _on_all_cores(df: DataFrame) -> DataFrame:
     """Spread rows that come from too few files to keep all cores busy."""
     cores = df.sparkSession.sparkContext.defaultParallelism

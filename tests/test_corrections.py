@@ -51,7 +51,7 @@ def merge(spark, shop, output) -> list:
 
 
 def data_files(output: str, table: str) -> set[Path]:
-    return set(Path(table_path(output, table)).glob("purchase_month=*/*.parquet"))
+    return set(Path(table_path(output, table)).glob("purchase_month=*/*/*.parquet"))
 
 
 def test_a_stopped_or_repeated_merge_loses_and_doubles_no_order(spark, shop, output, monkeypatch):
@@ -80,4 +80,17 @@ def test_a_later_correction_rewrites_only_its_own_months(spark, shop, output):
     deliver(shop, ORDER_FEED, [(5, datetime(2018, 6, 9), "g.csv", "late,ana,paid,,")])
     assert refresh(spark, shop, output) == REFRESHED[:-1]
     replaced = before - data_files(output, corrections.CURRENT_WEEKLY_DEMAND.name)
-    assert {path.parent.name for path in replaced} == {"purchase_month=2018-05"}
+    assert {path.parents[1].name for path in replaced} == {"purchase_month=2018-05"}
+
+
+def test_items_that_come_after_their_order_and_new_products_are_counted(spark, shop, output):
+    refresh(spark, shop, output)
+    before = data_files(output, corrections.CURRENT_WEEKLY_DEMAND.name)
+    deliver(shop, ITEMS, [("late", "ball", 10.0, 1.0), ("o0", "kite", 5.0, 1.0)])
+    with_late_item = [*REFRESHED[:-1], (date(2018, 5, 7), "sao paulo", 2, 0.0)]
+    assert refresh(spark, shop, output) == with_late_item
+    replaced = before - data_files(output, corrections.CURRENT_WEEKLY_DEMAND.name)
+    assert {path.parents[1].name for path in replaced} == {"purchase_month=2018-05"}
+
+    deliver(shop, PRODUCTS, [("kite", "toys", 50.0)])
+    assert refresh(spark, shop, output) == [(date(2018, 1, 1), "santos", 2, 0.5), *with_late_item[1:]]
