@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.columns import CATEGORY, WEEK
+from shelfcast.columns import CATEGORY, SERIES_WEEK, UNITS, WEEK
 from shelfcast.functions import errors
-from shelfcast.functions.dates import month_label
 from shelfcast.operators.accuracy import pair_with_actuals
 from shelfcast.operators.baselines import ACTUAL
-from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.operators.reshape import stack
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, ISSUED_FORECASTS, STRING, WEEKLY_HISTORY, Table, struct
-from shelfcast.sources.tables import read_table_stream, write_table
-from shelfcast.streaming.runner import add_to_totals, start_stream
+from shelfcast.sources.tables import read_or_empty, read_table_stream, table_path, write_partitions, write_table
+from shelfcast.streaming.runner import start_stream
 
+# A row is either a forecast or an actual, and null in the other's columns.
+RECEIVED_ROWS = ISSUED_FORECASTS.extended("received_forecasts_and_actuals", sales_amount_sum=BIGINT, batch_id=BIGINT)
 ERROR_TOTALS = Table(
     "error_totals",
     struct(
@@ -24,8 +25,6 @@ ERROR_TOTALS = Table(
         zero_actuals=BIGINT,
         squared_error=DOUBLE,
         percentage_error=DOUBLE,
-        batch_id=BIGINT,
-        forecast_month=STRING,
     ),
 )
 METHOD_ACCURACY = Table(
@@ -47,26 +46,29 @@ def track_accuracy(
 ) -> StreamingQuery:
     """Keep ``method_accuracy``, the RMSE and MAPE per category and method, up to date.
 
-    A forecast may come any time before or after its actual, so the stream-stream join has no watermark and
-    keeps both sides in Spark's state store, which ``build_session`` puts in RocksDB.
+    A forecast may come any time before or after its actual. Both are stored by week, and a batch computes the
+    errors of its own weeks again. So no row is ever too late, and the stream itself keeps no state.
     """
-    totals = PartitionedTable(spark, output, ERROR_TOTALS, "forecast_month")
-    keys = [WEEK, CATEGORY, "method"]
+    received_path, totals_path = (table_path(output, table.name) for table in (RECEIVED_ROWS, ERROR_TOTALS))
 
-    def add(pairs: DataFrame, batch_id: int) -> None:
-        batch_totals = pairs.groupBy(*keys).agg(
+    def refresh(rows: DataFrame, batch_id: int) -> None:
+        batch = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", WEEK)
+        write_partitions(batch, received_path, WEEK, "batch_id")
+        weeks = [week for (week,) in rows.select(WEEK).distinct().collect()]  # Bounded by the calendar.
+        received = read_or_empty(spark, received_path, RECEIVED_ROWS.schema).where(F.col(WEEK).isin(weeks))
+        pairs = pair_with_actuals(received, received)
+        totals = pairs.groupBy(WEEK, CATEGORY, "method").agg(
             F.count("*").alias("pairs"),
             errors.zero_actuals(ACTUAL).alias("zero_actuals"),
             F.sum(errors.squared_error(ACTUAL, "forecast")).alias("squared_error"),
             F.sum(errors.percentage_error(ACTUAL, "forecast")).alias("percentage_error"),
-            month_label(WEEK).alias("forecast_month"),
         )
-        add_to_totals(totals, batch_totals, keys, batch_id)
-        write_table(_accuracy(totals.read()), output, METHOD_ACCURACY.name)
+        write_partitions(totals.hint("rebalance", WEEK), totals_path, WEEK)
+        write_table(_accuracy(read_or_empty(spark, totals_path, ERROR_TOTALS.schema)), output, METHOD_ACCURACY.name)
 
     forecasts = read_table_stream(spark, source, ISSUED_FORECASTS, files_per_batch)
-    actuals = read_table_stream(spark, source, WEEKLY_HISTORY, files_per_batch)
-    return start_stream(pair_with_actuals(forecasts, actuals), "accuracy", output, add, interval)
+    actuals = read_table_stream(spark, source, WEEKLY_HISTORY, files_per_batch).select(*SERIES_WEEK, UNITS)
+    return start_stream(stack([forecasts, actuals]), "accuracy", output, refresh, interval)
 
 
 def _accuracy(totals: DataFrame) -> DataFrame:

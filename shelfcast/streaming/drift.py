@@ -1,38 +1,84 @@
-"""Keeping the drift gauges current while snapshot rows arrive."""
+"""Keeping the drift gauges current while snapshots arrive, in a snapshot store or as rows of a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.jobs.monitor import store_gauges
+from shelfcast.jobs.monitor import DRIFT_GAUGES, MODEL_GAUGES, refresh_gauges
 from shelfcast.settings import SNAPSHOT_INTERVAL
-from shelfcast.sources.schemas import BIGINT, VALIDATION_SNAPSHOTS
-from shelfcast.sources.tables import read_or_empty, read_table_stream, table_path, write_partitions
+from shelfcast.sources import files
+from shelfcast.sources.schemas import VALIDATION_SNAPSHOTS, Table
+from shelfcast.sources.snapshots import PUBLISHED_SNAPSHOTS
+from shelfcast.sources.tables import has_table, read_table_stream, table_path, write_partitions
 from shelfcast.streaming.runner import start_stream
 
-RECEIVED_SNAPSHOTS = VALIDATION_SNAPSHOTS.extended("received_snapshots", batch_id=BIGINT)
+HOURLY = "1 hour"
 
 
 def watch_drift(
     spark: SparkSession,
     source: str,
     output: str,
-    interval: str | None = "1 hour",
+    model: str | None = None,
+    interval: str | None = HOURLY,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Refresh the drift gauges of every pair of snapshots that received rows, hourly by default.
+    """Refresh the drift gauges of every pair of snapshots that changed, hourly by default.
 
-    Exact tests need all of a snapshot's rows, so they are kept by split date. However late a row is, only
-    the two pairs that it belongs to are read again.
+    ``source`` is a snapshot store, or a folder whose ``validation_snapshots`` table receives rows. Exact tests
+    need all of a snapshot's rows, so those are kept by split date; however late one is, only the two pairs that
+    it belongs to are read again. With a ``model``, its predictions are tested in place of any logged ones.
     """
-    path = table_path(output, RECEIVED_SNAPSHOTS.name)
+    if has_table(spark, source, PUBLISHED_SNAPSHOTS):
+        return _follow_store(spark, source, output, DRIFT_GAUGES, model, interval, files_per_batch)
+    received = files.join(output, "received")
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
+        path = table_path(received, VALIDATION_SNAPSHOTS.name)
         write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "split_date", "batch_id")
-        received = read_or_empty(spark, path, RECEIVED_SNAPSHOTS.schema)
-        touched = received.where(F.col("batch_id") == batch_id).select("split_date").distinct().dropna()
-        current_dates = [day for (own,) in touched.collect() for day in (own, own + SNAPSHOT_INTERVAL)]
-        store_gauges(received.drop("batch_id"), output, current_dates)
+        _refresh_pairs_of(spark, rows, received, output, DRIFT_GAUGES, model)
 
     snapshots = read_table_stream(spark, source, VALIDATION_SNAPSHOTS, files_per_batch)
     return start_stream(snapshots, "drift", output, refresh, interval)
+
+
+def watch_model(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: str,
+    interval: str | None = HOURLY,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Follow a snapshot store, score what is new or rewritten, and keep ``model_gauges`` current, hourly by default.
+
+    Each refresh takes the model that is then in Production for the store's target. Nothing is refitted.
+    """
+    return _follow_store(spark, source, output, MODEL_GAUGES, model, interval, files_per_batch)
+
+
+def _follow_store(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    gauges: Table,
+    model: str | None,
+    interval: str | None,
+    files_per_batch: int | None,
+) -> StreamingQuery:
+    """The stream is the store's record of finished writes, so no batch sees features without their labels."""
+
+    def refresh(published: DataFrame, _batch_id: int) -> None:
+        _refresh_pairs_of(spark, published, store, output, gauges, model)
+
+    published = read_table_stream(spark, store, PUBLISHED_SNAPSHOTS, files_per_batch)
+    return start_stream(published, gauges.name, output, refresh, interval)
+
+
+def _refresh_pairs_of(
+    spark: SparkSession, changed: DataFrame, source: str, output: str, gauges: Table, model: str | None
+) -> None:
+    touched = changed.select("split_date").distinct().dropna().collect()  # Bounded by the calendar.
+    if touched:
+        current_dates = sorted({day for (own,) in touched for day in (own, own + SNAPSHOT_INTERVAL)})
+        refresh_gauges(spark, source, output, gauges, current_dates, model)

@@ -9,6 +9,7 @@ from shelfcast.functions.dates import month_label
 from shelfcast.functions.values import finite_sum
 from shelfcast.jobs.corrections import MONTH_PARTITION, accept_lines, merge_lines, open_orders
 from shelfcast.operators.orders import sales_totals, sold_items
+from shelfcast.operators.reshape import mentioned_in
 from shelfcast.settings import MODELLING_PERIOD, Period
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import (
@@ -23,6 +24,7 @@ from shelfcast.sources.schemas import (
     series_table,
 )
 from shelfcast.sources.tables import Shop, read_table, read_table_stream
+from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.runner import add_to_totals, start_stream
 
 WEEKLY_SALES = series_table(
@@ -60,12 +62,15 @@ def total_arriving_items(
     """Add arriving item rows to ``weekly_sales``: units, value and freight per week and series.
 
     The stored table is the only state, so an item counts however late it comes. Each batch is joined to the
-    orders, products and customers as they are then, in a batch plan, where Spark can split hot keys.
+    orders, products and customers as they are then, in a batch plan, where Spark can split hot keys. Orders and
+    customers are first narrowed to the batch's own, so its shuffles follow its size and not the history's.
     """
     weekly_sales = PartitionedTable(spark, output, WEEKLY_SALES, MONTH_PARTITION)
 
     def add(items: DataFrame, batch_id: int) -> None:
         orders, products, customers = (read_table(spark, source, t) for t in (ORDERS, PRODUCTS, CUSTOMERS))
+        orders = materialize(mentioned_in(orders.drop("order_status"), items, "order_id"))
+        customers = mentioned_in(customers, orders, "customer_id")
         totals = (
             sold_items(Shop(orders, items, products, customers), period)
             .groupBy(*SERIES_WEEK)

@@ -5,9 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.register import load_model
 from shelfcast.jobs.score import score_upload_rows
-from shelfcast.sources.uploads import read_upload_stream
+from shelfcast.settings import NEXT_WEEKS_UNITS, Target
+from shelfcast.sources.uploads import read_overlooked_uploads, read_upload_stream
 from shelfcast.streaming.runner import start_stream
 
+OVERLOOKED_BATCH = -1
+
 
 def score_arriving_uploads(
     spark: SparkSession,
@@ -16,14 +19,22 @@ def score_arriving_uploads(
     model: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    target: Target = NEXT_WEEKS_UNITS,
 ) -> StreamingQuery:
     """Score each arriving upload exactly once with a saved model; a bad file is quarantined.
 
-    Each batch adds its own partition to ``upload_predictions`` and ``refused_uploads``.
+    Each batch adds its own partition to ``upload_predictions`` and ``refused_uploads``. Files that Spark's
+    stream cannot see share one more partition, which is renewed at the start and with every batch.
     """
-    loaded = load_model(spark, model)
+    loaded = load_model(spark, model, target)
+
+    def score_overlooked() -> None:
+        if (overlooked := read_overlooked_uploads(spark, source)) is not None:
+            score_upload_rows(overlooked, loaded, output, batch_id=OVERLOOKED_BATCH)
 
     def score(uploads: DataFrame, batch_id: int) -> None:
         score_upload_rows(uploads, loaded, output, batch_id=batch_id)
+        score_overlooked()
 
+    score_overlooked()
     return start_stream(read_upload_stream(spark, source, files_per_batch), "scoring", output, score, interval)

@@ -9,18 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.jobs.corrections import CURRENT_ORDERS, REFUSED_LINES
-from shelfcast.jobs.monitor import DRIFT_GAUGES
-from shelfcast.jobs.score import REFUSED_UPLOADS, UPLOAD_PREDICTIONS, score_uploads
+from shelfcast.jobs.monitor import DRIFT_GAUGES, MODEL_GAUGES, publish_gauges
+from shelfcast.jobs.register import register_saved_model
+from shelfcast.jobs.score import REFUSED_UPLOADS, UPLOAD_PREDICTIONS, score_table, score_uploads
+from shelfcast.jobs.split import store_snapshots
 from shelfcast.operators.feed import FEED_FIELDS
 from shelfcast.plans import streams_sql
 from shelfcast.plans.corrections_sql import PARSE_ORDER_FEED_SQL
 from shelfcast.sources import schemas
 from shelfcast.sources.schemas import Table
+from shelfcast.sources.snapshots import SnapshotStore
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.streaming import accuracy, drift, orders, runner, scoring
 from tests.awkward_tables import UPLOAD_HEADER, upload_line
 from tests.support import Stop, assert_matches_sql, assert_same_rows, deliver, duck, stored_rows
 
+# These tables arrive partitioned, as large ones do; the others as plain folders of files.
+PARTITION_COLUMNS = {schemas.VALIDATION_SNAPSHOTS.name: "split_date", schemas.ISSUED_FORECASTS.name: "method"}
+
 
 @pytest.fixture
 def run_with_a_stop(spark, data_dir, source, output, monkeypatch) -> Callable:
@@ -33,13 +39,21 @@ def run_with_a_stop(spark, data_dir, source, output, monkeypatch) -> Callable:
 
         return runner.start_stream(stream, name, folder, handle_then_stop, interval)
 
+    def send(table: Table, rows: list[dict]) -> None:
+        column = PARTITION_COLUMNS.get(table.name)
+        if column is None:
+            deliver(source, table, rows)
+            return
+        for value in {row[column] for row in rows}:
+            deliver(source, table, [row for row in rows if row[column] == value], **{column: value})
+
     def run(job, streamed: list[Table], static: tuple[Table, ...] = (), is_late=None, **options) -> None:
         rng = random.Random(5)
         late_rows = []
         for table in streamed:
             rows = stored_rows(data_dir, table.name)
             marked = [(is_late(row) if is_late else rng.random() < 0.5, row) for row in rows]
-            deliver(source, table, [row for late, row in marked if not late])
+            send(table, [row for late, row in marked if not late])
             late_rows.append([row for late, row in marked if late])
         for table in static:
             Path(table_path(source, table.name)).symlink_to(table_path(data_dir, table.name))
@@ -48,7 +62,7 @@ def run_with_a_stop(spark, data_dir, source, output, monkeypatch) -> Callable:
             patch.setattr(f"{job.__module__}.start_stream", start_and_stop)
             job(spark, source, output, interval=None, **options).awaitTermination()
         for table, rows in zip(streamed, late_rows):
-            deliver(source, table, rows)
+            send(table, rows)
         # The first restart repeats the stopped batch; the second makes sure that nothing is left over.
         for _ in range(2):
             job(spark, source, output, interval=None, **options).awaitTermination()
@@ -86,6 +100,31 @@ def test_late_snapshot_rows_update_both_their_pairs(spark, data_dir, output, run
     assert_matches_sql(read_table(spark, output, DRIFT_GAUGES), streams_sql.STREAM_DRIFT_SQL, data_dir)
 
 
+def test_the_model_monitor_follows_new_and_rewritten_snapshots(spark, data_dir, source, output, tmp_path, saved_model):
+    def catch_up() -> list:
+        drift.watch_model(spark, source, output, registry, interval=None).awaitTermination()
+        return sorted(read_table(spark, output, MODEL_GAUGES).collect())
+
+    registry, days = str(tmp_path / "registry"), [date(2018, 5, day) for day in (1, 8, 15)]
+    register_saved_model(spark, saved_model, registry, days[0], 1.0)
+    sets = store_snapshots(spark, data_dir, source, days).where("split = 'validation'")
+    sets = sorted(sets.selectExpr("split_date", "row_count", "label_sum / labelled_rows").collect())
+    gauges = catch_up()
+    expected = [(new[0], old[0], new[1], old[1], new[2]) for old, new in zip(sets, sets[1:])]
+    assert_same_rows([row[:5] for row in gauges], expected)
+    scored = score_table(spark, data_dir, output, registry).where("order_purchase_date >= '2018-05-15'")
+    assert gauges[0].prediction_mean == pytest.approx(scored.selectExpr("avg(prediction)").first()[0])
+
+    store = SnapshotStore(spark, source)
+    one_week = store.read([days[1]]).where("order_purchase_date = '2018-06-04'").checkpoint()
+    store.write(one_week.withColumnRenamed("target", "target_1_semana"), [days[1]], "target_1_semana")
+    gauges = catch_up()
+    assert gauges[0].current_rows == gauges[1].baseline_rows == one_week.count() > 0
+    in_batch = sorted(publish_gauges(spark, source, output, model=registry).collect())
+    assert [row.drift_share for row in gauges] == [row.drift_share for row in in_batch]
+    assert in_batch[0].column_count == 155
+
+
 def test_upload_scoring(spark, data_dir, output, tmp_path, saved_model, run_with_a_stop):
     run_with_a_stop(scoring.score_arriving_uploads, [schemas.SCORE_UPLOADS], model=saved_model)
     batch_output = str(tmp_path / "batch")
@@ -97,11 +136,14 @@ def test_upload_scoring(spark, data_dir, output, tmp_path, saved_model, run_with
 
 def test_plain_files_are_scored_once_each(spark, source, output, saved_model):
     Path(source, "uploads").mkdir(parents=True)
-    for name, content in [("a.csv", f"{UPLOAD_HEADER}\n{upload_line()}".encode()), ("b.xlsx", b"\xff\xfe")]:
-        Path(source, "uploads", name).write_bytes(content)
+    good = f"{UPLOAD_HEADER}\n{upload_line()}".encode()
+    for arrivals in ({"a.csv": good}, {"b.xlsx": b"\xff\xfe", "_c.csv": good, "empty.csv": b""}):
+        for name, content in arrivals.items():
+            Path(source, "uploads", name).write_bytes(content)
         scoring.score_arriving_uploads(spark, source, output, saved_model).awaitTermination()
-    assert [(row["file_name"], row["row_no"]) for row in stored_rows(output, UPLOAD_PREDICTIONS.name)] == [("a.csv", 1)]
-    assert [row["verdict"] for row in stored_rows(output, REFUSED_UPLOADS)] == ["not_csv"]
+    scored = sorted((row["file_name"], row["row_no"]) for row in stored_rows(output, UPLOAD_PREDICTIONS.name))
+    assert scored == [("_c.csv", 1), ("a.csv", 1)]
+    assert sorted(row["verdict"] for row in stored_rows(output, REFUSED_UPLOADS)) == ["bad_header", "not_csv"]
 
 
 def test_a_running_stream_takes_in_files_that_come_later(spark, source, output):
