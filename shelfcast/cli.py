@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.columns import DAY, WEEK
 from shelfcast.jobs import (
+    alerts,
     corrections,
     forecast,
     ingest,
@@ -23,24 +24,35 @@ from shelfcast.jobs import (
     study,
     train,
     tune,
+    verdict,
     workflow,
 )
 from shelfcast.models.boosting import TreeSettings
 from shelfcast.models.search import SearchSpace
+from shelfcast.plans import review
 from shelfcast.session import build_session
-from shelfcast.settings import Period
+from shelfcast.settings import Period, Target
 from shelfcast.sources.schemas import SchemaError
-from shelfcast.sources.snapshots import MissingSnapshotError
 from shelfcast.sources.tables import write_table
 from shelfcast.streaming.accuracy import track_accuracy
-from shelfcast.streaming.drift import watch_drift
+from shelfcast.streaming.drift import watch_drift, watch_model
 from shelfcast.streaming.orders import merge_arriving_orders, total_arriving_items
 from shelfcast.streaming.scoring import score_arriving_uploads
 
 
-def run_query(spark: SparkSession, source: str, output: str, query: Callable[..., DataFrame]) -> DataFrame:
+def run_query(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    query: Callable[..., DataFrame],
+    split_date: date | None = None,
+    period: Period | None = None,
+) -> DataFrame:
     """Run one of the ready-made queries and store its result under the query's name."""
-    return write_table(query(spark, source), output, query.__name__)
+    settings = {name: value for name, value in {"split_date": split_date, "period": period}.items() if value}
+    if unused := settings.keys() - inspect.signature(query).parameters:
+        raise LookupError(f"the query {query.__name__} takes no {' and no '.join(sorted(unused))}")
+    return write_table(query(spark, source, **settings), output, query.__name__)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -55,20 +67,27 @@ COMMANDS: dict[str, Callable] = {
     "walk-forward": train.walk_forward,
     "tune": tune.tune,
     "register": register.register_best_models,
+    "register-model": register.register_saved_model,
     "compare": study.compare_methods,
+    "baseline-wins": verdict.count_baseline_wins,
+    "peak-shortfall": verdict.measure_peak_shortfall,
     "forecast": forecast.forecast_next_week,
     "forecast-horizons": forecast.forecast_horizons,
     "score": score.score_table,
     "check-uploads": score.check_uploads,
+    "check-ranges": score.check_upload_ranges,
     "score-uploads": score.score_uploads,
     "monitor": monitor.monitor,
     "gauges": monitor.publish_gauges,
+    "alerts": alerts.update_alerts,
+    "review": review.store_review,
     "log-metrics": monitor.log_metrics,
     "sort-feed": corrections.sort_feed,
     "merge-orders": corrections.merge_orders,
     "refresh": corrections.refresh_demand,
     "stream-score": score_arriving_uploads,
     "stream-drift": watch_drift,
+    "stream-monitor": watch_model,
     "stream-orders": merge_arriving_orders,
     "stream-sales": total_arriving_items,
     "stream-accuracy": track_accuracy,
@@ -92,10 +111,13 @@ def _trees(text: str) -> TreeSettings:
 
 
 def _space(text: str) -> SearchSpace:
-    """Three ranges, and optionally the limit on depth × iterations."""
-    depth, iterations, leaf, *most_passes = text.split(",")
-    ranges = [(int(low), int(high)) for low, high in (part.split("..") for part in (depth, iterations, leaf))]
-    return SearchSpace(*ranges, int(most_passes[0]) if most_passes else None)
+    depth, iterations, leaf = ((int(low), int(high)) for low, high in (part.split("..") for part in text.split(",")))
+    return SearchSpace(depth, iterations, leaf)
+
+
+def _target(text: str) -> Target:
+    column, _, horizon = text.partition(":")
+    return Target(column, int(horizon or 1))
 
 
 def _interval(text: str) -> str | None:
@@ -125,8 +147,9 @@ OPTIONS: dict[str, dict] = {
     "fill_gaps": {"action": argparse.BooleanOptionalAction, "help": "add the weeks without orders"},
     "holiday_on": {"choices": (DAY, WEEK), "help": "look up the purchase day, or its week's Monday"},
     "skip_nulls": {"action": argparse.BooleanOptionalAction, "help": "leave nulls out of running means"},
-    "target_source": {"help": "column to forecast"},
-    "horizon": {"type": int, "help": "weeks ahead"},
+    "target": {"type": _target, "metavar": "COLUMN:WEEKS", "help": "column to forecast, and how many weeks ahead"},
+    "rmse": {"type": float, "help": "the model's error on the holdout"},
+    "report": {"choices": tuple(review.REPORTS), "help": "store only this report"},
     "horizons": {"type": int, "nargs": "+", "help": "weeks ahead, one model each"},
     "split_date": {"type": date.fromisoformat, "help": "training uses the weeks before it"},
     "split_dates": {"type": date.fromisoformat, "nargs": "+", "help": "training uses the weeks before each"},
@@ -135,7 +158,7 @@ OPTIONS: dict[str, dict] = {
     "trials": {"type": int, "help": "number of tuning trials"},
     "wave_size": {"type": int, "help": "trials per wave of an adaptive search"},
     "seed": {"type": int, "help": "seed of the search"},
-    "space": {"type": _space, "metavar": "1..20,10..50,1..4[,PASSES]", "help": "depth, iterations, leaf size"},
+    "space": {"type": _space, "metavar": "1..20,10..50,1..4", "help": "depth, iterations, leaf size"},
     "stage": {"choices": workflow.STAGES, "help": "run only this stage"},
     "interval": {"type": _interval, "help": "time between batches, such as '10 minutes', or 'once'"},
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
@@ -170,7 +193,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     try:
         result = job(build_session(arguments.pop("master"), options), **arguments)
-    except (SchemaError, MissingSnapshotError, FileNotFoundError) as error:
+    except (KeyError, IndexError):
+        raise  # These two are faults of the program, not of its input.
+    except (SchemaError, LookupError, FileNotFoundError) as error:
         raise SystemExit(f"shelfcast: error: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

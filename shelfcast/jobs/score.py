@@ -1,13 +1,19 @@
 """The scoring jobs: apply a saved model to a feature table or to uploaded files. Nothing is refitted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_WEEK, UNITS
+from shelfcast.columns import SERIES_WEEK
+from shelfcast.functions.values import present
 from shelfcast.jobs.prepare import read_model_data
 from shelfcast.jobs.register import load_model
 from shelfcast.models.boosting import DemandModel
+from shelfcast.models.ranges import compare_with_training
+from shelfcast.operators.labels import add_target, is_training
 from shelfcast.operators.uploads import ACCEPTED, parse_uploads, upload_verdicts
+from shelfcast.settings import NEXT_WEEKS_UNITS, SPLIT_DATE, Target
 from shelfcast.sources.schemas import BIGINT, DOUBLE, INT, STRING, Table, struct
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.uploads import read_uploads
@@ -20,10 +26,12 @@ UPLOAD_PREDICTIONS = Table(
 )
 
 
-def score_table(spark: SparkSession, source: str, output: str, model: str) -> DataFrame:
-    """Predict next week's units for every row of the model data, and write them with their keys."""
-    scored = load_model(spark, model).predict(read_model_data(spark, source))
-    return write_table(scored.select(*SERIES_WEEK, UNITS, "prediction"), output, "predictions")
+def score_table(
+    spark: SparkSession, source: str, output: str, model: str, target: Target = NEXT_WEEKS_UNITS
+) -> DataFrame:
+    """Predict the target for every row of the model data, and write the predictions with their keys."""
+    scored = load_model(spark, model, target).predict(read_model_data(spark, source))
+    return write_table(scored.select(*SERIES_WEEK, target.target_column, "prediction"), output, "predictions")
 
 
 def check_uploads(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -33,9 +41,21 @@ def check_uploads(spark: SparkSession, source: str, output: str) -> DataFrame:
     return verdicts
 
 
-def score_uploads(spark: SparkSession, source: str, output: str, model: str) -> DataFrame:
+def check_upload_ranges(spark: SparkSession, source: str, output: str, split_date: date = SPLIT_DATE) -> DataFrame:
+    """Flag the lines of acceptable uploads that lie outside all training rows, where trees cannot extrapolate."""
+    labelled = add_target(read_model_data(spark, source))
+    training = materialize(labelled.where(is_training(split_date) & present("target")))
+    uploads = read_uploads(spark, source)
+    refused = upload_verdicts(uploads).where(F.col("verdict") != ACCEPTED)
+    lines = parse_uploads(uploads.join(refused, "upload_id", "left_anti"))
+    return write_table(compare_with_training(lines, training, ["upload_id", "row_no"]), output, "upload_ranges")
+
+
+def score_uploads(
+    spark: SparkSession, source: str, output: str, model: str, target: Target = NEXT_WEEKS_UNITS
+) -> DataFrame:
     """Predict demand for every line of the acceptable uploads, and quarantine the other files whole."""
-    return score_upload_rows(read_uploads(spark, source), load_model(spark, model), output)
+    return score_upload_rows(read_uploads(spark, source), load_model(spark, model, target), output)
 
 
 def score_upload_rows(uploads: DataFrame, model: DemandModel, output: str, **partition: object) -> DataFrame:

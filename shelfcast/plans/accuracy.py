@@ -1,6 +1,6 @@
 """Queries that make baseline forecasts and measure the accuracy of forecasts."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from shelfcast.operators.gaps import fill_sales
 from shelfcast.operators.labels import add_target, is_validation, rows_ahead
 from shelfcast.operators.orders import sold_items
 from shelfcast.operators.reshape import stack
-from shelfcast.settings import SPLIT_DATE
+from shelfcast.settings import MODELLING_PERIOD, SPLIT_DATE, Period
 from shelfcast.sources.schemas import ISSUED_FORECASTS, WEEKLY_HISTORY
 from shelfcast.sources.tables import read_shop, read_table
 from shelfcast.sources.workspace import materialize
@@ -33,28 +33,30 @@ def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.moving_average_forecasts(read_table(spark, data_dir, WEEKLY_HISTORY))
 
 
-def forecast_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_union(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The holdout's baseline forecasts, issued forecasts and actuals in one long table."""
     issued, weekly = _forecasts_and_history(spark, data_dir)
     methods = {**baselines.baseline_methods(), ACTUAL: rows_ahead(UNITS, 1)}
-    own = baselines.as_forecasts(weekly.where(is_validation(SPLIT_DATE)), methods, keep=[UNITS])
+    own = baselines.as_forecasts(weekly.where(is_validation(split_date)), methods, keep=[UNITS])
     own = own.withColumn("source_value", F.when(F.col("method") != ACTUAL, F.col(UNITS).cast("double")))
-    issued = issued.where(is_validation(SPLIT_DATE + timedelta(weeks=1)))  # Dated by the week forecast.
+    issued = issued.where(is_validation(split_date + timedelta(weeks=1)))  # Dated by the week forecast.
     return stack([own, issued]).select(*SERIES_WEEK, "method", "forecast", "source_value")
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_backtest(
+    spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE, period: Period = MODELLING_PERIOD
+) -> DataFrame:
     """Both baselines' holdout errors for every series, straight from the raw orders."""
-    weekly = materialize(sales_by(sold_items(read_shop(spark, data_dir)), WEEK).select(*SERIES_WEEK, UNITS))
-    holdout = add_target(fill_sales(weekly, WEEK, DAYS_PER_WEEK).where(is_validation(SPLIT_DATE)), name=ACTUAL)
+    weekly = materialize(sales_by(sold_items(read_shop(spark, data_dir), period), WEEK).select(*SERIES_WEEK, UNITS))
+    holdout = add_target(fill_sales(weekly, WEEK, DAYS_PER_WEEK).where(is_validation(split_date)), name=ACTUAL)
     pairs = baselines.as_forecasts(holdout, baselines.baseline_methods(), keep=[ACTUAL])
     return accuracy.error_metrics(pairs.where(present(ACTUAL)), [*SERIES, "method"])
 
 
-def tune_average_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_average_window(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Per category: the errors of moving averages over 1 to 12 weeks, and the best window in training."""
     weekly = read_table(spark, data_dir, WEEKLY_HISTORY)
-    return baselines.score_average_windows(weekly, CANDIDATE_WINDOWS, SPLIT_DATE)
+    return baselines.score_average_windows(weekly, CANDIDATE_WINDOWS, split_date)
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +88,9 @@ def best_method_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.best_methods(*_forecasts_and_history(spark, data_dir))
 
 
-def peak_demand_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_demand_errors(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """How far each method falls short on demand higher than anything in the training period."""
-    return accuracy.errors_by_regime(*_forecasts_and_history(spark, data_dir), SPLIT_DATE)
+    return accuracy.errors_by_regime(*_forecasts_and_history(spark, data_dir), split_date)
 
 
 def _forecasts_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from shelfcast.columns import CATEGORY_WEEK, DAY, MONTH, SERIES_WEEK, WEEK
 from shelfcast.jobs.ingest import export_weekly_series
 from shelfcast.jobs.prepare import prepare_demand
 from shelfcast.operators import demand, gaps, holidays, measures, orders
-from shelfcast.settings import MODELLING_PERIOD
+from shelfcast.settings import MODELLING_PERIOD, Period
 from shelfcast.sources.schemas import ITEMS, ORDERS, WEEKLY_HISTORY
 from shelfcast.sources.tables import read_extra_holidays, read_shop, read_table
 from shelfcast.sources.workspace import materialize, new_run_folder
@@ -39,9 +39,9 @@ def order_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flagged_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_order_fact(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The modelling period's order lines, flagged for approval, holidays and new clients."""
-    return orders.flag_new_clients(_flagged_lines(spark, data_dir)).select(
+    return orders.flag_new_clients(_flagged_lines(spark, data_dir, period)).select(
         *("order_id", "product_id", "customer_id", *SERIES_WEEK),
         *("year", "month", "day_of_month", "daytime_in_minutes"),
         *("flag_approved_order", "flag_holiday", "flag_new_client"),
@@ -49,37 +49,37 @@ def flagged_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The 26 measures per week, category and place."""
-    return measures.OrderLines(_flagged_lines(spark, data_dir)).measures(SERIES_WEEK)
+    return measures.OrderLines(_flagged_lines(spark, data_dir, period)).measures(SERIES_WEEK)
 
 
-def weekly_national_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_national_demand(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The 26 measures per week and category over all places."""
-    return measures.OrderLines(_flagged_lines(spark, data_dir)).measures(CATEGORY_WEEK)
+    return measures.OrderLines(_flagged_lines(spark, data_dir, period)).measures(CATEGORY_WEEK)
 
 
-def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_summary(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The number of order lines and the 26 measures over the whole modelling period."""
-    lines = measures.OrderLines(_flagged_lines(spark, data_dir))
+    lines = measures.OrderLines(_flagged_lines(spark, data_dir, period))
     return lines.measures([]).select(F.lit(lines.row_count).cast("long").alias("row_count"), "*")
 
 
-def approx_weekly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_medians(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The five national weekly medians from sketches, in a single pass."""
-    shop = orders.cut_to_period(read_shop(spark, data_dir), MODELLING_PERIOD)
+    shop = orders.cut_to_period(read_shop(spark, data_dir), period)
     lines = orders.add_calendar_features(orders.order_lines(shop.orders, shop.items, shop.products))
     return measures.approximate_medians(lines, CATEGORY_WEEK)
 
 
-def weekly_demand_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand_filled(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """Gap-free weekly series for all categories and places."""
-    return gaps.fill_weeks(materialize(weekly_demand(spark, data_dir)), read_extra_holidays(spark, data_dir))
+    return gaps.fill_weeks(materialize(weekly_demand(spark, data_dir, period)), read_extra_holidays(spark, data_dir))
 
 
-def daily_demand_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_filled(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """Gap-free daily units and value for all categories and places."""
-    daily = materialize(demand.sales_by(orders.sold_items(read_shop(spark, data_dir)), DAY))
+    daily = materialize(demand.sales_by(orders.sold_items(read_shop(spark, data_dir), period), DAY))
     return gaps.fill_sales(daily, DAY, step_days=1)
 
 
@@ -104,5 +104,5 @@ def export_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_weekly_series(spark, data_dir, output, "informatica_acessorios", "sao paulo")
 
 
-def _flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.flagged_lines(read_shop(spark, data_dir), read_extra_holidays(spark, data_dir))
+def _flagged_lines(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return orders.flagged_lines(read_shop(spark, data_dir), read_extra_holidays(spark, data_dir), period)

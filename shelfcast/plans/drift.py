@@ -1,12 +1,16 @@
 """Queries that test the logged validation snapshots, and the weekly history, for drift."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import CATEGORY
+from shelfcast.columns import CATEGORY, NUMERIC_FEATURES
+from shelfcast.jobs.alerts import update_alerts
 from shelfcast.jobs.monitor import publish_gauges
 from shelfcast.operators import drift
 from shelfcast.operators.gauges import approximate_gaps
 from shelfcast.operators.labels import is_training, is_validation
+from shelfcast.operators.restatements import restatements
 from shelfcast.operators.sides import as_sides, snapshot_sides
 from shelfcast.settings import SPLIT_DATE
 from shelfcast.sources.schemas import WEEKLY_HISTORY
@@ -15,45 +19,45 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import new_run_folder
 
 
-def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_ks(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test on every numeric column."""
-    return drift.kolmogorov_smirnov(standard_sides(spark, data_dir))
+    return drift.kolmogorov_smirnov(standard_sides(spark, data_dir, split_date))
 
 
-def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_wasserstein(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The Wasserstein distance of every numeric column, in baseline standard deviations."""
-    return drift.wasserstein(standard_sides(spark, data_dir))
+    return drift.wasserstein(standard_sides(spark, data_dir, split_date))
 
 
-def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_chi_square(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The chi-square test on every text or few-valued column."""
-    return drift.chi_square(standard_sides(spark, data_dir))
+    return drift.chi_square(standard_sides(spark, data_dir, split_date))
 
 
-def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_z_test(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The two-proportion Z test on every column with at most two values."""
-    return drift.two_proportion_z(standard_sides(spark, data_dir))
+    return drift.two_proportion_z(standard_sides(spark, data_dir, split_date))
 
 
-def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_jensen_shannon(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The Jensen-Shannon distance of every text or few-valued column."""
-    return drift.jensen_shannon(standard_sides(spark, data_dir))
+    return drift.jensen_shannon(standard_sides(spark, data_dir, split_date))
 
 
-def column_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_drift_report(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """A drift verdict for every column, from the test that fits it."""
-    return drift.column_drift(standard_sides(spark, data_dir))
+    return drift.column_drift(standard_sides(spark, data_dir, split_date))
 
 
-def drift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_by_category(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The drift verdicts within each category, to find where a shift comes from."""
-    return drift.column_drift(standard_sides(spark, data_dir), by=[CATEGORY])
+    return drift.column_drift(standard_sides(spark, data_dir, split_date), by=[CATEGORY])
 
 
-def train_validation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_validation_drift(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Whether the holdout weeks' measures have drifted from those of the training weeks."""
     weekly = read_table(spark, data_dir, WEEKLY_HISTORY)
-    training, holdout = weekly.where(is_training(SPLIT_DATE)), weekly.where(is_validation(SPLIT_DATE))
+    training, holdout = weekly.where(is_training(split_date)), weekly.where(is_validation(split_date))
     return drift.column_drift(as_sides(training, holdout))
 
 
@@ -62,11 +66,21 @@ def drift_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gauges(spark, data_dir, new_run_folder(spark, "gauges"))
 
 
+def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the alert job: when each column, and the whole dataset, started and stopped drifting."""
+    return update_alerts(spark, data_dir, new_run_folder(spark, "alerts"))
+
+
+def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs whose values for the same week and series changed from one snapshot to the next."""
+    return restatements(read_validation_sets(spark, data_dir), [*NUMERIC_FEATURES, "target"])
+
+
 def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketched distribution gap for every numeric column of every pair of snapshots."""
     return approximate_gaps(read_validation_sets(spark, data_dir))
 
 
-def standard_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot of the standard split date and the one a week before it."""
-    return snapshot_sides(read_validation_sets(spark, data_dir), SPLIT_DATE)
+def standard_sides(spark: SparkSession, data_dir: str, split_date: date) -> DataFrame:
+    """The snapshot of a split date and the one a week before it."""
+    return snapshot_sides(read_validation_sets(spark, data_dir), split_date)

@@ -152,6 +152,44 @@ JOIN (
 ) USING (split_date)
 """
 
+DRIFT_ALERTS_SQL = f"""
+WITH verdicts AS MATERIALIZED (
+    SELECT split_date, column_name, test_name, score, drifted
+    FROM ({_PAIR_SIZES}) JOIN ({_verdicts(_tests(_ALL_PAIRS, "split_date"))}) ON grp = split_date
+), checks AS (
+    FROM verdicts
+    UNION ALL
+    SELECT split_date, 'dataset', 'share', 100 * avg(drifted::INT) AS share, share >= 50 FROM verdicts GROUP BY 1
+), drifting AS (
+    SELECT *, (SELECT min(split_date) FROM checks calm
+               WHERE NOT calm.drifted AND calm.column_name = own.column_name AND calm.split_date > own.split_date
+              ) AS resolved_on
+    FROM checks own WHERE drifted
+)
+SELECT column_name, min(split_date) AS opened_on, max(split_date) AS last_seen, count(*)::INT AS check_count,
+       resolved_on, arg_min(test_name, split_date) AS test_name, arg_min(score, split_date) AS score
+FROM drifting GROUP BY column_name, resolved_on
+"""
+
+_OLD_AND_NEW = ", ".join(
+    f"{{'column_name': '{c}', 'b': {finite('earlier.' + c)}, 'c': {finite('later.' + c)}}}"
+    for c in (*NUMERIC_FEATURES, "target")
+)
+
+SNAPSHOT_RESTATEMENTS_SQL = f"""
+WITH cells AS (
+    SELECT later.split_date, true AS is_shared, unnest([{_OLD_AND_NEW}], recursive := true)
+    FROM validation_snapshots later JOIN validation_snapshots earlier USING (order_purchase_date, {", ".join(SERIES)})
+    WHERE earlier.split_date + 7 = later.split_date
+)
+SELECT split_date, column_name, count(is_shared) AS shared_rows, count(b) FILTER (c IS NULL) AS lost_values,
+       count(c) FILTER (b IS NULL) AS gained_values, count(*) FILTER (b <> c) AS changed_values,
+       median(c / b) FILTER (b <> c AND b <> 0) AS median_ratio
+FROM (SELECT split_date, unnest({[*NUMERIC_FEATURES, "target"]}) AS column_name FROM ({_PAIR_SIZES}))
+LEFT JOIN cells USING (split_date, column_name)
+GROUP BY ALL
+"""
+
 # The exact figures that ``approx_numeric_drift`` estimates.
 EXACT_NUMERIC_GAPS_SQL = f"""
 SELECT split_date, {_COUNTS}, d AS gap

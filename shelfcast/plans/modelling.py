@@ -1,15 +1,23 @@
 """Queries that fit, tune, select and apply the demand model."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.jobs import forecast, register, score, study, train
+from shelfcast.columns import SERIES_WEEK, WEEK
+from shelfcast.functions.dates import weeks_later
+from shelfcast.functions.values import whole_units
+from shelfcast.jobs import forecast, register, score, study, train, verdict
 from shelfcast.jobs.split import store_snapshots
 from shelfcast.jobs.tune import tune
-from shelfcast.jobs.workflow import run_workflow
+from shelfcast.jobs.workflow import run_workflow, scored_validation
+from shelfcast.operators.baselines import ACTUAL, MOVING_AVERAGE, moving_average
+from shelfcast.operators.reshape import stack
 from shelfcast.operators.selection import best_runs_by_category
 from shelfcast.operators.uploads import infer_column_types
+from shelfcast.settings import NEXT_WEEKS_UNITS, WORKFLOW_SPLIT_DATE, Target
 from shelfcast.sources import files
 from shelfcast.sources.schemas import SCORE_UPLOADS, TRIAL_RUNS
 from shelfcast.sources.tables import read_table
@@ -17,6 +25,7 @@ from shelfcast.sources.workspace import new_run_folder
 
 RETRAIN_DATES = (date(2018, 5, 1), date(2018, 6, 1), date(2018, 7, 1), date(2018, 8, 1))
 TRIALS_PER_WAVE = 5
+UNITS_AND_REVENUE = (NEXT_WEEKS_UNITS, Target("sales_value_sum", 2))
 
 _TRIAL_COLUMNS = (
     *("trial", "split_date", "depth", "iterations", "min_data_in_leaf"),
@@ -49,6 +58,11 @@ def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, SCORE_UPLOADS))
 
 
+def upload_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line of the acceptable uploads, how many features lie outside all that training has seen."""
+    return score.check_upload_ranges(spark, data_dir, new_run_folder(spark, "ranges"))
+
+
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every line of the acceptable uploads."""
     model = standard_model(spark, data_dir)
@@ -67,7 +81,8 @@ def adaptive_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new registry with each split date's best logged trial."""
-    return register.register_best_models(spark, data_dir, new_run_folder(spark, "registry"))
+    registry = register.register_best_models(spark, data_dir, new_run_folder(spark, "registry"))
+    return registry.drop(*asdict(NEXT_WEEKS_UNITS))
 
 
 def best_run_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +110,47 @@ def compare_forecast_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare_methods(spark, data_dir, new_run_folder(spark, "study"))
 
 
+def model_baseline_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many series the saved model beats each baseline, by RMSE and by MAPE, and the median errors."""
+    model = standard_model(spark, data_dir)
+    return verdict.count_baseline_wins(spark, data_dir, new_run_folder(spark, "verdict"), model)
+
+
+def model_peak_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how far the saved model falls short at peaks above all its training labels, and elsewhere."""
+    model = standard_model(spark, data_dir)
+    return verdict.measure_peak_shortfall(spark, data_dir, new_run_folder(spark, "verdict"), model)
+
+
 def all_model_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow and return the validation weeks as scored by the promoted model."""
     return run_workflow(spark, data_dir, new_run_folder(spark, "workflow"))
 
 
+def multi_target_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the workflow for next week's units and for revenue in two weeks, and forecast with both live models."""
+    output = new_run_folder(spark, "workflow")
+    for target in UNITS_AND_REVENUE:
+        run_workflow(spark, data_dir, output, target=target)
+    return stack(production_forecasts(spark, output, target) for target in UNITS_AND_REVENUE)
+
+
+def production_forecasts(
+    spark: SparkSession, output: str, target: Target, split_date: date = WORKFLOW_SPLIT_DATE
+) -> DataFrame:
+    """A workflow's validation weeks with the forecasts of both baselines and of the target's Production model."""
+    return scored_validation(spark, output, split_date, target).select(
+        *(F.lit(value).alias(name) for name, value in asdict(target).items()),
+        *SERIES_WEEK,
+        weeks_later(WEEK, target.horizon).alias("forecast_week"),
+        F.col("target").alias(ACTUAL),
+        F.col(target.target_column).cast("double").alias("latest_forecast"),
+        moving_average(value=target.target_column).alias(MOVING_AVERAGE),
+        whole_units("prediction").alias("forecast"),
+        "run_id",
+    )
+
+
 def standard_model(spark: SparkSession, data_dir: str) -> str:
     """Run the training job with its standard settings and return where it saved the model."""
     output = new_run_folder(spark, "train")

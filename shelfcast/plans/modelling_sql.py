@@ -1,6 +1,7 @@
 """The results of ``shelfcast.plans.modelling`` that depend on no fitted model, as DuckDB SQL."""
 
-from shelfcast.columns import FEATURES, NUMERIC_FEATURES, WEEK
+from shelfcast.columns import FEATURES, NUMERIC_FEATURES, SERIES, WEEK
+from shelfcast.plans.features_sql import BUILD_MODEL_DATA_SQL, NEXT_UNITS
 
 _IS_NUMBER = r"regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 
@@ -44,6 +45,31 @@ SELECT upload_id, file_name,
 FROM score_uploads LEFT JOIN good_headers USING (upload_id) LEFT JOIN bodies USING (upload_id)
 """
 
+_TRAINING_CELLS = ", ".join(
+    [
+        *(f"{{'name': '{name}', 'x': {name}::DOUBLE, 'level': NULL}}" for name in NUMERIC_FEATURES),
+        *(f"{{'name': '{name}', 'x': NULL, 'level': {name}}}" for name in SERIES),
+    ]
+)
+
+UPLOAD_RANGE_CHECK_SQL = f"""
+WITH {_UPLOAD_CELLS}, training AS (
+    FROM (SELECT *, {NEXT_UNITS} AS y FROM ({BUILD_MODEL_DATA_SQL})) WHERE {WEEK} < '2018-05-01' AND y IS NOT NULL
+), seen AS (
+    SELECT name, min(x) FILTER (isfinite(x)) AS low, max(x) FILTER (isfinite(x)) AS high, list(DISTINCT level) AS levels
+    FROM (SELECT unnest([{_TRAINING_CELLS}], recursive := true) FROM training) GROUP BY name
+)
+SELECT upload_id, (line_no - 1)::INT AS row_no, (count(*) FILTER (field = ''))::INT AS empty_features,
+       (count(*) FILTER (low - try_cast(field AS DOUBLE) > 1e-6))::INT AS below_range,
+       (count(*) FILTER (try_cast(field AS DOUBLE) - high > 1e-6))::INT AS above_range,
+       (count(*) FILTER (name IN {SERIES} AND field <> '' AND NOT list_contains(levels, replace(field, '""', '"')))
+       )::INT AS unseen_levels,
+       below_range + above_range + unseen_levels > 0 AS is_outside
+FROM cells JOIN seen USING (name)
+WHERE upload_id IN (SELECT upload_id FROM ({VALIDATE_UPLOADS_SQL}) WHERE verdict = 'accepted')
+GROUP BY upload_id, line_no
+"""
+
 INFER_UPLOAD_TYPES_SQL = f"""
 WITH {_UPLOAD_CELLS}
 SELECT name AS column_name, count(DISTINCT upload_id) AS file_count, count(*) FILTER (field = '') AS empty_values,

@@ -1,5 +1,7 @@
 """Queries that look at a model's predictions on the current and the previous validation snapshot."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import SERIES_WEEK, UNITS
@@ -20,21 +22,21 @@ from shelfcast.sources.workspace import new_run_folder
 PREVIEW_ROWS = 5
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The first five rows of the current snapshot, by week and series."""
-    current = read_validation_sets(spark, data_dir, [SPLIT_DATE])
+    current = read_validation_sets(spark, data_dir, [split_date])
     return first_rows(current.select(*SERIES_WEEK, UNITS, "prediction", "target"), SERIES_WEEK, PREVIEW_ROWS)
 
 
-def snapshot_pair_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_pair_scan(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """File the logged snapshots in a store, read the current pair back and show how far the two overlap."""
     store = new_run_folder(spark, "snapshots")
     try:
         import_snapshots(spark, data_dir, store)
-        pair = read_validation_sets(spark, store, pair_dates(SPLIT_DATE))
+        pair = read_validation_sets(spark, store, pair_dates(split_date))
     except MissingSnapshotError:
         pair = empty_frame(spark, VALIDATION_SNAPSHOTS.schema)
-    sides = snapshot_sides(pair, SPLIT_DATE)
+    sides = snapshot_sides(pair, split_date)
     shown = sides.select("side", "split_date", *SERIES_WEEK, UNITS, "prediction", "target")
     return mark_overlap(without_non_finite(shown))
 
@@ -44,34 +46,34 @@ def log_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_metrics(spark, data_dir, new_run_folder(spark, "metrics"))
 
 
-def regression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_quality(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The error statistics of both snapshots side by side."""
-    return residuals.quality(_scored(spark, data_dir))
+    return residuals.quality(_scored(spark, data_dir, split_date))
 
 
-def residual_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_series(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Predicted against actual demand, week by week."""
-    return residuals.weekly_residuals(_scored(spark, data_dir))
+    return residuals.weekly_residuals(_scored(spark, data_dir, split_date))
 
 
-def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_histogram(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The distribution of the errors, on twenty bins that both snapshots share."""
-    return residuals.histogram(_scored(spark, data_dir))
+    return residuals.histogram(_scored(spark, data_dir, split_date))
 
 
-def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_quantiles(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The errors' percentiles against normal ones, to show skew and heavy tails."""
-    return residuals.quantiles_against_normal(_scored(spark, data_dir))
+    return residuals.quantiles_against_normal(_scored(spark, data_dir, split_date))
 
 
-def error_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_segments(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """The size of the worst 5% underestimates, the worst 5% overestimates and the rest."""
-    return residuals.segment_errors(residuals.add_segments(_scored(spark, data_dir)))
+    return residuals.segment_errors(residuals.add_segments(_scored(spark, data_dir, split_date)))
 
 
-def error_bias_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_bias_by_feature(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """What each feature looks like where the model under- or overestimates."""
-    return residuals.segment_features(residuals.add_segments(_scored(spark, data_dir)))
+    return residuals.segment_features(residuals.add_segments(_scored(spark, data_dir, split_date)))
 
 
 def monitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +81,5 @@ def monitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor(spark, data_dir, new_run_folder(spark, "monitor"), standard_model(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return residuals.with_errors(standard_sides(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, split_date: date) -> DataFrame:
+    return residuals.with_errors(standard_sides(spark, data_dir, split_date))

@@ -7,13 +7,14 @@ from shelfcast.columns import CATEGORY, CITY, SERIES, STATE
 from shelfcast.operators import demand, gaps, profiling
 from shelfcast.operators.orders import order_fact, sold_items
 from shelfcast.operators.reshape import stack
+from shelfcast.settings import MODELLING_PERIOD, Period
 from shelfcast.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, WEEKLY_HISTORY
-from shelfcast.sources.tables import read_shop, read_table, table_path
+from shelfcast.sources.tables import read_all_columns, read_shop, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and missing values of every stored column of the raw tables, and of the order fact."""
-    tables = {table.name: spark.read.parquet(table_path(data_dir, table.name)) for table in SHOP_TABLES}
+    tables = {table.name: read_all_columns(spark, data_dir, table) for table in SHOP_TABLES}
     tables["order_fact"] = order_fact(read_shop(spark, data_dir))
     return _by_table({name: profiling.null_counts(table) for name, table in tables.items()})
 
@@ -23,9 +24,9 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.broken_links(read_shop(spark, data_dir))
 
 
-def join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_reconciliation(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """Where item rows are lost between the raw table and the weekly series."""
-    return profiling.item_outcomes(read_shop(spark, data_dir))
+    return profiling.item_outcomes(read_shop(spark, data_dir), period)
 
 
 def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,9 @@ def daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_line_units(order_fact(read_shop(spark, data_dir)))
 
 
-def top_categories_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_by_city(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
     """The five best-selling categories of every place."""
-    return demand.top_categories(sold_items(read_shop(spark, data_dir)))
+    return demand.top_categories(sold_items(read_shop(spark, data_dir), period))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,27 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.functions.errors import rmse
 from shelfcast.jobs.corrections import CURRENT_ORDERS, MONTH_PARTITION
-from shelfcast.jobs.monitor import DRIFT_GAUGES
+from shelfcast.jobs.monitor import DRIFT_GAUGES, MODEL_GAUGES
+from shelfcast.jobs.register import register_saved_model
 from shelfcast.jobs.score import UPLOAD_PREDICTIONS
+from shelfcast.jobs.split import store_snapshots
+from shelfcast.jobs.train import model_folder, train_model
+from shelfcast.operators.baselines import ACTUAL
 from shelfcast.operators.feed import FEED_FIELDS
+from shelfcast.plans.features import BACKFILL_DATES
 from shelfcast.plans.modelling import standard_model
+from shelfcast.settings import SPLIT_DATE
+from shelfcast.sources import files
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import read_or_empty, table_path
 from shelfcast.sources.workspace import new_run_folder
 from shelfcast.streaming.accuracy import METHOD_ACCURACY, track_accuracy
-from shelfcast.streaming.drift import watch_drift
+from shelfcast.streaming.drift import watch_drift, watch_model
 from shelfcast.streaming.orders import WEEKLY_SALES, merge_arriving_orders, total_arriving_items
 from shelfcast.streaming.scoring import score_arriving_uploads
 
@@ -30,6 +39,16 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, watch_drift, DRIFT_GAUGES)
 
 
+def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gauges of the registered model after the split job has stored four weekly snapshots."""
+    folder = new_run_folder(spark, "monitor")
+    store = files.join(folder, "snapshots")
+    store_snapshots(spark, data_dir, store, BACKFILL_DATES)
+    holdout_rmse = train_model(spark, data_dir, folder).agg(F.zeroifnull(rmse(ACTUAL, "forecast"))).first()[0]
+    register_saved_model(spark, model_folder(folder), folder, SPLIT_DATE, holdout_rmse)
+    return _caught_up(spark, store, watch_model, MODEL_GAUGES, model=folder)
+
+
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units, value and freight per series after all items have arrived."""
     return _caught_up(spark, data_dir, total_arriving_items, WEEKLY_SALES).drop("batch_id", MONTH_PARTITION)

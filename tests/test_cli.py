@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.models.search import SearchSpace
-from shelfcast.settings import Period
+from shelfcast.settings import Period, Target
 from tests.support import stored_rows
 
 LOCATIONS = ["--source", "in", "--output", "out"]
@@ -12,6 +12,7 @@ LOCATIONS = ["--source", "in", "--output", "out"]
 
 def test_only_the_given_options_reach_the_job():
     options = "--period 2017-03-01..2017-12-31 --cities all --categories a,b --space 1..3,5..9,1..1".split()
+    options += ["--target", "sales_value_sum:2"]
     assert vars(cli.build_parser().parse_args(["run", *LOCATIONS, *options])) == {
         "master": None,
         "conf": [],
@@ -22,7 +23,8 @@ def test_only_the_given_options_reach_the_job():
         "period": Period(date(2017, 3, 1), date(2017, 12, 31)),
         "cities": None,
         "categories": ("a", "b"),
-        "space": SearchSpace((1, 3), (5, 9), (1, 1), None),
+        "space": SearchSpace((1, 3), (5, 9), (1, 1)),
+        "target": Target("sales_value_sum", 2),
     }
 
 
@@ -44,3 +46,13 @@ def test_a_query_is_run_and_stored(spark, tiny_dir, output, monkeypatch, capsys)
     cli.main(f"--show 6 query --query profiling.integrity_report --source {tiny_dir} --output {output}".split())
     assert len(stored_rows(output, "integrity_report")) == 6
     assert "orders_without_items" in capsys.readouterr().out
+
+
+def test_a_query_takes_a_period_but_no_setting_that_it_would_ignore(spark, tiny_dir, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    command = f"query --query profiling.join_reconciliation --source {tiny_dir} --output {output}".split()
+    cli.main([*command, "--period", "2001-01-01..2001-12-31"])
+    outcomes = {row["outcome"] for row in stored_rows(output, "join_reconciliation")}
+    assert "outside_period" in outcomes and "kept" not in outcomes
+    with pytest.raises(SystemExit, match="takes no split_date"):
+        cli.main([*command, "--split-date", "2018-05-08"])
