@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast import plans
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, executed_plans
 
 SLOW_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -30,10 +30,9 @@ def queries_with_sql() -> list:
 
 
 def compare(spark, data_dir, query, sql) -> None:
-    result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [node for node in SLOW_PLAN_NODES if node in plan]
-    assert_matches_sql(result, sql, data_dir)
+    with executed_plans(spark) as executed:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    assert executed and not [node for node in SLOW_PLAN_NODES for plan in executed if node in plan]
 
 
 @pytest.fixture(scope="module")
