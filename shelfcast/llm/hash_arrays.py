@@ -36,6 +36,17 @@ class CountsOfCounts(NamedTuple):
     more_often: int
 
 
+class Found(NamedTuple):
+    """For each n-gram, a number that only it has, and which column of ``counts`` holds its counts.
+
+    An n-gram that is not stored has the number -1 and counts of 0.
+    """
+
+    numbers: np.ndarray
+    kinds: np.ndarray
+    counts: np.ndarray
+
+
 class HashArrays(NamedTuple):
     """The shards of one tally, in a folder that all executors can reach."""
 
@@ -47,10 +58,10 @@ class HashArrays(NamedTuple):
         schema = ", ".join(f"{name} long" for name in CountsOfCounts._fields)
         return CountsOfCounts(*blocks.mapInArrow(self._write_shards, schema).groupBy().sum().first())
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash, a number that only its n-gram has, or -1; and its counts, or zeros, as a matrix column."""
+    def find(self, hashes: np.ndarray) -> Found:
+        """Look up n-grams by their hashes."""
         numbers = np.full(len(hashes), -1)
-        counts = np.zeros((len(hashes), self.tally.counts), np.int64)
+        kinds, known_kinds, kind_count = np.zeros(len(hashes), np.intp), [np.zeros((1, self.tally.counts))], 1
         # Searching in sorted order reads each shard once from front to back.
         order = np.argsort(hashes)
         hashes = hashes[order]
@@ -66,8 +77,11 @@ class HashArrays(NamedTuple):
             found = rank < len(distinct)
             asked_at = order[part][found]
             numbers[asked_at] = place[found] << self.tally.shard_bits | shard
-            counts[asked_at] = distinct.take(rank[found].astype(np.intp), axis=0)
-        return numbers, counts.T
+            kind, ranks = pd.factorize(rank[found])
+            kinds[asked_at] = kind_count + kind
+            known_kinds.append(distinct[ranks])
+            kind_count += len(ranks)
+        return Found(numbers, kinds, np.concatenate(known_kinds).T)
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.bin"
@@ -84,8 +98,9 @@ class HashArrays(NamedTuple):
                 example = np.empty(len(kinds), np.intp)
                 example[rank] = np.arange(len(rank))
                 entries = np.sort(self._entry_keys(gram_hashes(words), len(kinds)) | rank.astype(np.uint64))
+                distinct = np.column_stack([field[example] for field in counts]).ravel()
                 size = np.array([len(entries)], np.uint64)
-                _publish(self._path(shard), np.concatenate([size, entries, counts[:, example].T.ravel()], dtype="<u8"))
+                _publish(self._path(shard), np.concatenate([size, entries, distinct], dtype="<u8"))
 
                 frequencies = np.bincount(np.minimum(counts[0], 5).astype(np.intp), minlength=6)
                 summary = CountsOfCounts(int(counts[0].sum()), *frequencies[1:].tolist())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.hash_arrays import CountsOfCounts, HashArrays
 from shelfcast.llm.tables import add_fields, or_empty
-from shelfcast.llm.tallies import BLOCKS, Tally, gram_hashes
+from shelfcast.llm.tallies import BLOCKS, Records, Tally, gram_hashes, narrowed
 from shelfcast.llm.workers import prepare_workers, split_words
 from shelfcast.session import session_settings
 from shelfcast.sources import files
@@ -145,15 +145,16 @@ class LanguageModel:
 
         probability = np.full(len(at), 1 / outcomes)
         total, once, twice, *more = self.summaries[1]
-        context = [total, once, twice, sum(more)]
+        contexts, context = np.array([[total], [once], [twice], [sum(more)]]), 0
         for length, (table, summary) in enumerate(zip(tables, self.summaries[1:]), start=1):
             discount = np.array([0, *discounts(summary)])
-            _, counts = table.find(gram_hashes(np.roll(stream, back) for back in reversed(range(length))))
-            count, (total, once, twice, more) = counts[0][at], context
-            freed = discount[1] * once + discount[2] * twice + discount[3] * more
-            weight = count - discount[np.minimum(count, 3)] + freed * probability
-            probability = np.where(total > 0, weight / np.maximum(total, 1), probability)
-            context = counts[1:, at - 1]
+            # After a context that was never seen, the shorter n-gram's probability stands.
+            scale = 1 / np.maximum(contexts[0], 1)
+            freed = np.where(contexts[0] > 0, discount[1:] @ contexts[1:], 1)
+            _, kinds, counts = table.find(gram_hashes(np.roll(stream, back) for back in reversed(range(length))))
+            discounted = counts[0] - discount[np.minimum(counts[0], 3).astype(int)]
+            probability = (discounted[kinds[at]] + freed[context] * probability) * scale[context]
+            contexts, context = counts[1:], kinds[at - 1]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, np.cumsum(lengths) - lengths)
@@ -192,27 +193,28 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _numbered_tokens(texts: pa.Array, words: HashArrays, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens' numbers with start markers before each text, their training counts, and each text's length."""
     hashes, places, lengths = _tokens(texts)
-    numbers, counts = words.find(gram_hashes([hashes]))
-    numbers = (numbers + _UNKNOWN + 1).astype(np.uint64)
+    found = words.find(gram_hashes([hashes]))
+    numbers = narrowed(found.numbers + _UNKNOWN + 1)
     stream = np.insert(numbers[places], np.repeat(np.cumsum(lengths) - lengths, order - 1), _START)
-    return stream, counts[0][places], lengths
+    return stream, found.counts[0][found.kinds][places], lengths
 
 
-def _word_records(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _word_records(batch: pa.RecordBatch) -> Iterator[Records]:
     hashes, places, _ = _tokens(batch["text"])
-    yield np.stack([hashes, np.bincount(places, minlength=len(hashes)).astype(np.uint64)])
+    yield [hashes, narrowed(np.bincount(places, minlength=len(hashes)))]
 
 
-def _longest_records(words: HashArrays, order: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _longest_records(words: HashArrays, order: int, batch: pa.RecordBatch) -> Iterator[Records]:
     stream, _, _ = _numbered_tokens(batch["text"], words, order)
     at = np.flatnonzero(stream != _START)
-    yield np.stack([*(stream[at - back] for back in reversed(range(order))), np.ones(len(at), np.uint64)])
+    yield [*(stream[at - back] for back in reversed(range(order))), np.ones(len(at), np.uint8)]
 
 
-def _shorter_records(longer: Tally, blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _shorter_records(longer: Tally, blocks: pa.RecordBatch) -> Iterator[Records]:
     """An n-gram adds one to the count of its last words, and its own count to its first words as a context."""
     for records in longer.unpack(blocks):
         words, count = records[: longer.words], records[longer.words]
-        zero = np.zeros_like(count)
-        yield np.stack([*words[1:], count > 0, zero, zero, zero, zero])
-        yield np.stack([*words[:-1], zero, count, count == 1, count == 2, count > 2])
+        seen, once, twice, more = map(narrowed, (count > 0, count == 1, count == 2, count > 2))
+        zero = np.zeros_like(seen)
+        yield [*words[1:], seen, zero, zero, zero, zero]
+        yield [*words[:-1], zero, count, once, twice, more]

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 BLOCKS = "shard int, records long, block binary"
 
+Records = list[np.ndarray]  # One array of unsigned numbers for each field.
+
 # A task sums its waiting records when it has this many, which bounds its memory.
 RECORDS_AT_ONCE = 1_000_000
 
@@ -44,76 +46,68 @@ def shard_slices(hashes: np.ndarray, shard_bits: int) -> Iterator[tuple[int, sli
 
 
 class Tally(NamedTuple):
-    """A kind of record: the numbers of ``words`` words, then ``counts`` counts, dealt to 2 ** ``shard_bits`` shards.
-
-    Records are the columns of a matrix of unsigned 64-bit numbers.
-    """
+    """A kind of record: the numbers of ``words`` words, then ``counts`` counts, dealt to 2 ** ``shard_bits`` shards."""
 
     words: int
     counts: int
     shard_bits: int
 
-    def total(self, df: DataFrame, records_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
+    def total(self, df: DataFrame, records_of: Callable[[pa.RecordBatch], Iterable[Records]]) -> DataFrame:
         """Sum the records that all batches of a frame give. Returns one block for every shard."""
         shards = 1 << self.shard_bits
         every_shard = df.sparkSession.range(shards, numPartitions=1).selectExpr("int(id)", "0L", "binary('')")
         blocks = df.mapInArrow(partial(self._deal, records_of), BLOCKS).union(every_shard)
         return blocks.repartitionById(shards, "shard").mapInArrow(self._sum_shard, BLOCKS)
 
-    def unpack(self, blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def unpack(self, blocks: pa.RecordBatch) -> Iterator[Records]:
         """The records of each block."""
-        fields = self.words + self.counts
-        for size, block in zip(blocks["records"].to_pylist(), blocks["block"].to_pylist()):
-            records = np.zeros((fields, size, 8), np.uint8)
-            places = [(field, place) for field, width in enumerate(block[:fields]) for place in range(width)]
-            if places:
-                planes = np.frombuffer(pa.decompress(block[fields:], size * len(places), "zstd"), np.uint8)
-                for (field, place), plane in zip(places, planes.reshape(-1, size)):
-                    records[field, :, place] = plane
-            yield records.view("<u8")[:, :, 0]
+        sized = zip(blocks["block"].to_pylist(), blocks["records"].to_pylist())
+        return (_decompress(block, size, self.words + self.counts) for block, size in sized)
 
     def _deal(
-        self, records_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], batches: Iterator[pa.RecordBatch]
+        self, records_of: Callable[[pa.RecordBatch], Iterable[Records]], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for parts in _gathered(records for batch in batches for records in records_of(batch)):
             records, hashes = self._sum(parts)
-            yield _pack({shard: records[:, part] for shard, part in shard_slices(hashes, self.shard_bits)})
+            slices = shard_slices(hashes, self.shard_bits)
+            yield _pack({shard: [field[part] for field in records] for shard, part in slices})
 
     def _sum_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: set[int] = set()
 
-        def received() -> Iterator[np.ndarray]:
+        def received() -> Iterator[Records]:
             for blocks in batches:
                 shards.update(blocks["shard"].to_pylist())
                 yield from self.unpack(blocks)
 
-        total = np.empty((self.words + self.counts, 0), np.uint64)
+        totals: list[Records] = []
         for parts in _gathered(received()):
-            parts.append(total)
-            total, _ = self._sum(parts)
-        (shard,) = shards
-        yield _pack({shard: total})
-
-    def _sum(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """One record for each n-gram of the parts, which are used up, in the order of their hashes; and those."""
-        records = np.concatenate(parts, axis=1)
-        parts.clear()
+            totals = [self._sum(parts + totals)[0]]
+        yield _pack(dict(zip(shards, totals, strict=True)))
+
+    def _sum(self, parts: list[Records]) -> tuple[Records, np.ndarray]:
+        """One record for each n-gram of the parts, in the order of their hashes; and those hashes."""
+        records = [np.concatenate(field) for field in zip(*parts)]
         hashes = gram_hashes(records[: self.words])
         order = np.argsort(hashes)
         hashes = hashes[order]
         last = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], len(hashes) > 0))
-        summed = np.empty((len(records), len(last)), np.uint64)
-        summed[: self.words] = records[: self.words].take(order[last], axis=1)
-        for field in range(self.words, len(records)):
-            summed[field] = np.diff(np.cumsum(records[field][order])[last], prepend=np.uint64(0))
-        return summed, hashes[last]
+        examples = order[last]
+        running = (np.cumsum(field[order], dtype=np.int64)[last] for field in records[self.words :])
+        sums = [narrowed(np.diff(so_far, prepend=0)) for so_far in running]
+        return [field[examples] for field in records[: self.words]] + sums, hashes[last]
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up, in the smallest unsigned type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
 
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+def _gathered(parts: Iterable[Records]) -> Iterator[list[Records]]:
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += part.shape[1]
+        size += len(part[0])
         if size >= RECORDS_AT_ONCE:
             yield waiting
             waiting, size = [], 0
@@ -121,19 +115,33 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield waiting
 
 
-def _pack(records_by_shard: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """A block is each field's width in bytes, then those bytes plane by plane, which compresses well."""
-
-    def block(records: np.ndarray) -> bytes:
-        widths = [(largest.bit_length() + 7) // 8 for largest in records.max(axis=1, initial=0).tolist()]
-        fields = (field.astype("<u8", copy=False).view(np.uint8) for field in records)
-        planes = [field[place::8] for field, width in zip(fields, widths) for place in range(width)]
-        return bytes(widths) + (pa.compress(np.concatenate(planes), "zstd", asbytes=True) if planes else b"")
-
+def _pack(records_by_shard: dict[int, Records]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(records_by_shard.keys(), pa.int32()),
-            "records": pa.array([records.shape[1] for records in records_by_shard.values()], pa.int64()),
-            "block": pa.array(map(block, records_by_shard.values()), pa.binary()),
+            "records": pa.array([len(records[0]) for records in records_by_shard.values()], pa.int64()),
+            "block": pa.array(map(_compress, records_by_shard.values()), pa.binary()),
         }
     )
+
+
+def _compress(records: Records) -> bytes:
+    """Each field's width in bytes, then those bytes plane by plane. The first field is sorted and stored as steps."""
+    order = np.argsort(records[0])
+    fields = [np.diff(records[0][order], prepend=np.uint8(0)), *(field[order] for field in records[1:])]
+    widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
+    planes = [(field >> 8 * place).astype(np.uint8) for field, width in zip(fields, widths) for place in range(width)]
+    return bytes(widths) + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+
+
+def _decompress(block: bytes, size: int, field_count: int) -> Records:
+    if not size:
+        return [np.empty(0, np.uint8)] * field_count
+    widths = block[:field_count]
+    content = pa.decompress(block[field_count:], size * sum(widths), "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(-1, size))
+    steps, *others = (
+        sum(next(planes).astype(np.min_scalar_type(256**width - 1)) << 8 * place for place in range(width))
+        for width in widths
+    )
+    return [narrowed(np.cumsum(steps, dtype=np.uint64)), *others]
