@@ -5,7 +5,7 @@ are its words, with A-Z lower-cased, and then one end token; start markers stand
 
 The longest n-grams are counted in the texts. Each shorter table is summed from the one above it, and holds for
 an n-gram the number of different words before it and, as a context, the total of the counts that follow it and
-how many of those are 1, 2 and more. Neither the counts nor the model pass through the Spark driver.
+how many of those are 1, 2 and more. Neither the counts nor the model are ever collected or broadcast.
 """
 
 import math
