@@ -23,7 +23,8 @@ from tests.support import column, duck, frame
 VOCABULARY = standard_vocabulary()
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
-PARTS = [*"  \n\t\r'stdm1!é中😀²\x00\x1c\x85\u00a0\u3000\u0301\u1c89\u088f", "re", "ve", "ll", "<|endoftext|>", "<|"]
+PARTS = [*"  \n\t\r'stdm1!é中😀²\x00\x1c\x85\u00a0\u3000\u0301\u1c89\u088f"]
+PARTS += ["re", "ve", "ll", "<|endoftext|>", "<|"]
 
 
 def library_ids(text):
