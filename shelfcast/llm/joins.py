@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import quoted
 from shelfcast.operators.reshape import text_columns
+from shelfcast.session import session_settings
 from shelfcast.sources.workspace import materialize
 
 BROADCAST_BYTES = 16 << 20
@@ -20,6 +21,13 @@ def salt(df: DataFrame, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*map(quoted, columns)), F.lit(salts))
 
 
+def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``materialize``, partitioned and sorted so that joins on ``keys`` shuffle only their other side."""
+    # A checkpoint does not learn the partitioning of an adaptive plan.
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(df.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key, spreading each key's rows over all tasks.
 

@@ -8,7 +8,7 @@ Anti-Trust Rank", 2006), so a host is not harmed by who links to it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.joins import look_up
+from shelfcast.llm.joins import look_up, materialize_by
 from shelfcast.operators.reshape import stack
 from shelfcast.sources.workspace import materialize
 
@@ -16,7 +16,10 @@ TRUST, DISTRUST = "trust", "distrust"
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
-LINKS_PER_SLICE = 100_000
+LINKS_PER_SLICE = 10_000
+
+_HOST = ["kind", "host"]
+_SLICE = [*_HOST, "slice"]
 
 
 def propagate(
@@ -32,38 +35,29 @@ def propagate(
     ``seeds`` has ``host`` and its two weights. A score is the host's own weight plus ``damping`` times what its
     neighbours pass on, each in equal parts. That is personalised PageRank in units of one seed, so a threshold
     means the same on any size of graph. A seed with a distrust of 1 or more neither gets nor passes on trust.
-    Steps go on until the weight that still moves is at most ``tolerance`` times that of the seeds.
+    Steps go on until the weight that still moves is at most ``tolerance`` times that of the seeds. The links
+    are laid out once and stay in place: a step shuffles only weights.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    links = materialize(links.where(F.col("source") != F.col("target")).select("source", "target").distinct())
-    routes = stack(
-        links.select(F.lit(kind).alias("kind"), F.col(start).alias("host"), F.col(end).alias("neighbour"))
-        for kind, start, end in ((TRUST, "source", "target"), (DISTRUST, "target", "source"))
-    )
-    # A host's routes are cut into slices, and its weight is sent to each, so no task gets all routes of a hub.
-    fans = routes.groupBy("kind", "host").agg(F.count("*").alias("degree"))
-    fans = materialize(fans.withColumn("slices", F.ceil(F.col("degree") / links_per_slice)))
-    hubs = fans.where(F.col("slices") > 1).drop("degree")
-    in_slice = F.pmod(F.xxhash64("neighbour"), F.coalesce("slices", F.lit(1)))
-    routes = materialize(look_up(routes, hubs, ["kind", "host"]).withColumn("slice", in_slice).drop("slices"))
-
+    fans, slices = _lay_out(links, links_per_slice)
     seeds = materialize(seeds)
-    barred = seeds.where(F.col(DISTRUST) >= 1).select(F.lit(TRUST).alias("kind"), "host")
+    barred = materialize(seeds.where(F.col(DISTRUST) >= 1).select(F.lit(TRUST).alias("kind"), "host"))
 
     def admitted(weights: DataFrame) -> DataFrame:
-        return materialize(weights.join(barred, ["kind", "host"], "left_anti"))
+        return materialize(weights.join(barred, _HOST, "left_anti").join(fans, _HOST, "left"))
 
     moving = admitted(seeds.unpivot("host", [TRUST, DISTRUST], "kind", "weight").where(F.col("weight") > 0))
     steps = [moving]
     totals = seed_totals = _totals(moving)
     while any(total > tolerance * seed_totals[kind] for kind, total in totals.items()):
+        to_each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
         moving = admitted(
-            moving.join(fans, ["kind", "host"])
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-            .join(routes, ["kind", "host", "slice"])
-            .groupBy("kind", F.col("neighbour").alias("host"))
-            .agg(F.sum(damping * F.col("weight") / F.col("degree")).alias("weight"))
+            moving.select(*_HOST, to_each_slice, (damping * F.col("weight") / F.col("degree")).alias("share"))
+            .join(slices.hint("merge"), _SLICE)
+            .select("kind", F.explode("neighbours").alias("host"), "share")
+            .groupBy(*_HOST)
+            .agg(F.sum("share").alias("weight"))
         )
         steps.append(moving)
         totals = _totals(moving)
@@ -71,5 +65,23 @@ def propagate(
     return stack(steps).groupBy("host").agg(*scores).toDF("host", TRUST, DISTRUST)
 
 
+def _lay_out(links: DataFrame, links_per_slice: int) -> tuple[DataFrame, DataFrame]:
+    """Per kind of weight, every host's ``degree`` and number of ``slices``, and every slice's ``neighbours``.
+
+    A host's weight is sent to each of its slices, so no task gets all neighbours of a hub.
+    """
+    links = materialize(links.where(F.col("source") != F.col("target")).select("source", "target").distinct())
+    routes = stack(
+        links.select(F.lit(kind).alias("kind"), F.col(start).alias("host"), F.col(end).alias("neighbour"))
+        for kind, start, end in ((TRUST, "source", "target"), (DISTRUST, "target", "source"))
+    )
+    fans = routes.groupBy(*_HOST).agg(F.count("*").alias("degree"))
+    fans = materialize_by(fans.withColumn("slices", F.ceil(F.col("degree") / links_per_slice)), _HOST)
+    hubs = fans.where(F.col("slices") > 1).drop("degree")
+    in_slice = F.pmod(F.xxhash64("neighbour"), F.coalesce("slices", F.lit(1)))
+    sliced = look_up(routes, hubs, _HOST).withColumn("slice", in_slice)
+    return fans, materialize_by(sliced.groupBy(*_SLICE).agg(F.collect_list("neighbour").alias("neighbours")), _SLICE)
+
+
 def _totals(weights: DataFrame) -> dict[str, float]:
     return dict(weights.groupBy("kind").agg(F.sum("weight")).collect())

@@ -14,7 +14,7 @@ from shelfcast.llm.tables import PAGES
 from shelfcast.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_links
 from shelfcast.session import session_settings
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, frame
 
 SEEDS = "host string, trust double, distrust double"
 
@@ -67,6 +67,16 @@ def test_scores_solve_the_pagerank_equations_when_hubs_are_sliced(spark):
         assert [found.get(host, 0) for host in range(30)] == pytest.approx(expected, abs=3e-4)
 
 
+def test_a_step_shuffles_the_weights_and_leaves_the_links_in_place(spark):
+    links = frame(spark, "source string, target string", [("a", "b"), ("a", "c"), ("b", "c")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        scores = propagate(links, frame(spark, SEEDS, [("a", 1.0, 0.0)]), damping=0.5, links_per_slice=1)
+    assert_same_rows(scores, [("a", 1.0, 0.0), ("b", 0.25, 0.0), ("c", 0.375, 0.0)])
+    first_step = next(plan for plan in plans if "explode(neighbours" in plan).split("== Initial Plan ==")[-1]
+    exchanges = [line for line in first_step.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 3 and sum("slice" in line for line in exchanges) == 1
+
+
 def test_linking_to_blocked_hosts_harms_and_being_linked_by_trusted_ones_helps(spark):
     targets = {
         "good.org": ["vouched.org"],
