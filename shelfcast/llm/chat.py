@@ -40,8 +40,9 @@ def prefix_examples(
     ``keep_unanswered`` adds one with an empty mask for them.
 
     The output grows with the square of a conversation's length, so a conversation with more than
-    ``examples_per_task`` examples is expanded by several tasks. A conversation is gathered into one row, as its
-    last example has to be.
+    ``examples_per_task`` examples is expanded by several tasks, which ``is_spread`` marks. The examples of any
+    other lie together, and can be grouped by ``conv_id`` without a shuffle. A conversation is gathered into one
+    row, as its last example has to be.
 
     A null role or text is empty, and an empty reply gives an example with an empty mask. Turns with a null
     number come last, equal numbers are ordered by role and text, and repeated rows are separate turns. Rows
@@ -69,7 +70,8 @@ def prefix_examples(
         .withColumn("formatted", F.slice("formatted", 1, F.array_max("endings.n_turns")))
         .repartition(int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id", "first")
     )
-    return _expand(formatted.where(~is_long)).unionByName(_expand(parts))
+    together = _expand(formatted.where(~is_long)).withColumn("is_spread", F.lit(False))
+    return together.unionByName(_expand(parts).withColumn("is_spread", F.lit(True)))
 
 
 def parse_turns(text: Column) -> Column:
@@ -95,7 +97,9 @@ def _format_turn(turn: Column) -> Column:
 def _expand(conversations: DataFrame) -> DataFrame:
     markup = len(f"{TURN_START}{ASSISTANT}\n{TURN_END}")
     reply_length = F.when(F.col("is_reply"), F.length(F.element_at("formatted", F.col("n_turns"))) - markup)
-    examples = conversations.select("conv_id", "formatted", "most_turns", F.inline("endings")).select(
+    # Unlike ``inline``, ``explode`` lets Spark drop the part of a union that a filter on ``is_spread`` empties.
+    endings = conversations.withColumn("ending", F.explode("endings"))
+    examples = endings.select("conv_id", "formatted", "most_turns", "ending.*").select(
         "conv_id",
         "n_turns",
         F.array_join(F.slice("formatted", 1, F.col("n_turns")), "").alias("text"),

@@ -19,6 +19,7 @@ from shelfcast.llm.quality import classify_quality
 from shelfcast.llm.simhash import find_near_copies
 from shelfcast.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES
 from shelfcast.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from shelfcast.operators.reshape import stack
 from shelfcast.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -65,17 +66,20 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
     read_back = chat.prefix_examples(conversations, keep_unanswered=True).select(
         "conv_id",
+        "is_spread",
         F.when(F.col("is_last"), chat.parse_turns(F.col("text"))).alias("turns"),
         F.struct("n_turns", chat.trained_text().alias("text")).alias("reply"),
         F.length("text").alias("chars"),
     )
-    gathered = read_back.groupBy("conv_id").agg(
+    totals = (
         F.max(F.array_size("turns")).cast("long").alias("n_turns"),
         F.max(turns_digest(F.col("turns"))).alias("turns_sha256"),
         F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
+    # Taken apart, only the replies of spread conversations are shuffled again.
+    gathered = stack(read_back.where(part).groupBy("conv_id").agg(*totals) for part in ("is_spread", "NOT is_spread"))
     return gathered.select(
         "conv_id",
         "n_turns",

@@ -5,11 +5,11 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.chat import escape, parse_turns, prefix_examples, trained_text, unescape
+from shelfcast.llm.chat import EXAMPLES_PER_TASK, escape, parse_turns, prefix_examples, trained_text, unescape
 from shelfcast.llm.queries import chat_digests, chat_examples
 from shelfcast.llm.tables import CONVERSATIONS
 from tests.llm.corpus import with_clashing_columns
-from tests.support import duck, frame
+from tests.support import duck, frame, physical_plan
 
 
 def read_back(examples):
@@ -82,6 +82,22 @@ def test_digests_are_those_of_the_original_turns(spark):
     assert (digests.loss_chars, digests.loss_sha256) == (4, hashlib.sha256("<|aé".encode()).hexdigest())
 
 
+def test_short_and_spread_conversations_each_get_one_row_of_digests(spark):
+    sizes = {1: 2, 2: EXAMPLES_PER_TASK, 3: EXAMPLES_PER_TASK + 1, 4: 5 * EXAMPLES_PER_TASK}
+    rows = [(conv_id, turn, "assistant", f"{turn},") for conv_id, size in sizes.items() for turn in range(size)]
+    conversations = frame(spark, CONVERSATIONS, rows)
+    assert {row.conv_id for row in prefix_examples(conversations).where("is_spread").collect()} == {3, 4}
+    assert sorted(chat_digests(conversations).select("conv_id", "n_turns", "loss_sha256").collect()) == [
+        (conv_id, size, hashlib.sha256("".join(f"{turn}," for turn in range(size)).encode()).hexdigest())
+        for conv_id, size in sizes.items()
+    ]
+
+
+def test_examples_that_are_not_spread_are_grouped_without_another_shuffle(spark, tiny_dir):
+    grouped = chat_examples(spark, tiny_dir).where("NOT is_spread").groupBy("conv_id").agg(F.max("text"))
+    assert physical_plan(grouped).count("Exchange") == 1
+
+
 def test_the_query_has_an_example_for_every_reply(spark, data_dir):
     [(replies,)] = duck(data_dir).sql("SELECT count(*) FROM conversations WHERE role = 'assistant'").fetchall()
     assert chat_examples(spark, data_dir).count() == replies
