@@ -6,6 +6,7 @@ half by a keyed SHA-256 of the other, so it can be undone, and the whole is a bi
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,34 +17,62 @@ ROUNDS = 10
 ALPHABETS = (("0", "9"), ("A", "Z"), ("a", "z"), ("À", "Ö"), ("Ø", "Þ"), ("à", "ö"), ("ø", "þ"))
 
 
+class Key(NamedTuple):
+    """The text that selects a permutation, and whether to undo that permutation instead of applying it."""
+
+    text: str
+    is_inverse: bool = False
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once; inside a lambda Spark would compute it at every use."""
     return F.transform(F.array(value), body)[0]
 
 
-def permute(digits: Column, radices: Column, key: Column) -> Column:
+def permute(digits: Column, radices: Column, key: Key) -> Column:
     """The image of an array of digits, each below the radix at its place, under the permutation of ``key``."""
+    direction = -1 if key.is_inverse else 1
 
     def under(radices: Column) -> Column:
         def one_round(state: Column, number: Column) -> Column:
             def shift_by(seed: Column) -> Column:
                 def shifted(digit: Column, place: Column) -> Column:
                     shift = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, place), 256), 1, 15), 16, 10)
-                    moved = (digit + shift.cast("long")) % radices[place]
+                    moved = F.pmod(digit + direction * shift.cast("long"), radices[place])
                     return F.when(place % 2 == number % 2, moved).otherwise(digit)
 
                 return F.transform(state, shifted)
 
             resting = F.filter(state, lambda _, place: place % 2 != number % 2)
-            message = F.concat_ws("|", key, number, radices.cast("string"), resting.cast("string"))
+            message = F.concat_ws("|", F.lit(key.text), number, radices.cast("string"), resting.cast("string"))
             return let(F.sha2(message, 256), shift_by)
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits.cast("array<long>"), one_round)
+        return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), digits.cast("array<long>"), one_round)
 
     return let(radices, under)
 
 
-def permute_characters(text: Column, key: Column) -> Column:
+def permute_valid(
+    digits: Column, radices: Column, key: Key, is_valid: Callable[[Column], Column], most_invalid: int
+) -> Column:
+    """Permute a valid number among the valid ones, given that at most ``most_invalid`` numbers are not.
+
+    The permutation is applied until a valid number comes up (Black and Rogaway, "Ciphers with Arbitrary Finite
+    Domains", 2002). No invalid one can come up twice, which bounds the steps.
+    """
+
+    def reached(number: Column, is_done: Column) -> Column:
+        return F.struct(number.alias("digits"), is_done.alias("is_done"))
+
+    def step(state: Column, _: Column) -> Column:
+        onward = let(permute(state["digits"], radices, key), lambda new: reached(new, is_valid(new)))
+        return F.when(state["is_done"], state).otherwise(onward)
+
+    start = reached(digits.cast("array<long>"), F.lit(False))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(most_invalid)), start, step)["digits"]
+
+
+def permute_characters(text: Column, key: Key) -> Column:
     """Permute a text among those with a digit, capital or small letter at the same places.
 
     Other characters stay. Texts that differ only in case have images that differ only in case.

@@ -7,32 +7,14 @@ table or shuffle. A value is permuted without its separators, so its notations s
 
 import hashlib
 from collections.abc import Callable, Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.feistel import let, permute, permute_characters
+from shelfcast.llm.feistel import Key, let, permute, permute_characters
 from shelfcast.llm.tables import add_fields
-
-# Dates from 1900 to 2099 are permuted. These two numbers multiply to the count of their days.
-FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
-
-_MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAME = f"({'|'.join(_MONTHS)})"
-
-# Date notations in order of preference: pattern, what its three groups hold, and how to write a date that way.
-_DATE_NOTATIONS = (
-    (r"(\d{4})-(\d\d)-(\d\d)", "ymd", "yyyy-MM-dd"),
-    (r"(\d{4})/(\d\d)/(\d\d)", "ymd", "yyyy/MM/dd"),
-    (r"(\d\d?)\.(\d\d?)\.(\d{4})", "dmy", "dd.MM.yyyy"),
-    (r"(\d\d?)/(\d\d?)/(\d{4})", "mdy", "MM/dd/yyyy"),
-    (r"(\d\d?)/(\d\d?)/(\d{4})", "dmy", "dd/MM/yyyy"),
-    (_MONTH_NAME + r" (\d\d?), (\d{4})", "mdy", "MMMM d, yyyy"),
-    (r"(\d\d?) " + _MONTH_NAME + r" (\d{4})", "dmy", "d MMMM yyyy"),
-)
+from shelfcast.llm.written_dates import DATE_PATTERN, permute_date
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _STARTS_A_VALUE = r"(?:(?<![0-9A-Za-z])|(?=[+(]))"
@@ -45,7 +27,7 @@ class Format(NamedTuple):
 
     kind: str
     pattern: str
-    replace: Callable[[Column, Column], Column]
+    replace: Callable[[Column, Key], Column]
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
@@ -59,12 +41,12 @@ def _without_separators(value: Column, replace: Callable[[Column], Column]) -> C
     return let(replaced, lambda new: F.when(new.isNotNull(), _interleave(gaps, F.split(new, ""))))
 
 
-def _email(value: Column, key: Column) -> Column:
+def _email(value: Column, key: Key) -> Column:
     ending = F.substring_index(value, ".", -1)
     return F.concat(permute_characters(F.left(value, F.length(value) - F.length(ending)), key), ending)
 
 
-def _iban(value: Column, key: Column) -> Column:
+def _iban(value: Column, key: Key) -> Column:
     def remainder(text: Column) -> Column:
         def step(so_far: Column, character: Column) -> Column:
             return F.concat(so_far.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -83,7 +65,7 @@ def _iban(value: Column, key: Column) -> Column:
     return _without_separators(value, replace)
 
 
-def _card(value: Column, key: Column) -> Column:
+def _card(value: Column, key: Key) -> Column:
     def with_check_digit(body: Column) -> Column:
         numbers = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(body, digit.cast("string")))
         return F.filter(numbers, lambda number: F.call_function("luhn_check", number))[0]
@@ -96,7 +78,7 @@ def _card(value: Column, key: Column) -> Column:
     return _without_separators(value, replace)
 
 
-def _phone(value: Column, key: Column) -> Column:
+def _phone(value: Column, key: Key) -> Column:
     def replace(number: Column) -> Column:
         # The first three digits hold any country code. Codes 1 and 7 are followed by ten digits.
         kept = F.when(value.rlike(r"^\+[^17]") | (F.length(number) < 10), 3).otherwise(F.length(number) - 10)
@@ -106,7 +88,7 @@ def _phone(value: Column, key: Column) -> Column:
     return _without_separators(value, replace)
 
 
-def _social_security_number(value: Column, key: Column) -> Column:
+def _social_security_number(value: Column, key: Key) -> Column:
     # Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001.
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
     digits = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
@@ -116,7 +98,7 @@ def _social_security_number(value: Column, key: Column) -> Column:
     )
 
 
-def _ip_address(value: Column, key: Column) -> Column:
+def _ip_address(value: Column, key: Key) -> Column:
     # An octet keeps its number of digits: it stays within 0-9, 10-99 or 100-255.
     octets = F.split(value, r"\.")
     lowest = F.transform(octets, lambda octet: F.element_at(F.lit([0, 10, 100]), F.length(octet)))
@@ -126,24 +108,6 @@ def _ip_address(value: Column, key: Column) -> Column:
     return F.array_join(new, ".")
 
 
-def _date(value: Column, key: Column) -> Column:
-    high, low = _DAY_RADICES
-
-    def reading(pattern: str, order: str, notation: str) -> Column:
-        year, month, day = (F.regexp_extract(value, f"^{pattern}$", order.index(part) + 1) for part in "ymd")
-        month = F.coalesce(month.try_cast("int"), F.array_position(F.lit(_MONTHS), month).cast("int"))
-        midnight = F.try_make_timestamp_ntz(year.try_cast("int"), month, day.try_cast("int"), *[F.lit(0)] * 3)
-        return F.struct(F.datediff(midnight, F.lit(FIRST_DAY)).alias("day"), F.lit(notation).alias("notation"))
-
-    def replace(old: Column) -> Column:
-        digits = permute(F.array(F.floor(old["day"] / low), old["day"] % low), F.lit([high, low]), key)
-        day = F.date_add(F.lit(FIRST_DAY), let(digits, lambda new: (new[0] * low + new[1]).cast("int")))
-        return F.when(old.isNotNull(), F.call_function("date_format", day, old["notation"]))
-
-    readings = F.array(*(reading(*notation) for notation in _DATE_NOTATIONS))
-    return let(F.get(F.filter(readings, lambda old: old["day"].between(0, high * low - 1)), 0), replace)
-
-
 FORMATS = (
     Format("email", r"[\wÀ-ÿ][\w.%+À-ÿ-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     Format(
@@ -168,7 +132,7 @@ FORMATS = (
         r"|(?<!\d)\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){5,11})" + _ENDS_A_NUMBER,
         _phone,
     ),
-    Format("date", r"(?<!\d\.)(?:" + "|".join(pattern for pattern, _, _ in _DATE_NOTATIONS) + r")(?!\.?\d)", _date),
+    Format("date", DATE_PATTERN, permute_date),
 )
 
 
@@ -180,18 +144,31 @@ def pseudonymize(documents: DataFrame, secret: str, formats: Sequence[Format] =
     the notation found; ``01/02/2020`` is read month first. Whatever only looks like such a value but is invalid
     stays as it is.
 
-    Anyone who has ``secret`` can reverse the pseudonyms. A key derived from it is part of the query plan, so
+    Anyone who has ``secret`` can ``restore`` the values. A key derived from it is part of the query plan, so
     plans and event logs must be guarded like the secret itself.
 
     Every row is kept and treated on its own, repeated ones alike. A null or empty text stays so and has no
     pseudonyms; time is linear in a text's length. Other columns pass through, except one named ``pseudonyms``.
     """
+    return _rewrite(documents, secret, formats, is_inverse=False)
+
+
+def restore(documents: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
+    """Undo ``pseudonymize``, for instance to answer a person who asks what a corpus holds about them.
+
+    It needs the same secret and formats; another secret gives other valid values and no error. Rows and columns
+    are treated in the same way, and the result has no column ``pseudonyms``.
+    """
+    return _rewrite(documents, secret, formats, is_inverse=True).drop("pseudonyms")
+
+
+def _rewrite(documents: DataFrame, secret: str, formats: Sequence[Format], is_inverse: bool) -> DataFrame:
     if not secret or not formats:
         raise ValueError("pseudonyms need a secret and at least one format")
     any_value = _STARTS_A_VALUE + "(?:" + "|".join(each.pattern for each in formats) + ")"
 
-    def as_format(value: Column, kind: str, pattern: str, replace: Callable[[Column, Column], Column]) -> Column:
-        key = F.lit(hashlib.sha256(f"{kind}:{secret}".encode()).hexdigest())
+    def as_format(value: Column, kind: str, pattern: str, replace: Callable[[Column, Key], Column]) -> Column:
+        key = Key(hashlib.sha256(f"{kind}:{secret}".encode()).hexdigest(), is_inverse)
         found = F.struct(F.lit(kind).alias("kind"), replace(value, key).alias("pseudonym"))
         return F.when(value.rlike(f"^(?:{pattern})$"), found)
 

@@ -8,11 +8,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.feistel import permute
-from shelfcast.llm.pseudonyms import pseudonymize
-from shelfcast.llm.queries import pseudonymized_documents
+from shelfcast.llm.feistel import Key, permute, permute_valid
+from shelfcast.llm.pseudonyms import pseudonymize, restore
+from shelfcast.llm.queries import pseudonym_secret, pseudonymized_documents
+from shelfcast.llm.written_dates import FRENCH, GERMAN, SPANISH
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import column, duck, frame, physical_plan
+from tests.support import assert_same_rows, column, duck, frame, physical_plan
 
 VALUES = {
     "Éva.Lu+7@mail7.example.com": "email",
@@ -40,6 +41,8 @@ LOOKALIKES = [
     "commit ab4111111111111111cd at 1700000000004",
 ]
 DAYS = [date(1900, 1, 1), date(2099, 12, 31), *(date(1999, 12, 1) + timedelta(days) for days in range(100))]
+FOREIGN_DATES = ["29. Februar 2020", "29 février 2020", "29 de febrero de 2020"]
+UNPADDED_DATES = [f"{day.day}.{day.month}.{day.year}" for day in DAYS]
 NEIGHBOURS = "+1 (017) 555-0143 4111111111111111 192.0.2.44 (078-05-1120)"
 LONG_TEXT = "filler " * 300_000 + "x." * 50_000 + " 192.0.2.44"
 
@@ -47,7 +50,7 @@ LONG_TEXT = "filler " * 300_000 + "x." * 50_000 + " 192.0.2.44"
 @pytest.fixture(scope="module")
 def replaced(spark):
     texts = [*VALUES, *(f"See {value}!! Or {value}." for value in VALUES), *LOOKALIKES, *ODD_TEXTS]
-    texts += [NEIGHBOURS, LONG_TEXT, *map(str, DAYS)]
+    texts += [NEIGHBOURS, LONG_TEXT, *map(str, DAYS), *FOREIGN_DATES, *UNPADDED_DATES]
     return dict(zip(texts, sorted(pseudonymize(documents(spark, texts), "first").collect())))
 
 
@@ -59,12 +62,23 @@ def passes_luhn(number):
 @pytest.mark.parametrize("radices", [(7,), (17, 12), (10, 1, 3, 26)])
 def test_the_network_is_a_bijection_that_depends_on_the_key(spark, radices):
     numbers = [list(digits) for digits in product(*map(range, radices))]
-    images = (permute(F.col("digits"), F.lit(list(radices)), F.lit(key)) for key in ("one", "other"))
+    images = (permute(F.col("digits"), F.lit(list(radices)), Key(key)) for key in ("one", "other"))
     first, second = zip(*frame(spark, "digits array<int>", zip(numbers)).select(*images).collect())
     assert sorted(first) == sorted(second) == numbers
     assert len(radices) == 1 or sum(a == b for a, b in zip(first, second)) < 8
 
 
+def test_walking_permutes_the_valid_numbers_even_if_few_are_and_can_be_undone(spark):
+    def walked(digits, key):
+        return permute_valid(digits, F.lit([6, 7]), key, lambda new: new[0] == new[1], most_invalid=36)
+
+    numbers = [[digit, digit] for digit in range(6)]
+    images = frame(spark, "digits array<int>", zip(numbers)).withColumn("image", walked(F.col("digits"), Key("one")))
+    rows = images.withColumn("undone", walked(F.col("image"), Key("one", is_inverse=True))).collect()
+    assert sorted(row.image for row in rows) == numbers != [row.image for row in rows]
+    assert all(row.undone == row.digits for row in rows)
+
+
 @pytest.mark.parametrize("value", VALUES)
 def test_a_value_gets_the_same_pseudonym_everywhere(replaced, value):
     pseudonym = replaced[value].text
@@ -105,6 +119,32 @@ def test_different_days_stay_different_and_in_range(replaced):
     assert all(1900 <= day.year <= 2099 for day in days)
 
 
+def test_days_written_day_first_never_meet_others_written_month_first(spark):
+    days = [date(1990, 1, 1) + timedelta(number) for number in range(4000)]
+    texts = [f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}" for day in days]
+    pseudonyms = column(pseudonymize(documents(spark, texts).repartition(8), "first"), "text", "doc_id")
+    assert len(set(pseudonyms)) == len(days)
+
+
+def test_dates_keep_their_language_and_the_width_of_their_numbers(replaced):
+    year, month, day = map(int, replaced["2020-02-29"].text.split("-"))
+    assert [replaced[text].text for text in FOREIGN_DATES] == [
+        f"{day}. {GERMAN[month - 1]} {year}",
+        f"{day} {FRENCH[month - 1]} {year}",
+        f"{day} de {SPANISH[month - 1]} de {year}",
+    ]
+    for text in UNPADDED_DATES:
+        assert re.sub(r"\d", "9", replaced[text].text) == re.sub(r"\d", "9", text)
+
+
+def test_the_secret_restores_every_text_and_another_does_not(spark, replaced):
+    rows = frame(spark, "old string, text string", [(old, new.text) for old, new in replaced.items()])
+    restored = restore(rows, "first")
+    assert restored.columns == rows.columns and all(row.text == row.old for row in restored.collect())
+    wrongly_restored = restore(rows.where(F.col("old").isin(*VALUES)), "second")
+    assert all(row.text != row.old for row in wrongly_restored.collect())
+
+
 def test_neighbouring_values_and_those_at_the_end_of_a_long_text_are_found(replaced):
     values = ("+1 (017) 555-0143", "4111111111111111", "192.0.2.44", "078-05-1120")
     assert replaced[NEIGHBOURS].text == "{} {} {} ({})".format(*(replaced[value].text for value in values))
@@ -134,3 +174,4 @@ def test_the_query_is_native_and_changes_only_personal_data(spark, data_dir):
         private += filter(passes_luhn, re.findall(r"\b\d{16}\b", old))
         assert not any(value in new for value in private)
         assert private or new == old
+    assert_same_rows(restore(result, pseudonym_secret(spark)).select("text"), originals)
