@@ -5,11 +5,13 @@ of its counts among the shard's few distinct ones (Pauls and Klein, "Faster and
 2011). A shard's file holds the number of entries, the sorted entries, and those distinct counts.
 """
 
+import fcntl
+import hashlib
 import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -125,13 +127,21 @@ def _publish(uri: str, content: np.ndarray) -> None:
 def _mapped(uri: str) -> np.ndarray:
     """A shard in place if its folder is mounted. From a remote store it is first fetched to the executor's disk."""
     file_system, path = _locate(uri)
-    if file_system.type_name == "local":
-        return _map_file(path)
-    with file_system.open_input_stream(path) as remote:
-        with tempfile.NamedTemporaryFile(dir=SparkFiles.getRootDirectory()) as fetched:
-            shutil.copyfileobj(remote, fetched)
-            fetched.flush()
-            return _map_file(fetched.name)
+    return _map_file(path if file_system.type_name == "local" else _fetched(uri))
+
+
+def _fetched(uri: str) -> str:
+    """A shard's copy in the executor's own folder. Its workers share that one copy, on disk and in the page cache."""
+    copy = Path(SparkFiles.getRootDirectory(), hashlib.sha256(uri.encode()).hexdigest())
+    with copy.with_suffix(".lock").open("w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not copy.exists():
+            file_system, path = _locate(uri)
+            unfinished = copy.with_suffix(".part")
+            with file_system.open_input_stream(path) as remote, unfinished.open("wb") as local:
+                shutil.copyfileobj(remote, local)
+            unfinished.rename(copy)
+    return str(copy)
 
 
 def _map_file(path: str) -> np.ndarray:

@@ -4,7 +4,9 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -18,7 +20,7 @@ from shelfcast.llm.tables import DOCUMENTS
 from shelfcast.sources.schemas import BOOLEAN
 from shelfcast.sources.workspace import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_matches_sql, deliver, duck, frame
+from tests.support import Stop, assert_matches_sql, deliver, duck, frame, stop
 
 START, END = object(), object()
 
@@ -95,13 +97,30 @@ def test_the_model_is_sorted_shards_that_load_again_and_leaves_no_counts_behind(
     assert not list(Path(shared_folder(spark)).glob("ngram-counts-*"))
 
 
-def test_a_shard_in_a_remote_store_is_fetched_and_mapped(spark, tmp_path, monkeypatch):
-    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+@pytest.fixture
+def remote_store(spark, tmp_path, monkeypatch):
+    store = Mock(wraps=fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
     monkeypatch.setattr(hash_arrays, "_locate", lambda uri: (store, uri.removeprefix("remote://")))
+    return store
+
+
+def test_a_shard_in_a_remote_store_is_fetched_and_mapped(remote_store):
     hash_arrays._publish("remote://model/shard", np.arange(5, dtype="<u8"))
     assert hash_arrays._mapped("remote://model/shard").tolist() == [0, 1, 2, 3, 4]
 
 
+def test_workers_fetch_a_shard_once_between_them_and_use_no_half_fetched_one(remote_store, monkeypatch):
+    hash_arrays._publish("remote://model/shared", np.arange(500_000, dtype="<u8"))
+    with monkeypatch.context() as broken, pytest.raises(Stop):
+        broken.setattr(hash_arrays.shutil, "copyfileobj", stop)
+        hash_arrays._fetched("remote://model/shared")
+    remote_store.reset_mock()
+    with ThreadPoolExecutor(8) as workers:
+        (copy,) = set(workers.map(hash_arrays._fetched, ["remote://model/shared"] * 8))
+    assert remote_store.open_input_stream.call_count == 1
+    assert np.array_equal(np.fromfile(copy, "<u8"), np.arange(500_000))
+
+
 def test_repeated_and_very_long_rows_keep_their_other_columns(spark, model):
     rows = frame(spark, DOCUMENTS, [(None, "ro " * 1_500_000), (7, "ro " * 3), (7, "ro " * 3), (8, "ro " * 4)])
     long, one, other, longer = model.score(with_clashing_columns(rows, "score")).collect()
