@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.joins import look_up
 from shelfcast.llm.tables import text_hash, with_labels
 from shelfcast.llm.text_statistics import SIGNALS, add_statistics
+from shelfcast.llm.url_filter import host_of, path_of
 from shelfcast.sources.workspace import materialize
 
 # Limits on the number of documents that a level's prior counts as.
@@ -54,8 +55,10 @@ class TextClassifier:
         return cls(dict(zip(SIGNALS, model.coefficients.toArray().tolist())), model.intercept, math.log(good / bad))
 
     def log_odds(self) -> Column:
-        """The classifier as an expression over the signals."""
-        return sum((weight * F.log1p(name) for name, weight in self.weights.items()), F.lit(self.intercept))
+        """The classifier as an expression over a text's statistics."""
+        fitted = sum((weight * F.log1p(name) for name, weight in self.weights.items()), F.lit(self.intercept))
+        # A text without words has no noise either, which would make it the best of all and raise its site's prior.
+        return F.when(F.col("n_words") > 0, fitted).otherwise(self.base_log_odds)
 
 
 def classify_quality(
@@ -68,15 +71,38 @@ def classify_quality(
     ``site_prior`` from its neighbours alone and ``score`` from both. It is ``kept`` from ``threshold`` on. The
     texts are read once and never shuffled.
 
-    A null text is empty. A null level, and those below it, take the prior of the level above. Rows with a null
-    or repeated id are judged like any other, and count once each. Without labels everything is kept. Other
-    columns are ignored, and no rows give no verdicts.
+    A null or empty text gives no evidence, so its site decides. A null level, and those below it, take the prior
+    of the level above. Rows with a null or repeated id are judged like any other, and count once each. Without
+    labels everything is kept. Other columns are ignored, and no rows give no verdicts.
     """
+    statistics, levels = _site_statistics(documents, site)
+    return _judge(statistics, levels, TextClassifier.fit(with_labels(statistics, labels)), threshold)
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier:
+    """Fit the classifier on the labelled documents, in order to judge other corpora with it."""
+    return TextClassifier.fit(add_statistics(with_labels(documents.select("doc_id", "text"), labels)))
+
+
+def apply_classifier(
+    documents: DataFrame, classifier: TextClassifier, site: Sequence[Column | str], threshold: float = 0.5
+) -> DataFrame:
+    """``classify_quality`` with a classifier that is fitted already. The site priors come from these documents."""
+    return _judge(*_site_statistics(documents, site), classifier, threshold)
+
+
+def url_site(url: Column) -> list[Column]:
+    """A URL's host and first folder as the levels of a ``site``; each is null where the URL has none."""
+    return [F.nullif(level, F.lit("")) for level in (host_of(url), F.regexp_extract(path_of(url), "^/([^/]+)/", 1))]
+
+
+def _site_statistics(documents: DataFrame, site: Sequence[Column | str]) -> tuple[DataFrame, list[str]]:
     levels = [f"level_{depth}" for depth in range(len(site))]
     named = documents.select("doc_id", text_hash(), "text", *site).toDF("doc_id", "text_hash", "text", *levels)
-    statistics = materialize(add_statistics(named).select("doc_id", "text_hash", *levels, *SIGNALS))
-    classifier = TextClassifier.fit(with_labels(statistics, labels))
+    return materialize(add_statistics(named).select("doc_id", "text_hash", *levels, "n_words", *SIGNALS)), levels
+
 
+def _judge(statistics: DataFrame, levels: Sequence[str], classifier: TextClassifier, threshold: float) -> DataFrame:
     scored = statistics.select("doc_id", "text_hash", *levels, classifier.log_odds().alias("log_odds"))
     scored = add_site_prior(scored.withColumn("text_score", _probability(F.col("log_odds"))), levels)
     evidence = F.col("log_odds") - classifier.base_log_odds

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import joins
-from shelfcast.llm.quality import STRONGEST_PRIOR, add_site_prior, classify_quality, prior_strength
+from shelfcast.llm.quality import (
+    STRONGEST_PRIOR,
+    add_site_prior,
+    apply_classifier,
+    classify_quality,
+    fit_classifier,
+    prior_strength,
+    url_site,
+)
 from shelfcast.llm.queries import SITE, quality_scores
 from shelfcast.llm.tables import DOCUMENTS
 from shelfcast.llm.url_filter import host_of
@@ -42,6 +50,23 @@ def test_the_site_decides_about_a_doubtful_text(spark):
     assert (at_good.kept, at_bad.kept) == (True, False)
 
 
+def test_a_fitted_classifier_judges_another_corpus_where_texts_without_words_give_no_evidence(spark):
+    rows, label_rows = labelled_corpus()
+    classifier = fit_classifier(frame(spark, DOCUMENTS, rows), labels(spark, label_rows))
+    rng = random.Random(3)
+    others = frame(spark, DOCUMENTS, enumerate([prose(rng, 100), junk(rng, 1), None, "", " \n"]))
+    good, bad, *wordless = sorted(apply_classifier(others, classifier, SITE).collect())
+    assert (good.kept, bad.kept) == (True, False)
+    for row in wordless:
+        assert row.text_score == pytest.approx(0.8) and row.score == pytest.approx(row.site_prior)
+
+
+def test_a_site_is_the_host_and_first_folder_of_a_url(spark):
+    sites = {"http://A.org/news/x/y?z": ("a.org", "news"), "http://a.org/page": ("a.org", None), "a/b/": (None, None)}
+    urls = frame(spark, "url string", zip([*sites, None]))
+    assert_same_rows(urls.select(url_site(F.col("url"))), [*sites.values(), (None, None)])
+
+
 def test_sparse_sites_are_shrunk_towards_their_parents(spark, monkeypatch):
     rng = random.Random(0)
     sites = [(f"host{number // 3}", f"path{number}", rng.betavariate(4, 2)) for number in range(60)]
