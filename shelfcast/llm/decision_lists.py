@@ -70,7 +70,24 @@ def judge_by_rules(documents: DataFrame, labels: DataFrame, most_labelled_rows:
     Without bad examples no rule is learned. Other columns are ignored, and no rows give no verdicts.
     """
     statistics = materialize(add_statistics(documents.select("doc_id", text_hash(), "text")).drop("text"))
-    rules = learn_decision_list(with_labels(statistics, labels), most_labelled_rows)
+    return _judge(statistics, learn_decision_list(with_labels(statistics, labels), most_labelled_rows))
+
+
+def fit_rules(documents: DataFrame, labels: DataFrame, most_labelled_rows: int = MOST_LABELLED_ROWS) -> DecisionList:
+    """Learn rules from the labelled documents, in order to review them or judge other corpora by them."""
+    labelled = with_labels(documents.select("doc_id", "text"), labels)
+    return learn_decision_list(add_statistics(labelled), most_labelled_rows)
+
+
+def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
+    """Add the statistics and verdicts of ``judge_by_rules`` for given rules, in place of columns of those names.
+
+    Every row is judged on its own and keeps its text, so this needs no shuffle and also works on a stream.
+    """
+    return _judge(add_statistics(documents), rules)
+
+
+def _judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     words = F.col("n_words")
     base_failed = (words < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
     judged = statistics.withColumns({"base_failed": base_failed, "rule": F.expr(rules.sql())})

@@ -4,12 +4,21 @@ import random
 
 import numpy as np
 
-from shelfcast.llm.decision_lists import Condition, DecisionList, cover, judge_by_rules, learn_decision_list
+from shelfcast.llm.decision_lists import (
+    Condition,
+    DecisionList,
+    apply_rules,
+    cover,
+    fit_rules,
+    judge_by_rules,
+    learn_decision_list,
+)
 from shelfcast.llm.queries import rule_verdicts
 from shelfcast.llm.queries_sql import TEXT_COUNTS_SQL
 from shelfcast.llm.tables import DOCUMENTS, LABELS
 from shelfcast.llm.text_statistics import add_statistics
-from tests.llm.corpus import ODD_TEXTS, documents, labelled_corpus, labels, prose, with_clashing_columns
+from shelfcast.sources.tables import read_table_stream
+from tests.llm.corpus import ODD_TEXTS, documents, junk, labelled_corpus, labels, prose, with_clashing_columns
 from tests.support import assert_matches_sql, column, deliver, frame
 
 
@@ -60,6 +69,18 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     assert abs(sampled.rules[0][0].threshold - 3333) < 300
 
 
+def test_rules_from_one_corpus_judge_a_stream_of_others(spark, source, output, tmp_path):
+    rows, label_rows = labelled_corpus()
+    rules = fit_rules(frame(spark, DOCUMENTS, rows), labels(spark, label_rows))
+    rng = random.Random(3)
+    texts = [prose(rng, 100), None, *(junk(rng, kind) for kind in range(3))]
+    deliver(source, DOCUMENTS, enumerate(texts))
+    judged = apply_rules(with_clashing_columns(read_table_stream(spark, source, DOCUMENTS), "rule"), rules)
+    writer = judged.where("kept").writeStream.trigger(availableNow=True)
+    writer.start(output, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(output).select("text", "fields").collect() == [(texts[0], "mine")]
+
+
 def test_unlabelled_junk_is_rejected_and_the_fixed_limits_hold(spark):
     rows, label_rows = labelled_corpus()
     distinct = [f"w{chr(97 + number % 26)}{chr(97 + number // 26)}" for number in range(80)]
