@@ -33,6 +33,7 @@ MAX_DISTANCE = 4
 CROWDED_BUCKET = 4096
 
 _WIDEST_DISTANCE = 6
+_SMALL_BUCKET = 64
 _SHINGLES_AT_ONCE = 1 << 17
 
 
@@ -150,7 +151,7 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
     """Link within each bucket of a sorted partition. A batch's last bucket may go on in the next batch."""
 
     def linked(members: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-        shared = np.flatnonzero(np.diff(bounds) > 1)
+        shared = _worth_searching(members, bounds, max_distance)
         pairs = [pair for at in shared for pair in _spanning_links(members[bounds[at] : bounds[at + 1]], max_distance)]
         return pa.record_batch(list(np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64).T), ["one", "other"])
 
@@ -164,6 +165,22 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
     yield linked(members, np.array([0, len(members)]))
 
 
+def _worth_searching(members: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
+    """The buckets that are large or hold two near members.
+
+    Among billions of fingerprints, most buckets hold a few that meet by chance. Those are cleared all at once.
+    """
+    sizes = np.diff(bounds)
+    bucket = np.repeat(np.arange(len(sizes)), sizes)
+    is_worth = sizes > _SMALL_BUCKET
+    at = np.arange(len(bucket))
+    for gap in range(1, _SMALL_BUCKET):
+        at = at[~is_worth[bucket[at]] & (at + gap < bounds[bucket[at] + 1])]
+        is_near = np.bitwise_count(members[at] ^ members[at + gap]) <= max_distance
+        is_worth[bucket[at[is_near]]] = True
+    return np.flatnonzero(is_worth)
+
+
 def _spanning_links(unreached: np.ndarray, max_distance: int) -> Iterator[tuple[np.uint64, np.uint64]]:
     """Search a bucket from member to near member, and link each to the member that its search began with."""
     while len(unreached) > 1:

@@ -4,12 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.queries import near_copies
-from shelfcast.llm.simhash import covering_masks, find_near_copies, near_links
+from shelfcast.llm.simhash import _link_buckets, covering_masks, find_near_copies, near_links
 from shelfcast.llm.tables import DOCUMENTS
 from shelfcast.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
@@ -68,6 +69,18 @@ def test_links_connect_exactly_the_near_fingerprints_even_in_crowded_buckets(spa
     assert 10 < len(set(expected.values())) < len(expected) - 100
 
 
+def test_a_near_pair_is_found_at_the_far_ends_of_a_bucket_of_any_size_but_not_across_buckets():
+    rng = random.Random(0)
+    rows, expected = [], []
+    for size in range(2, 80):
+        ends = (first := rng.getrandbits(63), first ^ 0b1111)
+        rows += [(2 * size, each) for each in (ends[0], *(rng.getrandbits(63) for _ in range(size - 2)), ends[1])]
+        rows += [(2 * size + 1, first), (2 * size + 1, first ^ 0b11111)]
+        expected.append(ends)
+    batches = pa.table(list(zip(*rows)), ["bucket", "fingerprint"]).to_batches(500)
+    assert [tuple(row.values()) for links in _link_buckets(4, batches) for row in links.to_pylist()] == expected
+
+
 def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     rng = random.Random(0)
     path = rng.sample(range(100), 100)
