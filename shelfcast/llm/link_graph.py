@@ -18,6 +18,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 LINKS_PER_SLICE = 10_000
 
+_MOST_STORED_STEPS = 6
 _HOST = ["kind", "host"]
 _SLICE = [*_HOST, "slice"]
 
@@ -36,7 +37,8 @@ def propagate(
     neighbours pass on, each in equal parts. That is personalised PageRank in units of one seed, so a threshold
     means the same on any size of graph. A seed with a distrust of 1 or more neither gets nor passes on trust.
     Steps go on until the weight that still moves is at most ``tolerance`` times that of the seeds. The links
-    are laid out once and stay in place: a step shuffles only weights.
+    are laid out once and stay in place: a step shuffles only weights. Those are summed up every few steps, so
+    what has to stay stored does not grow with the steps.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
@@ -59,6 +61,8 @@ def propagate(
             .groupBy(*_HOST)
             .agg(F.sum("share").alias("weight"))
         )
+        if len(steps) == _MOST_STORED_STEPS:
+            steps = [materialize(stack(steps).groupBy(*_HOST).agg(F.sum("weight").alias("weight")))]
         steps.append(moving)
         totals = _totals(moving)
     scores = (F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)) for kind in (TRUST, DISTRUST))
