@@ -4,6 +4,7 @@ Bulky outputs are reported as digests, by which two runs or two implementations
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,10 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret for pseudonyms. Set it for real data: anyone can reverse those of the public default."""
-    return spark.conf.get(SECRET_SETTING, PUBLIC_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, PUBLIC_SECRET)
+    if secret == PUBLIC_SECRET:
+        warnings.warn(f"anyone can reverse these pseudonyms; set {SECRET_SETTING} for real data", stacklevel=2)
+    return secret
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ import ipaddress
 import re
 from datetime import date, datetime, timedelta
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.feistel import Key, permute, permute_valid
 from shelfcast.llm.pseudonyms import pseudonymize, restore
-from shelfcast.llm.queries import pseudonym_secret, pseudonymized_documents
+from shelfcast.llm.queries import SECRET_SETTING, pseudonym_secret, pseudonymized_documents
 from shelfcast.llm.written_dates import FRENCH, GERMAN, SPANISH
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, column, duck, frame, physical_plan
@@ -165,6 +166,12 @@ def test_another_secret_repeated_rows_clashing_columns_and_no_rows(spark, replac
     assert pseudonymize(rows.limit(0), "second").count() == 0
 
 
+def test_only_the_public_secret_draws_a_warning(recwarn):
+    assert pseudonym_secret(SimpleNamespace(conf={SECRET_SETTING: "first"})) == "first" and not recwarn
+    with pytest.warns(UserWarning, match=SECRET_SETTING):
+        pseudonym_secret(SimpleNamespace(conf={}))
+
+
 def test_the_query_is_native_and_changes_only_personal_data(spark, data_dir):
     result = pseudonymized_documents(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
