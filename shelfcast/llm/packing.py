@@ -11,6 +11,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import END_ID, Encoder
 from shelfcast.llm.merges import Vocabulary
-from shelfcast.llm.tables import or_empty
+from shelfcast.llm.tables import or_empty, text_hash
 from shelfcast.llm.workers import from_bytes, places_in_groups, prepare_workers
 from shelfcast.operators.ordering import running_totals
 
@@ -57,21 +58,21 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, packing: Packin
     but are not consecutive. Every id is in exactly one piece, and the texts are shuffled once.
 
     A null or empty text is the separator alone, and a long one spans as many sequences as it needs. Null ids
-    come first, and rows with equal ids are all packed, in the order of their texts. Other columns are ignored,
-    and no rows give no pieces.
+    come first, and rows with equal ids are all packed, in the order of their texts. Where one id fills several
+    shards, a hash deals its texts to them first. Other columns are ignored, and no rows give no pieces.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty()).alias("text"))
-    bounds = _shard_bounds(texts, packing.shard_bytes)
+    shards = _Shards.of(texts, packing.shard_bytes)
 
     @F.arrow_udf("int")
-    def shard_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, ids.fill_null(_FIRST_ID).to_numpy(), side="right"), pa.int32())
+    def shard_of(ids: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.array(shards.find(ids.fill_null(_FIRST_ID).to_numpy(), hashes.to_numpy()), pa.int32())
 
     return (
-        texts.withColumn("shard", shard_of("doc_id"))
-        .repartitionById(len(bounds) + 1, "shard")
+        texts.withColumn("shard", shard_of("doc_id", text_hash()))
+        .repartitionById(len(shards.last_ids) + 1, "shard")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_pack_shard, vocabulary, packing), _PIECES)
     )
@@ -119,13 +120,31 @@ def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> li
     return [positions[index] for index in reversed(chosen)]
 
 
-def _shard_bounds(texts: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The first id of every shard but the first, such that the shards have equally many bytes."""
-    sizes = texts.groupBy(F.lit(0).alias("whole"), "doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    size = f"greatest({shard_bytes}, bytes_total DIV {MOST_SHARDS} + 1)"
-    ends_shard = f"bytes_so_far DIV {size} > (bytes_so_far - bytes) DIV {size} AND next_value IS NOT NULL"
-    rows = running_totals(sizes, ["whole"], ["doc_id"], ["bytes"]).where(ends_shard).select("next_value").collect()
-    return np.array(sorted(row[0] for row in rows), np.int64)
+class _Shards(NamedTuple):
+    """The last id of every shard but the last, and where that id's bytes start and end, counted in shards."""
+
+    last_ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, shard_bytes: int) -> "_Shards":
+        """Shards with equally many bytes."""
+        sizes = texts.groupBy(F.lit(0).alias("whole"), "doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+        size = f"greatest({shard_bytes}, bytes_total DIV {MOST_SHARDS} + 1)"
+        start, end = F.expr(f"(bytes_so_far - bytes) / {size}"), F.expr(f"bytes_so_far / {size}")
+        stretch = F.struct(F.coalesce("doc_id", F.lit(_FIRST_ID)).alias("last_id"), start, end)
+        per_shard = F.inline(F.array_repeat(stretch, (F.floor(end) - F.floor(start)).cast("int")))
+        rows = running_totals(sizes, ["whole"], ["doc_id"], ["bytes"]).select(per_shard).toArrow().sort_by("last_id")
+        return cls(*(values.to_numpy() for values in rows.columns))
+
+    def find(self, ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Each row's shard. Where one id ends several, a row's hash gives its place among that id's bytes."""
+        shard, after = (np.searchsorted(self.last_ids, ids, side) for side in ("left", "right"))
+        is_dealt = after - shard > 1
+        start, end = self.starts[shard[is_dealt]], self.ends[shard[is_dealt]]
+        shard[is_dealt] = np.floor(start + (end - start) * (hashes[is_dealt] % 2**32 / 2**32))
+        return shard
 
 
 def _pack_shard(

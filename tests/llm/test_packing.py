@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations, groupby, pairwise
 
@@ -79,6 +80,18 @@ def test_odd_rows_are_packed_in_order_whatever_the_layout(spark):
     assert pack_documents(shuffled.limit(0), VOCABULARY).count() == 0
 
 
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_the_shards(spark):
+    rng = random.Random(0)
+    rows = [((None, 300, number)[number % 3], prose(rng, 30)) for number in range(900)]
+    pieces = in_order(pack_documents(frame(spark, DOCUMENTS, rows), VOCABULARY, Packing(256, shard_bytes=12_000)))
+    stream = np.frombuffer(b"".join(piece.ids for piece in pieces), ID_TYPE)
+    row_of = {(*library_ids(text), 1): (doc_id, text) for doc_id, text in rows}
+    packed = [row_of[tuple(ids.tolist())] for ids in np.split(stream, np.flatnonzero(stream == 1) + 1)[:-1]]
+    assert Counter(packed) == Counter(rows) and packed == sorted(packed, key=lambda row: row[0] or 0)
+    assert_whole_and_gapless(pieces, packed, 256)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(pieces) / 8
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, ["a", "b c d", "e f g"]), VOCABULARY, Packing(window=8))
     sequences = sorted(assemble_sequences(pieces, 8, padding_id=7).collect())
