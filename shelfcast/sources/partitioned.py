@@ -1,5 +1,6 @@
 """Parquet tables that are changed in place, a few partitions at a time."""
 
+import re
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
@@ -60,6 +61,9 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, the whole contents of ``partitions``."""
+        # The names become part of paths that are overwritten, so none may lead out of its own folder.
+        if unsafe := [partition for partition in partitions if not re.fullmatch(r"[\w-]+", partition or "")]:
+            raise ValueError(f"partition names may hold only letters, digits, hyphens and underscores: {unsafe}")
         self._empty_idle_slots()
         if not partitions:
             return

@@ -61,6 +61,14 @@ def test_a_stopped_replacement_is_whole_or_undone_and_leaves_no_copy(spark, outp
     assert sorted(row["amount"] for row in stored_rows(output, AMOUNTS.name)) == sorted([amount, 12, 3])
 
 
+@pytest.mark.parametrize("partition", ["2018-01/../../elsewhere", "", None])
+def test_a_partition_name_that_is_no_plain_folder_name_changes_nothing(spark, amounts, partition):
+    before = set(Path(amounts.path).rglob("*"))
+    with pytest.raises(ValueError, match="partition names"):
+        amounts.replace([partition], frame(spark, AMOUNTS, [(9, partition)]))
+    assert set(Path(amounts.path).rglob("*")) == before
+
+
 def test_a_replaced_partition_is_written_once(spark, amounts):
     with executed_plans(spark) as plans:
         amounts.replace(["2018-01"], amounts.read(["2018-01"]).selectExpr("amount + 10 AS amount", "month"))
