@@ -29,7 +29,8 @@ def restatements(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     week_later = F.date_add("split_date", SNAPSHOT_INTERVAL.days).alias("split_date")
     current = snapshots.selectExpr("split_date", *SERIES_WEEK, f"{values} AS currents")
     baseline = current.select(week_later, *SERIES_WEEK, F.col("currents").alias("baselines"))
-    shared = current.join(baseline, ["split_date", *SERIES_WEEK])
+    # Spark sizes an array as one value, and would broadcast a whole history that it takes for a small one.
+    shared = current.join(baseline.hint("merge"), ["split_date", *SERIES_WEEK])
     differences = materialize(
         shared.selectExpr("split_date", "posexplode(arrays_zip(baselines, currents)) AS (position, cell)")
         .selectExpr("split_date", "position", "cell.baselines AS baseline", "cell.currents AS current")

@@ -98,6 +98,12 @@ def test_the_gauges_melt_each_snapshot_once(spark, tiny_dir, output):
     assert sum("year_min" in scan for scan in scans_of("validation_snapshots", plans)) == 1
 
 
+def test_restatements_never_broadcast_snapshot_rows(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        drift.snapshot_restatements(spark, tiny_dir).collect()
+    assert set(re.findall(r"(\w+Join) .*customer_city", "\n".join(plans))) == {"SortMergeJoin"}
+
+
 def test_categorical_drift_tests_sort_nothing(spark, tiny_dir):
     with executed_plans(spark) as plans:
         drift.drift_chi_square(spark, tiny_dir).collect()
