@@ -85,7 +85,8 @@ class SnapshotStore:
         """Features with their label, named ``target``. Only the folders of these dates are opened."""
         split_dates = list(split_dates)
         features = self._read_part("features", split_dates)
-        return features.join(self.read_labels(split_dates), list(SNAPSHOT_KEY), "left")
+        # Labels compress so well that Spark would broadcast millions of them, for every task to hold.
+        return features.join(self.read_labels(split_dates).hint("merge"), list(SNAPSHOT_KEY), "left")
 
     def _write_part(self, name: str, rows: DataFrame, split_dates: Collection[date]) -> None:
         nothing = empty_frame(self.spark, rows.drop("split_date").schema)

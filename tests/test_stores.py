@@ -24,7 +24,7 @@ from shelfcast.sources.schemas import (
 from shelfcast.sources.snapshots import MissingSnapshotError, SnapshotStore
 from shelfcast.sources.tables import read_table, write_table
 from shelfcast.sources.workspace import new_run_folder, shared_folder
-from tests.support import Stop, assert_matches_sql, executed_plans, frame, stop, stored_rows
+from tests.support import Stop, assert_matches_sql, executed_plans, frame, physical_plan, stop, stored_rows
 
 AMOUNTS = Table("amounts", struct(amount=BIGINT, month=STRING))
 SPLIT_ROWS = series_table("rows", split_date=DATE, split=STRING, feature=DOUBLE, label=DOUBLE)
@@ -138,3 +138,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_labels_are_matched_to_their_features_without_a_broadcast(spark, output):
+    store = SnapshotStore(spark, output)
+    rows = [(date(2018, 1, 1), "toys", "SP", f"town {town}", FIRST, "train", town, 2.0 * town) for town in (1.0, 2.0)]
+    store.write(frame(spark, SPLIT_ROWS, rows), [FIRST], "label")
+    snapshot = store.read([FIRST]).select("feature", "target")
+    assert sorted(snapshot.collect()) == [(1, 2), (2, 4)]
+    assert "Broadcast" not in physical_plan(snapshot)
