@@ -5,7 +5,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.models import binned_boosting
 from shelfcast.models.boosting import MODEL_SEED, DemandModel, TrainingSet, TreeSettings
-from tests.support import column
+from tests.support import column, stop
 
 
 def training_set(spark, row_count: int, target: str = "40 * a * b + 9 * c + 5 * rand(4)") -> TrainingSet:
@@ -63,3 +63,9 @@ def test_deep_and_shallow_models_replace_each_other_in_a_folder(spark, training,
 def test_a_single_row_gives_trees_without_splits(spark):
     training = training_set(spark, 1, "7")
     assert fitted_values(training.fit(TreeSettings(8, 2, 1)).trees, training) == [7]
+
+
+def test_later_trials_reuse_the_binned_rows(training, monkeypatch):
+    training.fit(TreeSettings(6, 1, 1))
+    monkeypatch.setattr(binned_boosting.BinnedRows, "from_vectors", stop)
+    assert len(training.fit(TreeSettings(12, 2, 2)).trees.members) == 2
