@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from shelfcast.models import binned_boosting
+from shelfcast.models import binned_boosting, boosting
 from shelfcast.models.boosting import MODEL_SEED, DemandModel, TrainingSet, TreeSettings
 from tests.support import column, stop
 
@@ -69,3 +69,13 @@ def test_later_trials_reuse_the_binned_rows(training, monkeypatch):
     training.fit(TreeSettings(6, 1, 1))
     monkeypatch.setattr(binned_boosting.BinnedRows, "from_vectors", stop)
     assert len(training.fit(TreeSettings(12, 2, 2)).trees.members) == 2
+
+
+def test_many_rows_are_binned_for_shallow_trees_too(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "LARGE_TRAINING_ROWS", 600)
+    monkeypatch.setattr(binned_boosting, "MOST_BLOCK_ROWS", 300)
+    training, settings = training_set(spark, 600), TreeSettings(4, 3, 20)
+    with monkeypatch.context() as patch:
+        patch.setattr(GBTRegressor, "fit", stop)
+        model = training.fit(settings)
+    assert_fits_like_the_regressor(model.trees, training, settings)
