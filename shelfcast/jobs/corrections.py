@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PURCHASED_AT, SERIES, SERIES_WEEK, WEEK
 from shelfcast.functions.dates import month_label
+from shelfcast.functions.values import present
 from shelfcast.operators import feed
-from shelfcast.operators.measures import OrderLines
+from shelfcast.operators.measures import LINE_COLUMNS, OrderLines
 from shelfcast.operators.orders import flagged_lines, sold_items
 from shelfcast.operators.reshape import broadcast_if_few, stack
 from shelfcast.session import in_parallel
@@ -31,7 +32,6 @@ from shelfcast.sources.schemas import (
     TIMESTAMP,
 )
 from shelfcast.sources.tables import (
-    Shop,
     has_table,
     read_extra_holidays,
     read_or_empty,
@@ -41,7 +41,7 @@ from shelfcast.sources.tables import (
     table_path,
     write_table,
 )
-from shelfcast.sources.workspace import materialize, materialize_counted
+from shelfcast.sources.workspace import materialize, materialize_counted, store_columns
 
 MONTH_PARTITION = "purchase_month"
 
@@ -53,6 +53,8 @@ CURRENT_ORDERS = ORDERS_WITH_NOTES.extended(
 )
 CURRENT_WEEKLY_DEMAND = ORDERS_BY_WEEK.extended("current_weekly_demand", purchase_month=STRING)
 
+_STATES = ("holds_before", "holds_after")
+
 
 def sort_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse the order feed into a typed table and a quarantine. Returns every line with its verdict."""
@@ -89,16 +91,21 @@ def refresh_demand(
 
     included = read_or_empty(spark, table_path(output, INCLUDED_FILES), inputs.schema)
     arrived, is_item_file = inputs.exceptAll(included), F.col("table_name") == ITEMS.name
-    changed = [shop._replace(orders=feed.both_versions(changes))]
     if weekly.is_created() and included.exceptAll(inputs).union(arrived.where(~is_item_file)).isEmpty():
+        changed = [sold_items(shop._replace(orders=feed.both_versions(changes)), period)]
         if late_files := [row.path for row in arrived.collect()]:
-            changed.append(merged._replace(items=read_table(spark, source, ITEMS, late_files)))
+            changed.append(sold_items(merged._replace(items=read_table(spark, source, ITEMS, late_files)), period))
+        merged_lines = flagged_lines(merged, extra_holidays, period)
     else:
         write_table(inputs.limit(0), output, INCLUDED_FILES)
-        lines = OrderLines(flagged_lines(shop._replace(orders=orders.read()), extra_holidays, period))
-        weekly.create(_by_month(lines.measures(SERIES_WEEK), WEEK))
-
-    _rebuild_series(weekly, _stale_series(changed, period), flagged_lines(merged, extra_holidays, period))
+        # One join of the raw tables serves the build, the search for stale series and their rebuild.
+        versions = shop._replace(orders=feed.all_versions(orders.read(), changes))
+        flagged = flagged_lines(versions, extra_holidays, period, keep=_STATES)
+        lines = store_columns(flagged.where(present(*SERIES)).select(*LINE_COLUMNS, *_STATES), "line-versions")
+        weekly.create(_by_month(OrderLines(lines.where("holds_before")).measures(SERIES_WEEK), WEEK))
+        changed, merged_lines = [lines.where("holds_before != holds_after")], lines.where("holds_after")
+
+    _rebuild_series(weekly, _stale_series(changed), merged_lines)
     _store_changes(orders, changes)
     write_table(inputs, output, INCLUDED_FILES)
     return weekly.read().drop(MONTH_PARTITION)
@@ -145,12 +152,12 @@ def _input_files(spark: SparkSession, source: str, period: Period) -> DataFrame:
     return stack(listings).withColumns({name: F.lit(day) for name, day in asdict(period).items()})
 
 
-def _stale_series(changed: list[Shop], period: Period) -> DataFrame:
+def _stale_series(changed: list[DataFrame]) -> DataFrame:
     """The series that changed orders and late items leave or enter, each with the first week affected.
 
     Later weeks are stale too, because a customer's first purchase may have moved; earlier ones cannot be.
     """
-    sold = stack(sold_items(shop, period).select(*SERIES_WEEK) for shop in changed)
+    sold = stack(rows.select(*SERIES_WEEK) for rows in changed)
     first_weeks = sold.groupBy(*SERIES).agg(F.min(WEEK).alias("stale_from"))
     return broadcast_if_few(*materialize_counted(first_weeks))
 

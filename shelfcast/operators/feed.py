@@ -105,3 +105,15 @@ def both_versions(changes: DataFrame) -> DataFrame:
     """The orders of ``pending_changes`` as they were and as they will be, without their notes."""
     before = changes.where("previous IS NOT NULL").select("previous.*")
     return before.select(*ORDERS.schema.names).union(changes.select(*ORDERS.schema.names))
+
+
+def all_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders before and after ``apply_changes``, without their notes. An unchanged one comes once.
+
+    ``holds_before`` and ``holds_after`` say to which of the two states a row belongs.
+    """
+    changed = changes.select("order_id", F.lit(True).alias("is_changed")).distinct()
+    stored = orders.join(changed, "order_id", "left").selectExpr(
+        *ORDERS.schema.names, "true AS holds_before", "is_changed IS NULL AS holds_after"
+    )
+    return stored.union(changes.selectExpr(*ORDERS.schema.names, "false", "true"))

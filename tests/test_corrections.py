@@ -8,7 +8,7 @@ from shelfcast.jobs import corrections
 from shelfcast.sources import partitioned
 from shelfcast.sources.schemas import CUSTOMERS, ITEMS, ORDER_FEED, ORDERS_WITH_NOTES, PRODUCTS
 from shelfcast.sources.tables import table_path
-from tests.support import Stop, deliver, stop
+from tests.support import Stop, deliver, executed_plans, stop
 
 # Week, city, units and share of new clients once "o1" has moved to Bia and "late" has arrived.
 REFRESHED = [
@@ -94,3 +94,9 @@ def test_items_that_come_after_their_order_and_new_products_are_counted(spark, s
 
     deliver(shop, PRODUCTS, [("kite", "toys", 50.0)])
     assert refresh(spark, shop, output) == [(date(2018, 1, 1), "santos", 2, 0.5), *with_late_item[1:]]
+
+
+def test_the_first_build_and_its_refresh_share_one_join_of_the_items(spark, shop, output):
+    with executed_plans(spark) as plans:
+        assert refresh(spark, shop, output) == REFRESHED
+    assert sum("price:double" in plan for plan in plans) == 1
