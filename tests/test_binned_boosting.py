@@ -1,10 +1,12 @@
 """Trees fitted on binned rows, against Spark's own regressor."""
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.models import binned_boosting, boosting
 from shelfcast.models.boosting import MODEL_SEED, DemandModel, TrainingSet, TreeSettings
+from shelfcast.models.trees import add_level, best_splits, grow_branches, histograms, new_nodes, route
 from tests.support import column, stop
 
 
@@ -79,3 +81,32 @@ def test_many_rows_are_binned_for_shallow_trees_too(spark, monkeypatch):
         patch.setattr(GBTRegressor, "fit", stop)
         model = training.fit(settings)
     assert_fits_like_the_regressor(model.trees, training, settings)
+
+
+def test_a_deep_tree_on_one_block_is_grown_by_several_tasks(spark):
+    context, training, settings = spark.sparkContext, training_set(spark, 12_000), TreeSettings(10, 2, 3)
+    training.fit(TreeSettings(6, 1, 1))
+    context.setLocalProperty("spark.jobGroup.id", "shared branches")
+    try:
+        model = training.fit(settings)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("shared branches"))
+    assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) == 3
+    assert_fits_like_the_regressor(model.trees, training, settings)
+
+
+@pytest.mark.parametrize("min_rows", [1, 4, 200])
+def test_branches_have_exactly_the_splits_that_full_histograms_give(min_rows):
+    random = np.random.default_rng(1)
+    bins = random.integers(0, [[1], [2], [5], [34], [34], [34]], (6, 3_000), np.uint8)
+    bins[4] = 33 - bins[3]  # A mirrored feature ties with the other at every cut.
+    residuals = bins[3] * (bins[1] + 0.1) + random.normal(size=3_000)
+    expected, nodes = new_nodes(1), np.zeros(1, np.intp)
+    grown = grow_branches(expected, nodes, bins, residuals, 14, min_rows)
+    while len(nodes):
+        counted = histograms(bins, residuals, route(expected, bins), nodes)
+        expected, nodes = add_level(expected, nodes, *best_splits(expected[nodes], counted, min_rows), 14)
+    assert np.array_equal(grown["moments"], expected["moments"])
+    assert np.array_equal(grown[grown["gain"] > 0], expected[expected["gain"] > 0])
