@@ -15,6 +15,9 @@ from pyspark import RDD, StorageLevel
 from shelfcast.models import trees
 from shelfcast.models.trees import NODES_AT_ONCE, Block
 
+# Up to this many histograms of a job, about 32 MB, are added up without a stage in between.
+MOST_COLLECTED_HISTOGRAMS = 256
+
 # From this depth on, the lowest nodes are most of a tree's work, so a few blocks share them out among more tasks.
 SHARED_TREE_LEVELS = 10
 MOST_SHARES = 12
@@ -167,7 +170,8 @@ def _add_up_histograms(blocks: RDD, step: _Step, tree: np.ndarray, nodes: np.nda
     for start in range(0, len(nodes), NODES_AT_ONCE):
         some = nodes[start : start + NODES_AT_ONCE]
         counted = blocks.map(partial(count, some))
-        totals.update(zip(some, np.moveaxis(counted.treeReduce(add), -1, 0)))
+        are_few = len(some) * blocks.getNumPartitions() <= MOST_COLLECTED_HISTOGRAMS
+        totals.update(zip(some, np.moveaxis(counted.reduce(add) if are_few else counted.treeReduce(add), -1, 0)))
     return totals
 
 

@@ -110,3 +110,18 @@ def test_branches_have_exactly_the_splits_that_full_histograms_give(min_rows):
         expected, nodes = add_level(expected, nodes, *best_splits(expected[nodes], counted, min_rows), 14)
     assert np.array_equal(grown["moments"], expected["moments"])
     assert np.array_equal(grown[grown["gain"] > 0], expected[expected["gain"] > 0])
+
+
+def test_a_level_of_a_shallow_tree_takes_one_stage(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "LARGE_TRAINING_ROWS", 600)
+    monkeypatch.setattr(binned_boosting, "MOST_BLOCK_ROWS", 100)
+    context, training, settings = spark.sparkContext, training_set(spark, 600), TreeSettings(2, 2, 20)
+    training.fit(TreeSettings(1, 1, 1))
+    context.setLocalProperty("spark.jobGroup.id", "shallow fit")
+    try:
+        model = training.fit(settings)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_fits_like_the_regressor(model.trees, training, settings)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("shallow fit")] == [1] * 4
