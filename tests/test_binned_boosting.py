@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.models import binned_boosting, boosting
@@ -97,6 +98,17 @@ def test_a_deep_tree_on_one_block_is_grown_by_several_tasks(spark):
     assert_fits_like_the_regressor(model.trees, training, settings)
 
 
+def test_shallow_trees_do_not_cache_the_rows_anew_for_each_tree(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "LARGE_TRAINING_ROWS", 600)
+    monkeypatch.setattr(binned_boosting, "MOST_BLOCK_ROWS", 300)
+    training, settings = training_set(spark, 600), TreeSettings(1, 12, 20)
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: cached.append(rdd) or persist(rdd, level))
+    model = training.fit(settings)
+    assert [rdd.is_cached for rdd in cached] == [False, False]
+    assert_fits_like_the_regressor(model.trees, training, settings)
+
+
 @pytest.mark.parametrize("min_rows", [1, 4, 200])
 def test_branches_have_exactly_the_splits_that_full_histograms_give(min_rows):
     random = np.random.default_rng(1)
