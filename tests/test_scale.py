@@ -5,12 +5,13 @@ import re
 from shelfcast.jobs.monitor import publish_gauges
 from shelfcast.jobs.prepare import prepare_demand, read_model_data
 from shelfcast.jobs.split import import_snapshots
+from shelfcast.models.encoding import MISSING_NUMBER, FeatureEncoding
 from shelfcast.operators.labels import add_target
 from shelfcast.operators.orders import order_fact, sold_items
 from shelfcast.plans import accuracy, drift, monitoring, profiling
 from shelfcast.session import session_settings
 from shelfcast.sources.tables import Shop, read_shop
-from tests.support import executed_plans, physical_plan
+from tests.support import column, executed_plans, frame, physical_plan
 
 # Shrinks Spark's size thresholds so that it plans these small tables as it would plan large ones.
 AS_IF_LARGE = {
@@ -108,3 +109,11 @@ def test_categorical_drift_tests_sort_nothing(spark, tiny_dir):
     with executed_plans(spark) as plans:
         drift.drift_chi_square(spark, tiny_dir).collect()
     assert plans and not any("rangepartitioning" in plan for plan in plans)
+
+
+def test_numbers_are_encoded_without_an_interpreted_lambda(spark):
+    prices = [2.5, None, float("nan"), float("-inf")]
+    rows = frame(spark, "target long, price double", list(enumerate(prices))).repartition(2)
+    encoded = FeatureEncoding.fit(rows, ["price"]).transform(rows)
+    assert [vector[0] for vector in column(encoded, "features", "target")] == [2.5, *[MISSING_NUMBER] * 3]
+    assert "lambdafunction" not in physical_plan(encoded)
