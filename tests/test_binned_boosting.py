@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
-from shelfcast.models import binned_boosting, boosting
+from shelfcast.models import binned_boosting, block_jobs, boosting, encoding
 from shelfcast.models.boosting import MODEL_SEED, DemandModel, TrainingSet, TreeSettings
-from shelfcast.models.trees import add_level, best_splits, grow_branches, histograms, new_nodes, route
+from shelfcast.models.trees import Block, add_level, best_splits, grow_branches, histograms, new_nodes, route, to_bins
+from shelfcast.sources.workspace import send_library
 from tests.support import column, stop
 
 
@@ -137,3 +139,39 @@ def test_a_level_of_a_shallow_tree_takes_one_stage(spark, monkeypatch):
     assert_fits_like_the_regressor(model.trees, training, settings)
     tracker = context.statusTracker()
     assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("shallow fit")] == [1] * 4
+
+
+def test_shallow_trees_read_small_strips_and_equal_those_of_whole_blocks(spark, monkeypatch):
+    def random_block(seed: int) -> Block:
+        random = np.random.default_rng(seed)
+        bins = random.integers(0, 32, (150, 40_000), np.uint8)
+        return Block(bins, bins[3] * (bins[70] + 0.1) + random.normal(size=40_000), np.zeros(40_000))
+
+    send_library(spark)
+    blocks, plan = spark.sparkContext.parallelize([1, 2], 2).map(random_block), block_jobs.Boosting(3, 0.1, 3, 20, 2)
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: cached.append(rdd) or persist(rdd, level))
+    members, gains = block_jobs.boost(blocks, 80_000, 150, plan)
+    sizes = cached[-1].map(lambda strip: strip.bins.nbytes).collect()
+    assert max(sizes) <= 2_000_000 and sum(sizes) == 150 * 80_000
+
+    monkeypatch.setattr(block_jobs, "_strips", lambda block: [block])
+    whole_members, whole_gains = block_jobs.boost(blocks, 80_000, 150, plan)
+    assert np.array_equal(np.concatenate(members), np.concatenate(whole_members))
+    assert np.array_equal(gains, whole_gains)
+
+
+def test_a_binned_fit_builds_no_vectors_but_keeps_their_order(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("string(id % 7) AS town", "rand(1) AS a", "double(id) AS target")
+    with monkeypatch.context() as patch:
+        patch.setattr(encoding, "array_to_vector", stop)
+        training = TrainingSet.from_rows(rows, ["town", "a"])
+        patch.setattr(boosting, "array_to_vector", stop)
+        training.fit(TreeSettings(6, 1, 1))
+    by_vector = training.encoding.transform(rows).orderBy(F.xxhash64("town", "target", "features"))
+    assert training.vectors.collect() == by_vector.select("features", "target").collect()
+
+
+def test_a_value_on_a_threshold_falls_in_the_lower_bin():
+    vectors = np.array([-1e30, 0.5, 0.6, 2.0, 2.1, np.nan]).repeat(2).reshape(-1, 2)
+    assert to_bins(vectors, [np.array([0.5, 2.0]), np.empty(0)]).tolist() == [[0, 0, 1, 1, 2, 2], [0] * 6]
