@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PURCHASED_AT, SERIES, SERIES_WEEK, WEEK
 from shelfcast.functions.dates import month_label
-from shelfcast.functions.values import present
 from shelfcast.operators import feed
-from shelfcast.operators.measures import LINE_COLUMNS, OrderLines
+from shelfcast.operators.measures import LineVersions, OrderLines
 from shelfcast.operators.orders import flagged_lines, sold_items
 from shelfcast.operators.reshape import broadcast_if_few, stack
 from shelfcast.session import in_parallel
@@ -41,7 +40,7 @@ from shelfcast.sources.tables import (
     table_path,
     write_table,
 )
-from shelfcast.sources.workspace import materialize, materialize_counted, store_columns
+from shelfcast.sources.workspace import materialize, materialize_counted
 
 MONTH_PARTITION = "purchase_month"
 
@@ -95,17 +94,17 @@ def refresh_demand(
         changed = [sold_items(shop._replace(orders=feed.both_versions(changes)), period)]
         if late_files := [row.path for row in arrived.collect()]:
             changed.append(sold_items(merged._replace(items=read_table(spark, source, ITEMS, late_files)), period))
-        merged_lines = flagged_lines(merged, extra_holidays, period)
+        stale = _stale_series(changed)
+        history = OrderLines(flagged_lines(merged, extra_holidays, period).join(stale, list(SERIES), "left_semi"))
     else:
         write_table(inputs.limit(0), output, INCLUDED_FILES)
         # One join of the raw tables serves the build, the search for stale series and their rebuild.
         versions = shop._replace(orders=feed.all_versions(orders.read(), changes))
-        flagged = flagged_lines(versions, extra_holidays, period, keep=_STATES)
-        lines = store_columns(flagged.where(present(*SERIES)).select(*LINE_COLUMNS, *_STATES), "line-versions")
-        weekly.create(_by_month(OrderLines(lines.where("holds_before")).measures(SERIES_WEEK), WEEK))
-        changed, merged_lines = [lines.where("holds_before != holds_after")], lines.where("holds_after")
+        joined = LineVersions(flagged_lines(versions, extra_holidays, period, keep=_STATES), _STATES)
+        weekly.create(_by_month(joined.lines("holds_before").measures(SERIES_WEEK), WEEK))
+        stale, history = _stale_series([joined.changed_weeks()]), joined.lines("holds_after")
 
-    _rebuild_series(weekly, _stale_series(changed), merged_lines)
+    _rebuild_series(weekly, stale, history)
     _store_changes(orders, changes)
     write_table(inputs, output, INCLUDED_FILES)
     return weekly.read().drop(MONTH_PARTITION)
@@ -162,14 +161,13 @@ def _stale_series(changed: list[DataFrame]) -> DataFrame:
     return broadcast_if_few(*materialize_counted(first_weeks))
 
 
-def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, lines: DataFrame) -> None:
+def _rebuild_series(weekly: PartitionedTable, stale: DataFrame, history: OrderLines) -> None:
     """Replace the stale weeks. Whether a client is new depends on the whole history of the stale series."""
     is_stale = F.col(WEEK) >= F.col("stale_from")
 
     def stale_weeks(rows: DataFrame) -> DataFrame:
         return rows.join(stale, list(SERIES)).where(is_stale).drop("stale_from")
 
-    history = OrderLines(lines.join(stale, list(SERIES), "left_semi"))
     rebuilt = materialize(_by_month(history.measures(SERIES_WEEK, stale_weeks), WEEK))
     months = weekly.partitions_of(rebuilt.unionByName(stale_weeks(weekly.read())))
     still_valid = weekly.read(months).join(stale, list(SERIES), "left").where(~is_stale.eqNullSafe(True))

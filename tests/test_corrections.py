@@ -5,6 +5,7 @@ import pytest
 
 from shelfcast.columns import CITY, UNITS, WEEK
 from shelfcast.jobs import corrections
+from shelfcast.settings import Period
 from shelfcast.sources import partitioned
 from shelfcast.sources.schemas import CUSTOMERS, ITEMS, ORDER_FEED, ORDERS_WITH_NOTES, PRODUCTS
 from shelfcast.sources.tables import table_path
@@ -100,3 +101,20 @@ def test_the_first_build_and_its_refresh_share_one_join_of_the_items(spark, shop
     with executed_plans(spark) as plans:
         assert refresh(spark, shop, output) == REFRESHED
     assert sum("price:double" in plan for plan in plans) == 1
+
+
+def test_a_first_refresh_counts_repeated_orders_and_skips_unknown_keys(spark, shop, output):
+    orders = [
+        ("o0", "bia", "paid", datetime(2018, 1, 2), None),
+        ("o1", "ana", "paid", datetime(2018, 2, 6), None),
+        ("anonymous", None, "paid", datetime(2018, 1, 2), None),
+        ("undated", "bia", None, None, ""),
+    ]
+    deliver(shop, ORDERS_WITH_NOTES, orders)
+    deliver(shop, ITEMS, [(order, "ball", 10.0, 1.0) for order in ("anonymous", "undated", None)] + [("o2", None)])
+    repeated = [(date(2018, 1, 1), "santos", 2, 0.5), (date(2018, 4, 2), "santos", 2, 0.0)]
+    assert refresh(spark, shop, output) == sorted([*repeated, REFRESHED[1], REFRESHED[3]])
+
+
+def test_a_period_without_orders_gives_an_empty_table(spark, shop, output):
+    assert corrections.refresh_demand(spark, shop, output, Period(date(2001, 1, 1), date(2001, 1, 31))).isEmpty()

@@ -4,12 +4,12 @@ from datetime import date
 import pytest
 
 from shelfcast.columns import CATEGORY, CATEGORY_WEEK, MEDIAN_SOURCES, SERIES_WEEK, WEEK
-from shelfcast.operators.measures import OrderLines, approximate_medians
+from shelfcast.operators.measures import LARGE_GROUP_LINES, LineVersions, OrderLines, approximate_medians
 from shelfcast.operators.orders import flagged_lines
 from shelfcast.plans import demand_sql
 from shelfcast.plans.demand import approx_weekly_medians
 from shelfcast.sources.tables import read_extra_holidays, read_shop
-from tests.support import assert_matches_sql, duck, frame
+from tests.support import assert_matches_sql, assert_same_rows, duck, frame
 
 LINE_SCHEMA = """
     customer_id string, daytime_in_minutes int, sales_value double, product_weight_g double,
@@ -41,6 +41,31 @@ def test_without_lines_sums_are_zero_and_the_rest_is_unknown(spark):
     assert known == {"sales_amount_sum": 0, "sales_value_sum": 0}
 
 
+@pytest.mark.parametrize("large_group_lines", [2, LARGE_GROUP_LINES])
+def test_each_version_has_the_measures_of_its_own_lines(spark, large_group_lines):
+    states = ["before", "after"]
+    own_values = [
+        ("moves", 1, "santos", True, False),
+        ("moves", 8, "santos", True, True),
+        ("moves", 15, "santos", False, True),
+        *[("twice", 8, "santos", True, True)] * 2,
+        (None, 22, "santos", True, True),
+        ("nowhere", 8, None, True, True),
+        ("", 8, "", False, True),
+    ]
+    rows = [
+        (customer, n, 1.5 * n, None, date(2017, 5, day), "toys", "SP", city, *SHARED_VALUES[4:], *holds)
+        for n, (customer, day, city, *holds) in enumerate(own_values)
+    ]
+    flagged = frame(spark, f"{LINE_SCHEMA}, before boolean, after boolean", rows)
+    versions = LineVersions(flagged, states)
+    for state in states:
+        alone = OrderLines(flagged.where(state)).measures(SERIES_WEEK)
+        assert_same_rows(versions.lines(state, large_group_lines).measures(SERIES_WEEK), alone)
+    changed = [(week.day, city) for week, _, _, city in versions.changed_weeks().collect()]
+    assert sorted(changed) == [(1, "santos"), (8, ""), (15, "santos")]
+
+
 @pytest.fixture(scope="module")
 def lines_with_large_groups(spark, awkward_dir) -> OrderLines:
     flagged = flagged_lines(read_shop(spark, awkward_dir), read_extra_holidays(spark, awkward_dir))

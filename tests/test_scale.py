@@ -2,6 +2,7 @@
 
 import re
 
+from shelfcast.jobs.corrections import refresh_demand
 from shelfcast.jobs.monitor import publish_gauges
 from shelfcast.jobs.prepare import prepare_demand, read_model_data
 from shelfcast.jobs.split import import_snapshots
@@ -86,6 +87,14 @@ def test_preparation_reads_the_order_lines_once_per_table_and_pushes_its_selecti
     assert sum("EqualTo(customer_city,sao paulo)" in scan for scan in scans) == 1
 
 
+def test_a_first_refresh_copies_no_lines_and_finds_first_purchases_once(spark, tiny_dir, output):
+    with executed_plans(spark) as plans:
+        refresh_demand(spark, tiny_dir, output)
+    scans = scans_of("line-versions", plans)
+    assert not scans_of("order-lines", plans)
+    assert len(scans) == 4 and sum("customer_id" in scan for scan in scans) == 1
+
+
 def test_importing_snapshots_reads_their_features_once_for_all_dates(spark, tiny_dir, output):
     with executed_plans(spark) as plans:
         assert import_snapshots(spark, tiny_dir, output).count() == 4
