@@ -177,6 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:  # A frame that jobs share within one program.
+                continue
             option = dict(OPTIONS[parameter.name], required=parameter.default is parameter.empty)
             if not option["required"] and parameter.default is not None:
                 option["help"] += f" (default: {parameter.default})"

review_reports: join the raw tables once for all reports

Symptom: Two reviews shuffled about eleven times the size of their input.
Fix: The sold items are joined once over the span of the periods and stored with six columns, and each report filters them to its own period. Nothing is broadcast. A report that runs alone joins as before.
Effect: at 1 GB of input CPU 1879 -> 1274 s, shuffle 7.93 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 1.36 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 5509 -> 3884 s, shuffle 47.15 -> 17.06 GB, spill 0.67 -> 0.16 GB, read 15.60 -> 8.23 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 974 -> 739 MB; with hot keys, at 1 GB of input CPU 1740 -> 1264 s, shuffle 7.46 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.30 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 386 -> 361 MB.

@@ -44,10 +44,20 @@ def forecast_union(spark: SparkSession, data_dir: str, split_date: date = SPLIT_
 
 
 def baseline_backtest(
-    spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE, period: Period = MODELLING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    split_date: date = SPLIT_DATE,
+    period: Period = MODELLING_PERIOD,
+    *,
+    sold: DataFrame | None = None,
 ) -> DataFrame:
-    """Both baselines' holdout errors for every series, straight from the raw orders."""
-    weekly = materialize(sales_by(sold_items(read_shop(spark, data_dir), period), WEEK).select(*SERIES_WEEK, UNITS))
+    """Both baselines' holdout errors for every series, straight from the raw orders.
+
+    A caller that already has the period's ``sold_items`` can pass them as ``sold``.
+    """
+    if sold is None:
+        sold = sold_items(read_shop(spark, data_dir), period)
+    weekly = materialize(sales_by(sold, WEEK).select(*SERIES_WEEK, UNITS))
     holdout = add_target(fill_sales(weekly, WEEK, DAYS_PER_WEEK).where(is_validation(split_date)), name=ACTUAL)
     pairs = baselines.as_forecasts(holdout, baselines.baseline_methods(), keep=[ACTUAL])
     return accuracy.error_metrics(pairs.where(present(ACTUAL)), [*SERIES, "method"])

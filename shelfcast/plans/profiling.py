@@ -69,9 +69,16 @@ def daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_line_units(order_fact(read_shop(spark, data_dir)))
 
 
-def top_categories_by_city(spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD) -> DataFrame:
-    """The five best-selling categories of every place."""
-    return demand.top_categories(sold_items(read_shop(spark, data_dir), period))
+def top_categories_by_city(
+    spark: SparkSession, data_dir: str, period: Period = MODELLING_PERIOD, *, sold: DataFrame | None = None
+) -> DataFrame:
+    """The five best-selling categories of every place.
+
+    A caller that already has the period's ``sold_items`` can pass them as ``sold``.
+    """
+    if sold is None:
+        sold = sold_items(read_shop(spark, data_dir), period)
+    return demand.top_categories(sold)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import PURCHASED_AT, SERIES_WEEK
+from shelfcast.functions.dates import within
+from shelfcast.operators.orders import sold_items
 from shelfcast.plans.accuracy import baseline_backtest, peak_demand_errors
 from shelfcast.plans.drift import drift_by_category, train_validation_drift
 from shelfcast.plans.profiling import top_categories_by_city
 from shelfcast.session import in_parallel
 from shelfcast.settings import MODELLING_PERIOD, SPLIT_DATE, WORKFLOW_SPLIT_DATE, Period
 from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, STRING, Table, struct
-from shelfcast.sources.tables import read_or_empty, table_path, write_table
-from shelfcast.sources.workspace import new_run_folder
+from shelfcast.sources.tables import read_or_empty, read_shop, table_path, write_table
+from shelfcast.sources.workspace import new_run_folder, store_columns
 
 # Each report's query, and the aggregate over its rows that is its headline.
 HEADLINES = {
@@ -35,8 +38,16 @@ WHOLE_HISTORY = Period(date(2016, 10, 1), date(2018, 10, 31))
 def review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of two stored reviews: the standard one, and a later one over the whole history."""
     output = new_run_folder(spark, "review")
-    store_review(spark, data_dir, output)
-    return store_review(spark, data_dir, output, WORKFLOW_SPLIT_DATE, WHOLE_HISTORY)
+    sold = store_sold_items(spark, data_dir, MODELLING_PERIOD, WHOLE_HISTORY)
+    store_review(spark, data_dir, output, sold=sold)
+    return store_review(spark, data_dir, output, WORKFLOW_SPLIT_DATE, WHOLE_HISTORY, sold=sold)
+
+
+def store_sold_items(spark: SparkSession, source: str, *periods: Period) -> DataFrame:
+    """Join the raw tables once for all reports on these periods, and keep the columns that those need."""
+    span = Period(min(period.first_day for period in periods), max(period.last_day for period in periods))
+    sold = sold_items(read_shop(spark, source), span)
+    return store_columns(sold.select(PURCHASED_AT, *SERIES_WEEK, "price"), "sold-items")
 
 
 def store_review(
@@ -46,14 +57,21 @@ def store_review(
     split_date: date = SPLIT_DATE,
     period: Period = MODELLING_PERIOD,
     report: str | None = None,
+    *,
+    sold: DataFrame | None = None,
 ) -> DataFrame:
     """Store all reports, or the named one, under the split date, and return the headlines of all stored reviews.
 
     Each report's rows carry the period as ``first_day`` and ``last_day``. Other split dates stay as they are.
+    Several reviews in one program can share ``sold``, the result of ``store_sold_items`` for all their periods.
     """
+    settings = {"split_date": split_date, "period": period}
+    if sold is None and not report:
+        sold = store_sold_items(spark, source, period)
+    if sold is not None:
+        settings["sold"] = sold.where(within(PURCHASED_AT, period))
 
     def store(query: Callable[..., DataFrame]) -> None:
-        settings = {"split_date": split_date, "period": period}
         rows = query(spark, source, **{name: settings[name] for name in settings.keys() & signature(query).parameters})
         rows = rows.withColumns({"first_day": F.lit(period.first_day), "last_day": F.lit(period.last_day)})
         stored = write_table(rows, output, query.__name__, split_date=split_date)

@@ -1,17 +1,18 @@
 """Reruns of the gauge, alert and review jobs, after snapshots have come, changed or gone."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from shelfcast.jobs import alerts
 from shelfcast.jobs.monitor import publish_gauges
 from shelfcast.operators.restatements import restatements
-from shelfcast.plans.review import store_review
+from shelfcast.plans.review import REPORTS, store_review, store_sold_items
 from shelfcast.settings import Period
-from shelfcast.sources.schemas import DATE, DOUBLE, STRING, series_table
+from shelfcast.sources.schemas import CUSTOMERS, DATE, DOUBLE, ITEMS, ORDERS, PRODUCTS, STRING, series_table
 from shelfcast.sources.snapshots import MissingSnapshotError, SnapshotStore
-from tests.support import assert_same_rows, column, frame, stop, stored_rows
+from shelfcast.sources.tables import table_path
+from tests.support import assert_same_rows, column, deliver, frame, stop, stored_rows
 
 ROWS = series_table("rows", split_date=DATE, split=STRING, price=DOUBLE, label=DOUBLE)
 
@@ -92,3 +93,31 @@ def test_a_review_replaces_only_its_own_split_date(spark, tiny_dir, output):
     assert column(headlines, "row_count", "split_date") == [len(stored), 0]
     assert column(headlines, "headline", "split_date") == [sum(row["units"] for row in stored), None]
     assert {(row["first_day"], row["last_day"]) for row in stored} == {(date(2017, 1, 1), date(2018, 8, 31))}
+
+
+@pytest.mark.parametrize("report", ["baseline_backtest", "top_categories_by_city"])
+def test_reviews_that_share_sold_items_each_keep_to_their_own_period(spark, source, output, report):
+    orders = [
+        ("first", "ana", "paid", datetime(2018, 5, 1)),
+        *[("twice", "ana", "paid", datetime(2018, 5, 14))] * 2,
+        ("just in", "ana", None, datetime(2018, 5, 22, 23, 59, 59)),
+        ("just out", "ana", "paid", datetime(2018, 5, 23)),
+        ("anonymous", None, "paid", datetime(2018, 5, 15)),
+        ("nowhere", "bia", "paid", datetime(2018, 5, 15)),
+        ("undated", "ana", "paid", None),
+        (None, "ana", "paid", datetime(2018, 5, 15)),
+    ]
+    items = [("ball", 10.0), ("ball", float("nan")), ("kite", None), ("unknown", 1.0), (None, 1.0)]
+    deliver(source, ORDERS, orders)
+    deliver(source, ITEMS, [(order[0], *item) for order in orders for item in items])
+    deliver(source, PRODUCTS, [("ball", "toys"), ("ball", "toys"), ("kite", "")])
+    deliver(source, CUSTOMERS, [("ana", "SP", "santos"), ("bia", "SP", None)])
+    no_sales = Period(may(2), may(3))
+    periods = [Period(may(1), may(22)), Period(may(14), may(31)), no_sales]
+    sold = store_sold_items(spark, source, *periods)
+    split = {"split_date": may(1)} if report == "baseline_backtest" else {}
+    for period in periods:
+        store_review(spark, source, output, may(1), period, report, sold=sold)
+        stored = spark.read.parquet(table_path(output, report, split_date=may(1))).drop("first_day", "last_day")
+        assert stored.isEmpty() == (period == no_sales)
+        assert_same_rows(stored, REPORTS[report](spark, source, period=period, **split))

@@ -9,7 +9,7 @@ from shelfcast.jobs.split import import_snapshots
 from shelfcast.models.encoding import MISSING_NUMBER, FeatureEncoding
 from shelfcast.operators.labels import add_target
 from shelfcast.operators.orders import order_fact, sold_items
-from shelfcast.plans import accuracy, drift, monitoring, profiling
+from shelfcast.plans import accuracy, drift, monitoring, profiling, review
 from shelfcast.session import session_settings
 from shelfcast.sources.tables import Shop, read_shop
 from tests.support import column, executed_plans, frame, physical_plan
@@ -95,6 +95,12 @@ def test_a_first_refresh_copies_no_lines_and_finds_first_purchases_once(spark, t
     assert len(scans) == 4 and sum("customer_id" in scan for scan in scans) == 1
 
 
+def test_both_reviews_share_one_join_of_the_raw_tables(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        assert review.review_reports(spark, tiny_dir).count() == 10
+    assert len(scans_of("shop_order_items", plans)) == len(scans_of("shop_orders", plans)) == 1
+
+
 def test_importing_snapshots_reads_their_features_once_for_all_dates(spark, tiny_dir, output):
     with executed_plans(spark) as plans:
         assert import_snapshots(spark, tiny_dir, output).count() == 4
