snapshot_backfill: build the labelled rows once for both writes

Symptom: A backfill shuffled 88 MB for about 7 MB of weekly history.
Evidence: Each of its two writes built the same features and labels, with a 44 MB shuffle by series each time. Neither depends on the split date.
Fix: The labelled rows are computed once per run and passed to both writes. The second still replaces its date in full, and no broadcast is added.
Effect: at 1 GB of input CPU 1205 -> 1065 s, shuffle 1.01 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4081 -> 3668 s, shuffle 6.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.50 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1057 -> 870 s, shuffle 1.01 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import LOCAL_TREND_INPUTS, SERIES_WEEK, UNITS, target_name
 from shelfcast.jobs.forecast import HORIZONS, labelled_from_orders
 from shelfcast.jobs.prepare import read_model_data
-from shelfcast.jobs.split import store_snapshots
+from shelfcast.jobs.split import label_model_data, store_snapshots
 from shelfcast.jobs.train import encode_model_data
 from shelfcast.operators.features import add_calendar_lags, add_trend_features
 from shelfcast.operators.labels import split_by_time, targets_by_horizon
@@ -57,8 +57,9 @@ def target_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store four weekly snapshots, store the third again as a rerun would, and list what the store holds."""
     folder = new_run_folder(spark, "snapshots")
-    store_snapshots(spark, data_dir, folder, BACKFILL_DATES)
-    return store_snapshots(spark, data_dir, folder, [BACKFILL_DATES[2]])
+    labelled = label_model_data(spark, data_dir)
+    store_snapshots(spark, data_dir, folder, BACKFILL_DATES, labelled=labelled)
+    return store_snapshots(spark, data_dir, folder, [BACKFILL_DATES[2]], labelled=labelled)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfcast.jobs.split import import_snapshots
 from shelfcast.models.encoding import MISSING_NUMBER, FeatureEncoding
 from shelfcast.operators.labels import add_target
 from shelfcast.operators.orders import order_fact, sold_items
-from shelfcast.plans import accuracy, drift, monitoring, profiling, review
+from shelfcast.plans import accuracy, drift, features, monitoring, profiling, review
 from shelfcast.session import session_settings
 from shelfcast.sources.tables import Shop, read_shop
 from tests.support import column, executed_plans, frame, physical_plan
@@ -101,6 +101,13 @@ def test_both_reviews_share_one_join_of_the_raw_tables(spark, tiny_dir):
     assert len(scans_of("shop_order_items", plans)) == len(scans_of("shop_orders", plans)) == 1
 
 
+def test_a_backfill_builds_its_features_once_for_both_writes(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        assert features.snapshot_backfill(spark, tiny_dir).count() == 8
+    assert len(scans_of("weekly_history", plans)) == 1
+    assert sum("features.parquet" in plan and "Append" in plan for plan in plans) == 2
+
+
 def test_importing_snapshots_reads_their_features_once_for_all_dates(spark, tiny_dir, output):
     with executed_plans(spark) as plans:
         assert import_snapshots(spark, tiny_dir, output).count() == 4

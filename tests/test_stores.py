@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfcast.columns import SERIES_WEEK, UNITS
 from shelfcast.jobs.prepare import prepare_demand
 from shelfcast.plans.demand_sql import WEEKLY_DEMAND_SQL, WEEKLY_NATIONAL_DEMAND_SQL
+from shelfcast.plans.features import BACKFILL_DATES, snapshot_backfill
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.partitioned import PartitionedTable
 from shelfcast.sources.schemas import (
@@ -14,8 +16,10 @@ from shelfcast.sources.schemas import (
     DATE,
     DOUBLE,
     ITEMS,
+    NATIONAL_HISTORY,
     NATIONAL_ORDERS_BY_WEEK,
     STRING,
+    WEEKLY_HISTORY,
     SchemaError,
     Table,
     series_table,
@@ -24,7 +28,7 @@ from shelfcast.sources.schemas import (
 from shelfcast.sources.snapshots import MissingSnapshotError, SnapshotStore
 from shelfcast.sources.tables import read_table, write_table
 from shelfcast.sources.workspace import new_run_folder, shared_folder
-from tests.support import Stop, assert_matches_sql, executed_plans, frame, physical_plan, stop, stored_rows
+from tests.support import Stop, assert_matches_sql, deliver, executed_plans, frame, physical_plan, stop, stored_rows
 
 AMOUNTS = Table("amounts", struct(amount=BIGINT, month=STRING))
 SPLIT_ROWS = series_table("rows", split_date=DATE, split=STRING, feature=DOUBLE, label=DOUBLE)
@@ -80,6 +84,16 @@ def split_rows(spark, day: date, *splits: str):
     return frame(spark, SPLIT_ROWS, rows)
 
 
+def test_a_backfill_keeps_repeated_rows_and_unknown_keys_and_lists_no_empty_set(spark, source):
+    first, last = date(2018, 1, 1), date(2018, 1, 8)
+    weeks = [(first, "santos", 1), *[(last, "santos", 2)] * 2, (first, None, 3), (last, None, 4), (last, "", None)]
+    rows = [dict(zip((*SERIES_WEEK, UNITS), (week, "toys", "SP", city, units))) for week, city, units in weeks]
+    deliver(source, WEEKLY_HISTORY, rows)
+    deliver(source, NATIONAL_HISTORY, [])
+    listed = snapshot_backfill(spark, source).collect()
+    assert sorted(listed) == [(day, "train", 6, 3, 2, first, last, 8.0) for day in BACKFILL_DATES]
+
+
 def test_rewriting_a_snapshot_replaces_all_of_it_and_no_other(spark, output):
     store = SnapshotStore(spark, output)
     for day in (FIRST, SECOND):
